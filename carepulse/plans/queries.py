@@ -88,3 +88,228 @@ def flagship_disease_authors(spark: SparkSession, root: str, day: str = DEFAULT_
     tweets = FD.english_tweets_posted_on(TB.feed_pages(spark, root), day)
     ent = J.ner(tweets, TB.ner_lexicon(spark, root), ["diseases"])
     return ent.select("ids", "chunk")
+
+
+# --- raw feed pages ---------------------------------------------------------
+
+from carepulse.functions import dates as DT  # noqa: E402
+from carepulse.functions import json as JS  # noqa: E402
+from carepulse.operators import ingest as IN  # noqa: E402
+from carepulse.operators import pages as P  # noqa: E402
+from carepulse.plans import ingest_jobs as IJ  # noqa: E402
+
+
+def parse_feed_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Status, record count and current flag of every distinct fetch."""
+    return P.parse_feed_payloads(TB.feed_pages(spark, root))
+
+
+def dedupe_redelivered_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every fetch once; re-fetches of a page under new ids all stay."""
+    return P.dedupe_redelivered(TB.feed_pages(spark, root)).select(*P.PAGE_COLUMNS)
+
+
+def feed_page_scan(spark: SparkSession, root: str, feed: str = "tweets", first_day: str = "2024-04-01",
+                   last_day: str = "2024-04-15") -> DataFrame:
+    """Distinct fetches of one feed in an inclusive day range, any status."""
+    pages = TB.feed_pages(spark, root).where(
+        (F.col("feed") == feed) & F.col("batch_date").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
+    )
+    return P.dedupe_redelivered(pages).select("fetch_id", "feed", "batch_date", "fetched_at", "payload")
+
+
+def validate_feed_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Daily health of the raw feed per day and feed."""
+    return P.validate_feed_pages(TB.feed_pages(spark, root))
+
+
+def explode_feed_records(spark: SparkSession, root: str, feed: str = "tweets", day: str = DEFAULT_DAY) -> DataFrame:
+    """One row per record of the day's current usable pages of one feed."""
+    return FD.feed_records(TB.feed_pages(spark, root), feed, day).select("fetch_id", "pos", "record")
+
+
+def english_filter(spark: SparkSession, root: str, day: str = DEFAULT_DAY, lang: str = "en") -> DataFrame:
+    """Tweet records of a batch day whose language is exactly ``lang``."""
+    return IN.filter_language(FD.feed_records(TB.feed_pages(spark, root), "tweets", day), lang).select("fetch_id", "pos")
+
+
+def database_filter(spark: SparkSession, root: str, day: str = DEFAULT_DAY, databases=IN.DEFAULT_DATABASES) -> DataFrame:
+    """Tweet records of a batch day from the chosen topic databases."""
+    recs = IN.filter_databases(FD.feed_records(TB.feed_pages(spark, root), "tweets", day), databases)
+    return recs.select("fetch_id", "pos", JS.string_at(F.col("v"), "$.database").alias("database"))
+
+
+def _ingest_day(spark, root, day, feed, **kw) -> DataFrame:
+    pages = TB.feed_pages(spark, root)
+    out = S.new_run_dir(spark, f"ingest_{feed}_day")
+    dr = IJ.day_records(pages, day)
+    flat = IJ.flat_feeds(dr, **kw)
+    IJ.write_day_files({feed: flat[feed]}, out, day)
+    IJ.write_quarantine(IJ.quarantine(dr), out)
+    return flat[feed].drop("batch_date")
+
+
+def ingest_tweets_day(spark: SparkSession, root: str, day: str = DEFAULT_DAY, lang: str = "en",
+                      databases=IN.DEFAULT_DATABASES) -> DataFrame:
+    """A day's tweet records as the five-column tweets file (written with quarantine)."""
+    return _ingest_day(spark, root, day, "tweets", lang=lang, databases=databases)
+
+
+def ingest_influencers_day(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """A day's influencer records as the six-column influencers file."""
+    return _ingest_day(spark, root, day, "influencers")
+
+
+def ingest_urls_day(spark: SparkSession, root: str, day: str = DEFAULT_DAY,
+                    description_prefix: str = IN.DESCRIPTION_PREFIX) -> DataFrame:
+    """A day's shared-link records as the five-column urls file."""
+    return _ingest_day(spark, root, day, "urls", description_prefix=description_prefix)
+
+
+def ingest_influencers_strict(spark: SparkSession, root: str, day: str = "2024-03-01") -> DataFrame:
+    """Strict four-column influencer export; fails with no output on a missing key."""
+    return IJ.strict_export(TB.feed_pages(spark, root), day, "influencers", S.new_run_dir(spark, "strict"))
+
+
+def ingest_urls_strict(spark: SparkSession, root: str, day: str = "2024-04-06") -> DataFrame:
+    """Strict five-column url export; fails with no output on a missing key."""
+    return IJ.strict_export(TB.feed_pages(spark, root), day, "urls", S.new_run_dir(spark, "strict"))
+
+
+def quarantine_malformed_records(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Pages and records the lenient ingest of a day set aside, with reasons."""
+    q = IJ.quarantine(IJ.day_records(TB.feed_pages(spark, root), day))
+    IJ.write_quarantine(q, S.new_run_dir(spark, "quarantine"))
+    return q.select(*IJ.QUARANTINE_COLUMNS)
+
+
+def daily_feed_ingest(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Whole daily ingest of the three feeds with a per-feed report."""
+    return IJ.daily_ingest(spark, TB.feed_pages(spark, root), day, S.new_run_dir(spark, "daily_feed_ingest"))
+
+
+def backfill_ingest_range(spark: SparkSession, root: str, first_day: str = "2024-03-01",
+                          last_day: str = "2024-05-30") -> DataFrame:
+    """Daily tweet ingest over a day range into one store partitioned by day."""
+    out = S.new_run_dir(spark, "backfill_ingest")
+    paths = IJ.backfill_ingest(TB.feed_pages(spark, root), first_day, last_day, out)
+    return spark.read.parquet(paths["tweets"]).select("batch_date", *IN.TWEET_COLUMNS)
+
+
+def replace_day_partitions(spark: SparkSession, root: str, t1: str = "2024-04-20 00:00:00",
+                           t2: str = "2024-06-30 00:00:00") -> DataFrame:
+    """Tweet store kept current by replacing whole days that were re-fetched."""
+    pages = TB.feed_pages(spark, root)
+    out = S.new_run_dir(spark, "replace_day_partitions")
+    t1c, t2c = F.lit(t1).cast("timestamp_ntz"), F.lit(t2).cast("timestamp_ntz")
+    first = pages.where(F.col("fetched_at") <= t1c)
+    IJ.backfill_ingest(first, "0001-01-01", "9999-12-31", out)
+    second = pages.where(F.col("fetched_at") <= t2c)
+    changed = pages.where((F.col("fetched_at") > t1c) & (F.col("fetched_at") <= t2c)).select("batch_date").distinct()
+    redo = second.join(changed, "batch_date", "left_semi")
+    IJ.backfill_ingest(redo, "0001-01-01", "9999-12-31", out)
+    return spark.read.parquet(f"{out}/tweets").select("batch_date", *IN.TWEET_COLUMNS)
+
+
+def day_window_filter(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Tweet records of any batch whose own timestamp falls in the UTC day."""
+    recs = FD.feed_records(TB.feed_pages(spark, root), "tweets")
+    return FD.posted_in_day(IN.flatten_tweets(recs), day)
+
+
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    """Tweet records that arrived in a later day's batch than their posting day."""
+    recs = FD.feed_records(TB.feed_pages(spark, root), "tweets")
+    ev = recs.select("batch_date", DT.micros_to_date(DT.event_micros(JS.text_at(F.col("record"), "$.timestamp"))).alias("event_date"))
+    return (
+        ev.where(F.col("event_date") < F.col("batch_date"))
+        .groupBy("batch_date", "event_date")
+        .agg(F.count(F.lit(1)).alias("records"))
+        .select("batch_date", "event_date", F.datediff("batch_date", "event_date").alias("lag_days"), "records")
+    )
+
+
+def feed_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Undeclared keys in feed records and how many records hold each."""
+    recs = P.explode_records(P.usable_current(TB.feed_pages(spark, root)))
+    return P.feed_schema_drift(recs)
+
+
+def batch_key_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Window texts, file names and keys of every batch day."""
+    d = TB.feed_pages(spark, root).select("batch_date").distinct()
+    day = F.col("batch_date")
+    return d.select(
+        "batch_date",
+        DT.window_start(day).alias("start_text"),
+        DT.window_end(day).alias("end_text"),
+        DT.batch_file_name(day, "tweets").alias("tweets_file"),
+        DT.batch_file_name(day, "influencers").alias("influencers_file"),
+        DT.batch_file_name(day, "urls").alias("urls_file"),
+        DT.batch_file_name(day, "influencers", strict=True).alias("strict_influencers_file"),
+        DT.batch_file_name(day, "urls", strict=True).alias("strict_urls_file"),
+    )
+
+
+_DECIMAL = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
+
+
+def _decimal(col):
+    return F.when(col.rlike(_DECIMAL), F.trim(col).try_cast("double"))
+
+
+def influencer_daily_ranking(spark: SparkSession, root: str, top: int = 20) -> DataFrame:
+    """Top influencers of each day by the feed's rank, ties included."""
+    from pyspark.sql import Window
+
+    dr = IJ.day_records(TB.feed_pages(spark, root), feed="influencers")
+    inf = IN.flatten_influencers(IJ.of_feed(dr.records, "influencers"), keep=("batch_date",))
+    ranked = inf.select(
+        "batch_date", "influencer_name",
+        _decimal(F.col("influencer_rank")).alias("rank"), _decimal(F.col("influence_score")).alias("score"),
+    ).where(F.col("rank").isNotNull())
+    w = Window.partitionBy("batch_date").orderBy("rank")
+    return (
+        ranked.withColumn("position", F.rank().over(w).cast("int"))
+        .where(F.col("position") <= top)
+        .select("batch_date", "position", "influencer_name", "rank", "score")
+    )
+
+
+def shared_url_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Shared links per day and host, with distinct pages."""
+    recs = FD.feed_records(TB.feed_pages(spark, root), "urls")
+    r = JS.string_at(F.col("v"), "$.resolved_url")
+    links = recs.select("batch_date", r.alias("r")).where(F.col("r").startswith("http://") | F.col("r").startswith("https://"))
+    links = links.select(
+        "batch_date",
+        F.lower(F.regexp_extract("r", r"^https?://([^/?#:]*)", 1)).alias("host"),
+        F.regexp_extract("r", r"^([^?#]*)", 1).alias("page"),
+    )
+    return links.groupBy("batch_date", "host").agg(F.count(F.lit(1)).alias("links"), F.countDistinct("page").alias("pages"))
+
+
+def tweets_with_link_titles(spark: SparkSession, root: str, day: str = "2024-04-30") -> DataFrame:
+    """Titles of the shared pages behind each link in a day's tweets."""
+    from carepulse.functions import text as T
+
+    rows = TB.tweets_of_days(spark, root, day).where(F.col("contents").isNotNull())
+    links = rows.select("ids", F.explode(T.token_texts(T.strip_quotes(F.col("contents")))).alias("link")).where(
+        F.col("link").startswith("http://") | F.col("link").startswith("https://")
+    )
+    recs = FD.feed_records(TB.feed_pages(spark, root), "urls")
+    titles = recs.select(
+        JS.string_at(F.col("v"), "$.url").alias("url"), JS.string_at(F.col("v"), "$.meta.title").alias("title")
+    ).where(F.col("url").isNotNull() & F.col("title").isNotNull()).distinct()
+    return links.join(titles, links["link"] == titles["url"]).select("ids", "link", "title")
+
+
+def latest_feed_pages(spark: SparkSession, root: str, batches: int = 3) -> DataFrame:
+    """Page store keyed by ``page_cursor`` built by idempotent, order-free merges."""
+    from carepulse.plans import page_store as PS
+
+    pages = TB.feed_pages(spark, root)
+    store = PS.PageStore(S.new_run_dir(spark, "page_store"))
+    for b in reversed(range(batches)):
+        store.merge(pages.where(F.pmod(F.xxhash64("fetch_id"), F.lit(batches)) == b))
+    return store.read(spark)
