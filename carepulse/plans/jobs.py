@@ -75,3 +75,67 @@ def publish_range(entities: DataFrame, root: str) -> str:
     )
     C.write_csv(out, root, sep="|", header_names=ENTITY_HEADER, partition_by=("export", "batch_date"), dynamic=True)
     return root
+
+
+def days_between(first_day, last_day) -> list[_dt.date]:
+    """The inclusive list of calendar days (parameters only, no data)."""
+    a = _dt.date.fromisoformat(day_str(first_day))
+    b = _dt.date.fromisoformat(day_str(last_day))
+    return [a + _dt.timedelta(days=i) for i in range((b - a).days + 1)]
+
+
+class NerBackfill:
+    """Entity extraction with all models over a day range, resumable.
+
+    Days are processed in chunks of consecutive days; each chunk is one scan
+    and one write that replaces exactly its (export, day) folders through
+    Spark's dynamic partition overwrite (a job writes to a staging folder and
+    moves whole day folders in at commit).  After a chunk commits, its days
+    are appended to a progress table; a restart with the same parameters skips
+    recorded days and redoes every other day whole.
+    """
+
+    def __init__(self, out: str, chunk_days: int = 7):
+        self.out = out.rstrip("/")
+        self.chunk_days = chunk_days
+
+    @property
+    def progress_path(self) -> str:
+        return f"{self.out}/_progress"
+
+    def finished(self, spark: SparkSession) -> set:
+        try:
+            return {r[0] for r in spark.read.parquet(self.progress_path).select("batch_date").distinct().collect()}
+        except Exception:
+            return set()
+
+    def run(self, rows: DataFrame, lexicon: DataFrame, first_day, last_day, stop_after_chunks: int | None = None) -> list:
+        """Process the unfinished days; returns the days processed in this call."""
+        spark = rows.sparkSession
+        todo = [d for d in days_between(first_day, last_day) if d not in self.finished(spark)]
+        done = []
+        for n, start in enumerate(range(0, len(todo), self.chunk_days)):
+            if stop_after_chunks is not None and n >= stop_after_chunks:
+                break
+            chunk = todo[start:start + self.chunk_days]
+            part = rows.where(F.col("batch_date").isin(chunk))
+            ent = ner(part, lexicon, keep=("batch_date", "ids"))
+            publish_range(ent, self.out)
+            spark.createDataFrame([(d,) for d in chunk], "batch_date date").write.mode("append").parquet(self.progress_path)
+            done.extend(chunk)
+        return done
+
+    def read(self, spark: SparkSession, first_day, last_day) -> DataFrame:
+        """Everything published for the range, with ``batch_date`` and ``model``."""
+        names = F.create_map(*[x for m, e in L.EXPORT_NAMES.items() for x in (F.lit(e), F.lit(m))])
+        schema = f"{ENTITY_SCHEMA}, export string, batch_date date"
+        try:
+            df = (
+                spark.read.options(**C.READ_OPTIONS).option("sep", "|").option("header", "true")
+                .option("basePath", self.out).schema(schema).csv(f"{self.out}/export=*")
+            )
+        except Exception:
+            return spark.createDataFrame([], "batch_date date, ids string, contents string, chunk string, ner_label string, model string")
+        return df.where(F.col("batch_date").between(F.lit(day_str(first_day)).cast("date"), F.lit(day_str(last_day)).cast("date"))).select(
+            "batch_date", "ids", "contents", "chunk", "ner_label", names[F.col("export")].alias("model")
+        )

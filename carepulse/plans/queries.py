@@ -8,13 +8,20 @@ DataFrame.  Jobs that publish files write below the session's shared folder
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepulse import session as S
+from carepulse.functions import dates as DT
+from carepulse.functions import json as JS
+from carepulse.functions import text as T
+from carepulse.operators import analytics as A
+from carepulse.operators import ingest as IN
+from carepulse.operators import pages as P
 from carepulse.operators import feeds as FD
 from carepulse.operators import lexicon as L
 from carepulse.operators import text as TX
+from carepulse.plans import ingest_jobs as IJ
 from carepulse.plans import jobs as J
 from carepulse.sources import tables as TB
 
@@ -92,11 +99,6 @@ def flagship_disease_authors(spark: SparkSession, root: str, day: str = DEFAULT_
 
 # --- raw feed pages ---------------------------------------------------------
 
-from carepulse.functions import dates as DT  # noqa: E402
-from carepulse.functions import json as JS  # noqa: E402
-from carepulse.operators import ingest as IN  # noqa: E402
-from carepulse.operators import pages as P  # noqa: E402
-from carepulse.plans import ingest_jobs as IJ  # noqa: E402
 
 
 def parse_feed_payloads(spark: SparkSession, root: str) -> DataFrame:
@@ -260,8 +262,6 @@ def _decimal(col):
 
 def influencer_daily_ranking(spark: SparkSession, root: str, top: int = 20) -> DataFrame:
     """Top influencers of each day by the feed's rank, ties included."""
-    from pyspark.sql import Window
-
     dr = IJ.day_records(TB.feed_pages(spark, root), feed="influencers")
     inf = IN.flatten_influencers(IJ.of_feed(dr.records, "influencers"), keep=("batch_date",))
     ranked = inf.select(
@@ -291,8 +291,6 @@ def shared_url_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def tweets_with_link_titles(spark: SparkSession, root: str, day: str = "2024-04-30") -> DataFrame:
     """Titles of the shared pages behind each link in a day's tweets."""
-    from carepulse.functions import text as T
-
     rows = TB.tweets_of_days(spark, root, day).where(F.col("contents").isNotNull())
     links = rows.select("ids", F.explode(T.token_texts(T.strip_quotes(F.col("contents")))).alias("link")).where(
         F.col("link").startswith("http://") | F.col("link").startswith("https://")
@@ -313,3 +311,96 @@ def latest_feed_pages(spark: SparkSession, root: str, batches: int = 3) -> DataF
     for b in reversed(range(batches)):
         store.merge(pages.where(F.pmod(F.xxhash64("fetch_id"), F.lit(batches)) == b))
     return store.read(spark)
+
+
+# --- entity reports over all days -------------------------------------------
+
+def _all_mentions(spark, root) -> DataFrame:
+    """Entity rows of all three models over every batch day (one scan)."""
+    return J.ner(TB.tweet_rows(spark, root), TB.ner_lexicon(spark, root), keep=("batch_date", "ids"))
+
+
+def daily_entity_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Mentions and distinct authors per day, model, label and entity."""
+    return A.daily_entity_counts(_all_mentions(spark, root))
+
+
+def top_entities_per_day(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
+    """The most mentioned entities of each model on each day."""
+    return A.top_entities_per_day(A.daily_entity_counts(_all_mentions(spark, root)), top)
+
+
+def entity_authors(spark: SparkSession, root: str) -> DataFrame:
+    """Who posts about each disease, with first and last day."""
+    ent = J.ner(TB.tweet_rows(spark, root), TB.ner_lexicon(spark, root), ["diseases"], keep=("batch_date", "ids"))
+    return A.entity_authors(ent)
+
+
+def approx_entity_heavy_hitters(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
+    """Entities with at least ``share`` of their model's mentions, from a sketch."""
+    return A.entity_heavy_hitters(_all_mentions(spark, root), share)
+
+
+def cross_model_overlaps(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Places where two entity models claim overlapping text in the same tweet."""
+    toks = L.tokenized_rows(TB.tweets_of_days(spark, root, day), keep=("ids",))
+    m = L.match_rows(toks, J.lexicon_models(TB.ner_lexicon(spark, root)), keep=("ids",))
+    return A.cross_model_overlaps(m)
+
+
+def backfill_ner_range(spark: SparkSession, root: str, first_day: str = "2024-04-01",
+                       last_day: str = "2024-04-30") -> DataFrame:
+    """All three models over a day range, published per export and day."""
+    run = J.NerBackfill(S.new_run_dir(spark, "backfill_ner"))
+    run.run(TB.tweet_rows(spark, root), TB.ner_lexicon(spark, root), first_day, last_day)
+    return run.read(spark, first_day, last_day)
+
+
+def resume_interrupted_backfill(spark: SparkSession, root: str, first_day: str = "2024-04-01",
+                                last_day: str = "2024-04-30", stop_after_chunks: int = 2) -> DataFrame:
+    """A backfill stopped after some chunks and restarted: every day exactly once."""
+    run = J.NerBackfill(S.new_run_dir(spark, "resume_backfill"))
+    rows, lex = TB.tweet_rows(spark, root), TB.ner_lexicon(spark, root)
+    run.run(rows, lex, first_day, last_day, stop_after_chunks=stop_after_chunks)
+    run.run(rows, lex, first_day, last_day)
+    return run.read(spark, first_day, last_day)
+
+
+def publish_day_partition(spark: SparkSession, root: str, day1: str = "2024-04-10",
+                          day2: str = "2024-04-11") -> DataFrame:
+    """Publish D1, D2 then D1 again: each day ends with exactly one copy."""
+    out = S.new_run_dir(spark, "publish_day_partition")
+    lex = TB.ner_lexicon(spark, root)
+    for d in (day1, day2, day1):
+        ent = J.ner(TB.tweets_of_days(spark, root, d), lex, ["diseases"])
+        J.publish_day(ent, out, L.EXPORT_NAMES["diseases"], d)
+    return J.read_published(spark, out, L.EXPORT_NAMES["diseases"], [day1, day2]).select(
+        "batch_date", "ids", "contents", "chunk", "ner_label"
+    )
+
+
+# --- flat tweet reports -----------------------------------------------------
+
+def approx_distinct_authors_day(spark: SparkSession, root: str) -> DataFrame:
+    """HyperLogLog estimate of distinct posting accounts per day."""
+    return A.approx_distinct_authors(TB.tweet_rows(spark, root))
+
+
+def approx_tweet_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate per-day median, 90th and 99th percentile of tokens per tweet."""
+    return A.approx_length_quantiles(TX.token_counts(TB.tweet_rows(spark, root)))
+
+
+def author_daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Tweets and empty texts per author per day."""
+    return A.author_daily_activity(TB.tweet_rows(spark, root))
+
+
+def stakeholder_category_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Tweets per stakeholder category of author per day."""
+    return A.stakeholder_category_counts(TB.tweet_rows(spark, root))
+
+
+def reassign_late_tweets(spark: SparkSession, root: str) -> DataFrame:
+    """Flat tweets restated by posting day, with the lag to their file day."""
+    return A.reassign_late_tweets(TB.tweet_rows(spark, root))
