@@ -98,8 +98,9 @@ def tokenized_rows(rows: DataFrame, keep=()) -> DataFrame:
     c = rows.withColumn("contents", T.strip_quotes(F.col("contents"))).where(
         F.col("contents").isNotNull() & (F.col("contents") != "")
     )
+    uid = F.col("row_uid") if "row_uid" in rows.columns else F.monotonically_increasing_id()
     return (
-        c.select(*keep, "contents", F.monotonically_increasing_id().alias("row_uid"))
+        c.select(*keep, "contents", uid.alias("row_uid"))
         .withColumn("tokens", T.tokens(F.col("contents")))
         .withColumn("lw", F.transform("tokens", lambda t: F.lower(t["result"])))
     )

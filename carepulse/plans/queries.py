@@ -18,11 +18,14 @@ from carepulse.functions import text as T
 from carepulse.operators import analytics as A
 from carepulse.operators import ingest as IN
 from carepulse.operators import pages as P
+from carepulse.operators import sentiment as SE
+from carepulse.operators import vectors as V
 from carepulse.operators import feeds as FD
 from carepulse.operators import lexicon as L
 from carepulse.operators import text as TX
 from carepulse.plans import ingest_jobs as IJ
 from carepulse.plans import jobs as J
+from carepulse.sources import csv as C
 from carepulse.sources import tables as TB
 
 # The busiest batch day; the default for single-day jobs.
@@ -404,3 +407,107 @@ def stakeholder_category_counts(spark: SparkSession, root: str) -> DataFrame:
 def reassign_late_tweets(spark: SparkSession, root: str) -> DataFrame:
     """Flat tweets restated by posting day, with the lag to their file day."""
     return A.reassign_late_tweets(TB.tweet_rows(spark, root))
+
+
+# --- word vectors and sentiment ---------------------------------------------
+
+
+
+def token_embeddings(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Word vector (or unknown flag and zeros) of every token of a day's tweets."""
+    toks = V.tokenized(TB.tweets_of_days(spark, root, day))
+    return V.token_embeddings(toks, TB.word_vectors(spark, root))
+
+
+def document_embeddings(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Mean word vector of each non-empty cleaned tweet of a day."""
+    toks = V.tokenized(TB.tweets_of_days(spark, root, day), keep=(), drop_empty=True)
+    return V.document_vectors(toks, TB.word_vectors(spark, root)).select("document", "n_known", "embedding")
+
+
+def sentiment_scores(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Probability and three-way label of each non-empty cleaned tweet of a day."""
+    s = SE.score_documents(TB.tweets_of_days(spark, root, day), TB.word_vectors(spark, root), TB.model_weights(spark, root))
+    return s.select("document", "p", "sentiment")
+
+
+def sentiment_day(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Daily sentiment job, written as a headerless pipe file for the day."""
+    out = SE.sentiment_job(TB.tweets_of_days(spark, root, day), TB.word_vectors(spark, root), TB.model_weights(spark, root))
+    C.write_csv(out, f"{S.new_run_dir(spark, 'sentiment')}/{day}", sep="|", header=False)
+    return out
+
+
+def _all_sentiment(spark, root, keep=("batch_date",)) -> DataFrame:
+    return SE.sentiment_job(TB.tweet_rows(spark, root), TB.word_vectors(spark, root), TB.model_weights(spark, root), keep=keep)
+
+
+def sentiment_daily_share(spark: SparkSession, root: str) -> DataFrame:
+    """Daily counts and share of positive, neutral and negative tweets."""
+    s = _all_sentiment(spark, root)
+    g = s.groupBy("batch_date").agg(
+        F.count(F.lit(1)).alias("documents"),
+        *[F.count(F.when(F.col("sentiment") == lab, 1)).alias(lab) for lab in ("positive", "neutral", "negative")],
+    )
+    return g.withColumn("positive_share", F.col("positive") / F.col("documents"))
+
+
+def sentiment_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Model labels against the prior labels that came with the tweets."""
+    rows = TB.tweet_rows(spark, root).withColumn("prior", F.lower(T.trim_ws(F.col("sentiment"))))
+    rows = rows.where(F.col("prior").isin("positive", "neutral", "negative"))
+    s = SE.score_documents(rows, TB.word_vectors(spark, root), TB.model_weights(spark, root), keep=("prior",))
+    g = s.groupBy("prior", F.col("sentiment").alias("predicted")).agg(F.count(F.lit(1)).alias("rows"))
+    return g.withColumn("share", F.col("rows") / F.sum("rows").over(Window.partitionBy("prior")))
+
+
+def entity_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Mentions per day, model, entity and the sentiment of the carrying tweet."""
+    base = (
+        TB.tweet_rows(spark, root)
+        .withColumn("contents", T.strip_quotes(F.col("contents")))
+        .where(F.col("contents") != "")
+        .select("batch_date", "contents", F.monotonically_increasing_id().alias("row_uid"))
+    )
+    toks = L.tokenized_rows(base, keep=("batch_date",))
+    m = L.match_rows(toks, J.lexicon_models(TB.ner_lexicon(spark, root)), keep=("batch_date",))
+    chunks = m.select("row_uid", "batch_date", "contents", F.explode("ms").alias("x")).select(
+        "row_uid", "batch_date", F.col("x.model").alias("model"),
+        F.substring("contents", F.col("x.begin") + 1, F.col("x.end") - F.col("x.begin") + 1).alias("chunk"),
+    )
+    ws, b = SE.word_scores(TB.word_vectors(spark, root), TB.model_weights(spark, root))
+    labels = SE.score_tokenized(toks.drop("lw"), ws, b).select("row_uid", "sentiment")
+    j = chunks.join(labels, "row_uid")
+    return A.with_entity(j).groupBy("batch_date", "model", "entity", "sentiment").agg(F.count(F.lit(1)).alias("mentions"))
+
+
+def unknown_word_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens without a word vector per batch day."""
+    return V.unknown_word_rate(TB.tweet_rows(spark, root), TB.word_vectors(spark, root))
+
+
+def vector_bio_tags(spark: SparkSession, root: str, day: str = DEFAULT_DAY, model: str = "diseases") -> DataFrame:
+    """BIO tags of a day's tokens from the linear window model over word vectors."""
+    toks = V.tokenized(TB.tweets_of_days(spark, root, day))
+    tagged = V.window_tags(toks, TB.word_vectors(spark, root), TB.model_weights(spark, root), model)
+    per_row = V.tags_per_row(tagged)
+    out = toks.join(per_row, "row_uid", "left")
+    return out.select("ids", "contents", F.transform(F.coalesce("tt", F.array().cast("array<struct<idx:int,sentence:int,begin:int,end:int,tag:string>>")), lambda x: x["tag"]).alias("tags"))
+
+
+def vector_ner_day(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Entity chunks of a day's tweets from the vector model of each entity type."""
+    toks = V.tokenized(TB.tweets_of_days(spark, root, day), drop_empty=True)
+    vec, w = TB.word_vectors(spark, root), TB.model_weights(spark, root)
+    out = None
+    for model in L.MODELS:
+        tagged = V.window_tags(toks, vec, w, model, keep=("ids", "contents"))
+        rows = V.tags_per_row(tagged, keep=("ids", "contents"))
+        ch = rows.select("ids", "contents", F.explode(V.chunks_from_tags(F.col("tt"))).alias("c")).select(
+            "ids", "contents",
+            F.substring("contents", F.col("c.begin") + 1, F.col("c.end") - F.col("c.begin") + 1).alias("chunk"),
+            F.col("c.label").alias("ner_label"), F.lit(model).alias("model"),
+        )
+        out = ch if out is None else out.unionByName(ch)
+    J.publish_models(out, S.new_run_dir(spark, "vector_ner_day"), day)
+    return out
