@@ -90,12 +90,14 @@ def _pick_leftmost_longest(ms: Column) -> Column:
     return F.aggregate(ms, init, step, lambda acc: acc["out"])
 
 
-def tokenized_rows(rows: DataFrame, keep=()) -> DataFrame:
+def tokenized_rows(rows: DataFrame, keep=(), clean: bool = True) -> DataFrame:
     """Rows with a ``row_uid``, cleaned ``contents``, ``tokens`` and lower-cased ``lw``.
 
     Rows whose cleaned text is null or empty are dropped (they have no tokens).
+    With ``clean=False`` the text keeps its double quotes.
     """
-    c = rows.withColumn("contents", T.strip_quotes(F.col("contents"))).where(
+    text = T.strip_quotes(F.col("contents")) if clean else F.col("contents")
+    c = rows.withColumn("contents", text).where(
         F.col("contents").isNotNull() & (F.col("contents") != "")
     )
     uid = F.col("row_uid") if "row_uid" in rows.columns else F.monotonically_increasing_id()
@@ -132,11 +134,11 @@ def match_rows(toks: DataFrame, model: DataFrame, keep=(), n_max: int | None = N
     return grouped.withColumn("ms", _pick_leftmost_longest(F.col("ms")))
 
 
-def entity_chunks(rows: DataFrame, model: DataFrame, keep=("ids",)) -> DataFrame:
+def entity_chunks(rows: DataFrame, model: DataFrame, keep=("ids",), clean: bool = True) -> DataFrame:
     """One row per chunk per model: ``keep..., contents, model, sentence, begin,
     end, chunk, ner_label``; repeated rows repeat chunks."""
     keep = tuple(keep)
-    toks = tokenized_rows(rows, keep)
+    toks = tokenized_rows(rows, keep, clean)
     m = match_rows(toks, model, keep)
     return m.select("row_uid", *keep, "contents", F.explode("ms").alias("m")).select(
         *keep,

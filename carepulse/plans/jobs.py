@@ -25,9 +25,13 @@ def lexicon_models(lexicon: DataFrame, models=L.MODELS) -> DataFrame:
     return L.load_lexicon_model(lexicon).where(F.col("model").isin(list(models)))
 
 
-def ner(rows: DataFrame, lexicon: DataFrame, models=L.MODELS, keep=("ids",)) -> DataFrame:
-    """Entity rows ``keep..., contents, chunk, ner_label, model`` of all chosen models."""
-    chunks = L.entity_chunks(rows, lexicon_models(lexicon, models), keep=keep)
+def ner(rows: DataFrame, lexicon: DataFrame, models=L.MODELS, keep=("ids",), clean: bool = True) -> DataFrame:
+    """Entity rows ``keep..., contents, chunk, ner_label, model`` of all chosen models.
+
+    ``clean`` deletes double quotes from the text first (the container variant
+    of the job reads comma exports and keeps them).
+    """
+    chunks = L.entity_chunks(rows, lexicon_models(lexicon, models), keep=keep, clean=clean)
     return chunks.select(*keep, "contents", "chunk", "ner_label", "model")
 
 

@@ -20,8 +20,10 @@ from carepulse.operators import ingest as IN
 from carepulse.operators import pages as P
 from carepulse.operators import sentiment as SE
 from carepulse.operators import vectors as V
+from carepulse.operators import exports as EX
 from carepulse.operators import feeds as FD
 from carepulse.operators import lexicon as L
+from carepulse.operators import models as M
 from carepulse.operators import text as TX
 from carepulse.plans import ingest_jobs as IJ
 from carepulse.plans import jobs as J
@@ -511,3 +513,77 @@ def vector_ner_day(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> Da
         out = ch if out is None else out.unionByName(ch)
     J.publish_models(out, S.new_run_dir(spark, "vector_ner_day"), day)
     return out
+
+
+# --- landed CSV exports -----------------------------------------------------
+
+
+
+def read_pipe_csv_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Records of every readable landed pipe tweets export."""
+    rows, _ = EX.read_exports(TB.export_files(spark, root), "tweets", "|")
+    return rows
+
+
+def read_comma_csv_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Records of every readable landed comma strict-influencer export."""
+    rows, _ = EX.read_exports(TB.export_files(spark, root), "influencers_strict", ",")
+    return rows
+
+
+def validate_csv_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Truncation, header and emptiness check of every landed export."""
+    return EX.validate_exports(TB.export_files(spark, root))
+
+
+def select_batch_files(spark: SparkSession, root: str, feed: str = "tweets",
+                       days=("2024-04-10", "2024-03-07", "2024-05-23")) -> DataFrame:
+    """Landed files of chosen days found by the batch key in their path."""
+    strict = feed.endswith("_strict")
+    base = feed[: -len("_strict")] if strict else feed
+    keys = spark.createDataFrame([(d,) for d in days], "d string").select(
+        F.col("d").cast("date").alias("batch_day")
+    ).select("batch_day", DT.batch_key(F.col("batch_day"), base, strict).alias("key"))
+    files = TB.export_files(spark, root).where(F.col("feed") == feed).withColumn("key", F.get(F.split("path", "/"), 2))
+    return files.join(F.broadcast(keys), "key").select("file_id", "path", "batch_day")
+
+
+class MissingContentsError(RuntimeError):
+    """A chosen export file has no ``Contents`` column."""
+
+
+def ner_comma_export_day(spark: SparkSession, root: str, day: str = "2024-03-07") -> DataFrame:
+    """Entity extraction over a day's comma tweet exports, quotes kept, all models."""
+    files = TB.export_files(spark, root).where(F.col("batch_date") == F.lit(day).cast("date"))
+    rows, bad = EX.comma_tweet_rows(files)
+    missing = bad.limit(1).collect()
+    if missing:
+        raise MissingContentsError(f"export {missing[0]['path']} has no Contents column")
+    ent = J.ner(rows, TB.ner_lexicon(spark, root), clean=False)
+    J.publish_models(ent, S.new_run_dir(spark, "ner_comma_export_day"), day)
+    return ent
+
+
+def pipe_csv_round_trip(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """A day's flat tweets written as pipe CSV with header and read back."""
+    return _round_trip(spark, root, day, "|")
+
+
+def comma_csv_round_trip(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """A day's flat tweets written as comma CSV with header and read back."""
+    return _round_trip(spark, root, day, ",")
+
+
+def _round_trip(spark, root, day, sep) -> DataFrame:
+    rows = TB.tweets_of_days(spark, root, day).select(
+        "name", "ids", "stakeholder_categories", "contents", F.col("tweet_date").alias("date")
+    )
+    path = f"{S.new_run_dir(spark, 'csv_round_trip')}/{day}"
+    C.write_csv(rows, path, sep=sep, header_names=IJ.TWEET_HEADER)
+    back = C.read_csv(spark, path, "name string, ids string, stakeholder_categories string, contents string, date string", sep=sep)
+    return back
+
+
+def validate_model_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Every defect of the lexicon, vector and weight tables."""
+    return M.validate_model_tables(TB.ner_lexicon(spark, root), TB.word_vectors(spark, root), TB.model_weights(spark, root))
