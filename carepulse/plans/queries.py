@@ -587,3 +587,52 @@ def _round_trip(spark, root, day, sep) -> DataFrame:
 def validate_model_tables(spark: SparkSession, root: str) -> DataFrame:
     """Every defect of the lexicon, vector and weight tables."""
     return M.validate_model_tables(TB.ner_lexicon(spark, root), TB.word_vectors(spark, root), TB.model_weights(spark, root))
+
+
+# --- models learned from the tweets, graph and near copies ------------------
+
+def train_word_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """32-value word vectors learned from all tweet text, written as a vector table."""
+    from carepulse.operators import training as TR
+
+    vecs = TR.train_word_vectors(TB.tweet_rows(spark, root)).checkpoint()
+    vecs.select("word", "vector").write.parquet(f"{S.new_run_dir(spark, 'train_word_vectors')}/word_vectors")
+    return vecs
+
+
+def train_sentiment_model(spark: SparkSession, root: str) -> DataFrame:
+    """Logistic sentiment model fitted on prior positive and negative labels."""
+    from carepulse.operators import training as TR
+
+    m = TR.train_sentiment(TB.tweet_rows(spark, root), TB.word_vectors(spark, root))
+    m.select("model", "label", "weights", "bias").write.parquet(f"{S.new_run_dir(spark, 'train_sentiment')}/model_weights")
+    return m
+
+
+def mention_graph_rank(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank of accounts in the mention graph of all tweets."""
+    from carepulse.operators import graph as G
+
+    S.work_root(spark)
+    return G.mention_rank(TB.tweet_rows(spark, root))
+
+
+def near_duplicate_tweets(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of distinct tweet texts that are near copies."""
+    from carepulse.operators import neardup as ND
+
+    S.work_root(spark)
+    return ND.near_duplicates(TB.tweet_rows(spark, root))
+
+
+def annotation_chain_reload(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """The text chain saved with its model tables, reloaded and applied to a day."""
+    from carepulse.plans import pipeline as PL
+
+    path = S.new_run_dir(spark, "annotation_chain")
+    chain = PL.build_chain(TB.table_path(root, "ner_lexicon"), TB.table_path(root, "word_vectors"), TB.table_path(root, "model_weights"))
+    PL.save_chain(chain, path, {
+        "ner_lexicon": TB.ner_lexicon(spark, root), "word_vectors": TB.word_vectors(spark, root),
+        "model_weights": TB.model_weights(spark, root),
+    })
+    return PL.load_chain(path).transform(TB.tweets_of_days(spark, root, day))
