@@ -1,8 +1,8 @@
 """Landed CSV export files held as text in a table (one row per file).
 
-Each body is split into records and fields with regular expressions, so
-parsing runs on the executors next to the data and a file never passes
-through one task with other files.  Rules: the first record is the header; a
+Each body is split at line breaks and separators, and pieces that fell inside
+quotes are glued back by counting quotes, so parsing runs on the executors
+next to the data, in time linear in the body.  Rules: the first record is the header; a
 field may be quoted, with ``""`` for a quote; inside quotes separators and line
 breaks are content; outside quotes LF or CRLF ends a record; a leading
 byte-order mark is ignored; spaces are kept; an empty field is NULL.
@@ -22,7 +22,6 @@ HEADERS = {
     "influencers_strict": ["date", "influencer_name", "influencer_rank", "influence_score"],
 }
 
-_RECORD = r'(?:"(?:[^"]|"")*"|[^"\r\n]|\r(?!\n))*(?:\r?\n|\z)'
 
 
 def _sep_class(sep: str) -> str:
@@ -43,23 +42,53 @@ def ends_with_break(text: Column) -> Column:
     return text.endswith("\n")
 
 
+def _quotes(x: Column) -> Column:
+    return F.length(x) - F.length(F.replace(x, F.lit('"'), F.lit("")))
+
+
+def _merge_quoted(pieces: Column, joiner: str) -> Column:
+    """Re-joins pieces split at a delimiter that fell inside quotes.
+
+    A delimiter is content while an odd number of quotes precedes it, so pieces
+    are glued (with ``joiner`` restored) until the running quote count is even.
+    One pass of ``aggregate``; no backtracking regular expression is involved.
+    """
+    init = F.struct(
+        F.lit(None).cast("string").alias("cur"), F.lit(False).alias("odd"), F.array().cast("array<string>").alias("out")
+    )
+
+    def step(acc, piece):
+        cur = F.when(acc["cur"].isNull(), piece).otherwise(F.concat(acc["cur"], F.lit(joiner), piece))
+        odd = F.when(acc["cur"].isNull(), F.lit(False)).otherwise(acc["odd"]) != ((_quotes(piece) % 2) == 1)
+        return F.when(
+            odd, F.struct(cur.alias("cur"), odd.alias("odd"), acc["out"].alias("out"))
+        ).otherwise(F.struct(F.lit(None).cast("string").alias("cur"), F.lit(False).alias("odd"), F.concat(acc["out"], F.array(cur)).alias("out")))
+
+    return F.aggregate(
+        pieces, init, step,
+        lambda acc: F.when(acc["cur"].isNotNull(), F.concat(acc["out"], F.array(acc["cur"]))).otherwise(acc["out"]),
+    )
+
+
 def records(text: Column) -> Column:
-    """Records as raw text without their line terminator."""
-    raw = F.filter(F.regexp_extract_all(text, F.lit(_RECORD), 0), lambda r: r != "")
-    return F.transform(raw, lambda r: F.regexp_replace(r, r"\r?\n$", ""))
+    """Records as raw text without their line terminator (LF or CRLF)."""
+    lines = F.split(text, "\n", -1)
+    # A final line break leaves an empty last piece that is not a record.
+    lines = F.when(text.endswith("\n"), F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)
+    recs = _merge_quoted(F.coalesce(lines, F.array().cast("array<string>")), "\n")
+    return F.transform(recs, lambda r: F.when(r.endswith("\r"), F.substring(r, 1, F.length(r) - 1)).otherwise(r))
 
 
 def fields(record: Column, sep: str) -> Column:
     """Fields of one record, unquoted, empty as NULL."""
-    s = _sep_class(sep)
-    raw = F.regexp_extract_all(record, F.lit(f'(?:^|{s})("(?:[^"]|"")*"|[^{s}"]*)'), 1)
+    pieces = _merge_quoted(F.split(record, _sep_class(sep), -1), sep)
 
     def unquote(f):
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
         v = F.when(quoted, F.replace(F.substring(f, 2, F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f)
         return F.nullif(v, F.lit(""))
 
-    return F.transform(raw, unquote)
+    return F.transform(pieces, unquote)
 
 
 def parse_files(files: DataFrame, sep: str) -> DataFrame:

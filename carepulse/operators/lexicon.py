@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.functions import text as T
-from carepulse.session import bounded_broadcast
+from carepulse.session import bounded_broadcast, spread
 
 MODELS = ("diseases", "posology", "clinical")
 # Export folder of each lexicon model's daily result (names as published).
@@ -102,7 +102,7 @@ def tokenized_rows(rows: DataFrame, keep=(), clean: bool = True) -> DataFrame:
     )
     uid = F.col("row_uid") if "row_uid" in rows.columns else F.monotonically_increasing_id()
     return (
-        c.select(*keep, "contents", uid.alias("row_uid"))
+        spread(c.select(*keep, "contents", uid.alias("row_uid")))
         .withColumn("tokens", T.tokens(F.col("contents")))
         .withColumn("lw", F.transform("tokens", lambda t: F.lower(t["result"])))
     )
@@ -161,7 +161,7 @@ def bio_tags(rows: DataFrame, model: DataFrame, keep=("ids",)) -> DataFrame:
     keep = tuple(keep)
     c = rows.where(F.col("contents").isNotNull()).withColumn("contents", T.strip_quotes(F.col("contents")))
     toks = (
-        c.select(*keep, "contents", F.monotonically_increasing_id().alias("row_uid"))
+        spread(c.select(*keep, "contents", F.monotonically_increasing_id().alias("row_uid")))
         .withColumn("tokens", T.tokens(F.col("contents")))
         .withColumn("lw", F.transform("tokens", lambda t: F.lower(t["result"])))
     )

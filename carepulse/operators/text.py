@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.functions import text as T
+from carepulse.session import spread
 
 
 def clean_contents(rows: DataFrame, src: str = "contents", dst: str = "contents") -> DataFrame:
@@ -15,17 +16,17 @@ def clean_contents(rows: DataFrame, src: str = "contents", dst: str = "contents"
 
 def split_sentences(rows: DataFrame) -> DataFrame:
     """``ids, contents (cleaned), sentences`` for rows with non-null contents."""
-    c = clean_contents(rows.where(F.col("contents").isNotNull()))
+    c = clean_contents(spread(rows.where(F.col("contents").isNotNull())))
     return c.select("ids", "contents", T.sentences(F.col("contents")).cast(T.SENTENCE_TYPE).alias("sentences"))
 
 
 def tokenize(rows: DataFrame, keep=("ids",)) -> DataFrame:
     """``keep..., contents (cleaned), tokens`` for rows with non-null contents."""
-    c = clean_contents(rows.where(F.col("contents").isNotNull()))
+    c = clean_contents(spread(rows.where(F.col("contents").isNotNull())))
     return c.select(*keep, "contents", T.tokens(F.col("contents")).cast(T.TOKEN_TYPE).alias("tokens"))
 
 
 def token_counts(rows: DataFrame, keep=("batch_date",)) -> DataFrame:
     """Number of tokens of each row's cleaned text (no offsets needed)."""
-    c = rows.where(F.col("contents").isNotNull())
+    c = spread(rows.where(F.col("contents").isNotNull()))
     return c.select(*keep, F.size(F.regexp_extract_all(T.strip_quotes(F.col("contents")), F.lit(T.TOKEN_PATTERN), 0)).alias("n_tokens"))

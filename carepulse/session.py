@@ -47,3 +47,14 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
     """
     n = df.limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the scan gave fewer partitions.
+
+    Text work is CPU-bound per row, and a small or unsplittable file arrives
+    in one or two partitions.  Large inputs already have more partitions than
+    cores and are left as they are, so no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
