@@ -151,7 +151,8 @@ def daily_counts_late_cutoff(spark: SparkSession, landing: str, out: str, checkp
             return spark.createDataFrame([], schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        usable = P.classify(batch.dropDuplicates(["fetch_id"])).where(F.col("status") == "usable")
+        tweets = batch.where(F.col("feed") == "tweets").dropDuplicates(["fetch_id"])
+        usable = P.classify(tweets).where(F.col("status") == "usable")
         recs = P.explode_records(usable).join(usable.select("fetch_id", "page_cursor", "fetched_at"), "fetch_id")
         ev = recs.select(
             "page_cursor", "fetch_id", "fetched_at",
