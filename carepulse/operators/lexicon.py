@@ -102,7 +102,7 @@ def tokenized_rows(rows: DataFrame, keep=(), clean: bool = True) -> DataFrame:
     )
     uid = F.col("row_uid") if "row_uid" in rows.columns else F.monotonically_increasing_id()
     return (
-        spread(c.select(*keep, "contents", uid.alias("row_uid")))
+        spread(c.select(*keep, "contents", uid.alias("row_uid")), "row_uid")
         .withColumn("tokens", T.tokens(F.col("contents")))
         .withColumn("lw", F.transform("tokens", lambda t: F.lower(t["result"])))
     )
@@ -115,7 +115,7 @@ def match_rows(toks: DataFrame, model: DataFrame, keep=(), n_max: int | None = N
     Only rows with at least one match appear.
     """
     n_max = n_max if n_max is not None else max_term_words(model)
-    lex = bounded_broadcast(model.select(F.col("term").alias("key"), "model", "label"))
+    lex = bounded_broadcast(model.select(F.col("term").alias("key"), "model", "label"), row_bytes=96)
     cands = toks.select(
         "row_uid", *keep, "contents",
         F.explode(candidate_ngrams(F.col("tokens"), F.col("lw"), max(n_max, 1))).alias("c"),
@@ -161,7 +161,7 @@ def bio_tags(rows: DataFrame, model: DataFrame, keep=("ids",)) -> DataFrame:
     keep = tuple(keep)
     c = rows.where(F.col("contents").isNotNull()).withColumn("contents", T.strip_quotes(F.col("contents")))
     toks = (
-        spread(c.select(*keep, "contents", F.monotonically_increasing_id().alias("row_uid")))
+        spread(c.select(*keep, "contents", F.monotonically_increasing_id().alias("row_uid")), "row_uid")
         .withColumn("tokens", T.tokens(F.col("contents")))
         .withColumn("lw", F.transform("tokens", lambda t: F.lower(t["result"])))
     )

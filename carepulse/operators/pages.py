@@ -219,13 +219,14 @@ def feed_schema_drift(records: DataFrame, max_depth: int = 32) -> DataFrame:
 
     ``records`` is the output of :func:`explode_records`.  Objects are walked
     one nesting level per step with ``variant_explode``; a key holding an
-    array of objects continues into its elements with ``[]`` added.  The walk
+    array of objects continues into its elements with ``[]`` added.  Each level
+    is checkpointed, so deeper levels never recompute the ones above; the walk
     stops at the first empty level.
     """
     level = records.select("feed", "fetch_id", "pos", F.lit("").alias("prefix"), F.col("v").alias("node"))
     found = []
     for _ in range(max_depth):
-        kids = _children(level)
+        kids = _children(level).checkpoint()
         found.append(kids.select("feed", "fetch_id", "pos", "path"))
         level = kids.where(J.is_object(F.col("value"))).select(
             "feed", "fetch_id", "pos", F.col("path").alias("prefix"), F.col("value").alias("node")

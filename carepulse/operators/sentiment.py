@@ -44,7 +44,7 @@ def score_documents(rows: DataFrame, vectors: DataFrame, weights: DataFrame, mod
 def word_scores(vectors: DataFrame, weights: DataFrame, model: str = "sentiment"):
     """``(word -> w . v(word))`` table and the bias of a one-label linear model."""
     _, w, b = V.linear_weights(weights, model)[0]
-    return bounded_broadcast(vectors.select("word", V.dot(F.col("vector"), w).alias("ws"))), b
+    return bounded_broadcast(vectors.select("word", V.dot(F.col("vector"), w).alias("ws")), row_bytes=72), b
 
 
 def score_tokenized(toks: DataFrame, word_score: DataFrame, b: float, keep=()) -> DataFrame:

@@ -104,7 +104,7 @@ def write_day_files(flat: dict, out: str, day) -> dict:
 
 def write_quarantine(q: DataFrame, out: str) -> str:
     path = f"{out}/quarantine"
-    q.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_date").parquet(path)
+    q.hint("rebalance", "batch_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_date").parquet(path)
     return path
 
 
@@ -140,17 +140,46 @@ def daily_ingest(spark: SparkSession, pages: DataFrame, day, out: str, lang="en"
         cur.unpersist()
 
 
+def with_day_markers(flat: DataFrame, days: DataFrame) -> DataFrame:
+    """Adds one marker row (``_day_marker`` true, other columns NULL) per day of
+    ``days``, so a day whose new result is empty still replaces its partition
+    under dynamic partition overwrite.  Readers drop marker rows."""
+    cols = [c for c in flat.columns if c != "batch_date"]
+    marks = days.select(*[F.lit(None).cast(flat.schema[c].dataType).alias(c) for c in cols], "batch_date",
+                        F.lit(True).alias("_day_marker"))
+    return flat.withColumn("_day_marker", F.lit(None).cast("boolean")).unionByName(marks)
+
+
+def read_day_store(spark: SparkSession, path: str) -> DataFrame:
+    """A day-partitioned store without its marker rows."""
+    df = spark.read.parquet(path)
+    return df.where(F.col("_day_marker").isNull()).drop("_day_marker")
+
+
 def backfill_ingest(pages: DataFrame, first_day, last_day, out: str, lang="en", databases=I.DEFAULT_DATABASES,
                     description_prefix=I.DESCRIPTION_PREFIX) -> dict:
-    """Ingest an inclusive day range in one job per output, partitioned by day."""
-    dr = day_records(pages, first_day, last_day)
-    flat = flat_feeds(dr, lang, databases, description_prefix)
-    paths = {}
-    for feed, df in flat.items():
-        paths[feed] = f"{out}/{feed}"
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_date").parquet(paths[feed])
-    paths["quarantine"] = write_quarantine(quarantine(dr, lang, databases), out)
-    return paths
+    """Ingest an inclusive day range in one job per output, partitioned by day.
+
+    Every day with page rows in the range is replaced whole, even when its new
+    result is empty.
+    """
+    raw = day_records(pages, first_day, last_day)
+    cur, recs = raw.pages.persist(), raw.records.persist()
+    try:
+        dr = DayRecords(cur, recs)
+        days = cur.select("batch_date").distinct()
+        flat = flat_feeds(dr, lang, databases, description_prefix)
+        flat["quarantine"] = quarantine(dr, lang, databases)
+        paths = {}
+        for name, df in flat.items():
+            paths[name] = f"{out}/{name}"
+            (with_day_markers(df, days).hint("rebalance", "batch_date")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_date").parquet(paths[name]))
+        return paths
+    finally:
+        cur.unpersist()
+        recs.unpersist()
 
 
 def strict_export(pages: DataFrame, day, feed: str, out: str | None = None) -> DataFrame:

@@ -77,6 +77,8 @@ def publish_range(entities: DataFrame, root: str) -> str:
     out = entities.withColumn("export", names[F.col("model")]).select(
         "ids", "contents", "chunk", "ner_label", "export", "batch_date"
     )
+    # write_csv adds a REBALANCE on the partition columns: adaptive execution
+    # groups each day's rows into few files and splits a hot day over tasks.
     C.write_csv(out, root, sep="|", header_names=ENTITY_HEADER, partition_by=("export", "batch_date"), dynamic=True)
     return root
 

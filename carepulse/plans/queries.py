@@ -200,7 +200,7 @@ def backfill_ingest_range(spark: SparkSession, root: str, first_day: str = "2024
     """Daily tweet ingest over a day range into one store partitioned by day."""
     out = S.new_run_dir(spark, "backfill_ingest")
     paths = IJ.backfill_ingest(TB.feed_pages(spark, root), first_day, last_day, out)
-    return spark.read.parquet(paths["tweets"]).select("batch_date", *IN.TWEET_COLUMNS)
+    return IJ.read_day_store(spark, paths["tweets"]).select("batch_date", *IN.TWEET_COLUMNS)
 
 
 def replace_day_partitions(spark: SparkSession, root: str, t1: str = "2024-04-20 00:00:00",
@@ -215,7 +215,7 @@ def replace_day_partitions(spark: SparkSession, root: str, t1: str = "2024-04-20
     changed = pages.where((F.col("fetched_at") > t1c) & (F.col("fetched_at") <= t2c)).select("batch_date").distinct()
     redo = second.join(changed, "batch_date", "left_semi")
     IJ.backfill_ingest(redo, "0001-01-01", "9999-12-31", out)
-    return spark.read.parquet(f"{out}/tweets").select("batch_date", *IN.TWEET_COLUMNS)
+    return IJ.read_day_store(spark, f"{out}/tweets").select("batch_date", *IN.TWEET_COLUMNS)
 
 
 def day_window_filter(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:

@@ -8,8 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest model side (in rows) that is ever shipped to every task whole.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest model side, in bytes, that is ever shipped to every task whole.
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
 
 
 def work_root(spark: SparkSession) -> str:
@@ -39,22 +39,29 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/carepulse/{job}/{uuid.uuid4().hex}"
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``limit`` rows.
+def bounded_broadcast(df: DataFrame, row_bytes: int = 128, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast when ``rows * row_bytes`` stays within ``max_bytes``.
 
-    Larger sides are returned unchanged, so the join falls back to a shuffle
-    join chosen by the optimizer (with AQE skew handling).
+    ``row_bytes`` is the caller's width estimate of one row.  The count stops
+    at the bound (``limit``), so checking a large table costs little.  Larger
+    sides are returned unchanged and the optimizer plans a shuffle join (with
+    AQE skew handling) instead.
     """
+    limit = max(1, max_bytes // max(1, row_bytes))
     n = df.limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, key: str | None = None) -> DataFrame:
     """Spread rows over the cluster's cores when the scan gave fewer partitions.
 
     Text work is CPU-bound per row, and a small or unsplittable file arrives
     in one or two partitions.  Large inputs already have more partitions than
-    cores and are left as they are, so no shuffle is added at scale.
+    cores and are left as they are, so no shuffle is added at scale.  With
+    ``key`` the rows are hash-partitioned on it, so a later group by that key
+    needs no further shuffle.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, key) if key else df.repartition(target)

@@ -36,6 +36,8 @@ def write_csv(df: DataFrame, path: str, sep: str = "|", header: bool = True, hea
     out = df
     if header_names:
         out = df.toDF(*header_names, *partition_by) if partition_by else df.toDF(*header_names)
+        if partition_by:
+            out = out.hint("rebalance", *partition_by)
     w = out.write.mode("overwrite").options(**WRITE_OPTIONS).option("sep", sep).option("header", str(header).lower())
     if partition_by:
         w = w.partitionBy(*partition_by)

@@ -71,32 +71,24 @@ def tweet_ingest(spark: SparkSession, landing: str, out: str, checkpoint: str, f
         dr = IJ.day_records(pages)
         flat = IN.flatten_tweets(IJ.lenient_tweets(dr.records, lang, databases), keep=("batch_date",))
         q = IJ.quarantine(dr, lang, databases)
-        flat = _with_empty_days(flat, days, IN.TWEET_COLUMNS)
-        for df, path in ((flat, tweets_path), (q, quarantine_path)):
-            df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_date").parquet(path)
+        marks = spark.createDataFrame([(d,) for d in days], "batch_date date")
+        for df, path in ((IJ.with_day_markers(flat, marks), tweets_path), (IJ.with_day_markers(q, marks), quarantine_path)):
+            (df.hint("rebalance", "batch_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_date").parquet(path))
 
     run(read_landing(spark, landing, PAGES_SCHEMA, files_per_batch), handle, checkpoint, "tweet_ingest")
     try:
-        return spark.read.parquet(tweets_path).where(F.col("_empty_day").isNull()).select("batch_date", *IN.TWEET_COLUMNS)
+        return IJ.read_day_store(spark, tweets_path).select("batch_date", *IN.TWEET_COLUMNS)
     except Exception:
         return spark.createDataFrame([], "batch_date date, " + ", ".join(f"{c} string" for c in IN.TWEET_COLUMNS))
 
 
-def _with_empty_days(flat: DataFrame, days: list, cols: list) -> DataFrame:
-    """Adds one marker row per re-derived day, so a day whose new result is
-    empty still replaces its old partition; readers skip marker rows."""
-    spark = flat.sparkSession
-    marks = spark.createDataFrame([(d,) for d in days], "batch_date date").select(
-        *[F.lit(None).cast("string").alias(c) for c in cols], "batch_date", F.lit(True).alias("_empty_day")
-    )
-    return flat.select(*cols, "batch_date", F.lit(None).cast("boolean").alias("_empty_day")).unionByName(marks)
-
-
 # --- entity extraction and sentiment over landing tweet rows ----------------
 
 def _per_batch_writer(out: str, transform):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        transform(batch).write.mode("overwrite").partitionBy("batch_date").parquet(f"{out}/batch={batch_id}")
+        (transform(batch).hint("rebalance", "batch_date").write.mode("overwrite")
+         .partitionBy("batch_date").parquet(f"{out}/batch={batch_id}"))
     return handle
 
 
