@@ -48,13 +48,17 @@ def word_scores(vectors: DataFrame, weights: DataFrame, model: str = "sentiment"
 
 
 def score_tokenized(toks: DataFrame, word_score: DataFrame, b: float, keep=()) -> DataFrame:
-    """Scores rows that already carry ``row_uid``, cleaned ``contents`` and ``tokens``."""
-    ex = V.exploded_tokens(toks, keep=(*keep, "contents"))
-    g = ex.join(word_score, "word", "left").groupBy("row_uid").agg(
-        *[F.any_value(c).alias(c) for c in (*keep, "contents")],
-        F.sum("ws").alias("_sum"),
-        F.count("ws").alias("_n"),
+    """Scores rows that already carry ``row_uid``, cleaned ``contents`` and ``tokens``.
+
+    Only numbers are aggregated per row (a hash aggregation over the narrow
+    token rows); the row's text and kept columns are joined back by
+    ``row_uid``, on which both sides are already partitioned.
+    """
+    ex = V.exploded_tokens(toks)
+    sums = ex.join(word_score, "word", "left").groupBy("row_uid").agg(
+        F.sum("ws").alias("_sum"), F.count("ws").alias("_n")
     )
+    g = toks.select("row_uid", *keep, "contents").join(sums, "row_uid")
     z = F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n")).otherwise(F.lit(0.0)) + F.lit(b)
     p = F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
     return g.select("row_uid", *keep, F.col("contents").alias("document"), p.alias("p")).withColumn("sentiment", label(F.col("p")))
