@@ -37,8 +37,7 @@ def score_documents(rows: DataFrame, vectors: DataFrame, weights: DataFrame, mod
                     keep=(), dim: int = V.DIM) -> DataFrame:
     """``row_uid, keep..., document, p, sentiment`` for rows with non-empty cleaned text."""
     word_score, b = word_scores(vectors, weights, model)
-    toks = V.tokenized(rows, keep=keep, drop_empty=True)
-    return score_tokenized(toks, word_score, b, keep)
+    return score_tokenized(V.word_rows(rows, keep=keep), word_score, b, keep)
 
 
 def word_scores(vectors: DataFrame, weights: DataFrame, model: str = "sentiment"):
@@ -48,13 +47,14 @@ def word_scores(vectors: DataFrame, weights: DataFrame, model: str = "sentiment"
 
 
 def score_tokenized(toks: DataFrame, word_score: DataFrame, b: float, keep=()) -> DataFrame:
-    """Scores rows that already carry ``row_uid``, cleaned ``contents`` and ``tokens``.
+    """Scores rows that already carry ``row_uid`` and cleaned ``contents`` (and
+    ``words`` or ``lw`` when already tokenized).
 
     Only numbers are aggregated per row (a hash aggregation over the narrow
     token rows); the row's text and kept columns are joined back by
     ``row_uid``, on which both sides are already partitioned.
     """
-    ex = V.exploded_tokens(toks)
+    ex = V.exploded_words(toks)
     sums = ex.join(word_score, "word", "left").groupBy("row_uid").agg(
         F.sum("ws").alias("_sum"), F.count("ws").alias("_n")
     )

@@ -423,8 +423,8 @@ def token_embeddings(spark: SparkSession, root: str, day: str = DEFAULT_DAY) ->
 
 def document_embeddings(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Mean word vector of each non-empty cleaned tweet of a day."""
-    toks = V.tokenized(TB.tweets_of_days(spark, root, day), keep=(), drop_empty=True)
-    return V.document_vectors(toks, TB.word_vectors(spark, root)).select("document", "n_known", "embedding")
+    words = V.word_rows(TB.tweets_of_days(spark, root, day))
+    return V.document_vectors(words, TB.word_vectors(spark, root)).select("document", "n_known", "embedding")
 
 
 def sentiment_scores(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
@@ -478,7 +478,7 @@ def entity_sentiment(spark: SparkSession, root: str) -> DataFrame:
         F.substring("contents", F.col("x.begin") + 1, F.col("x.end") - F.col("x.begin") + 1).alias("chunk"),
     )
     ws, b = SE.word_scores(TB.word_vectors(spark, root), TB.model_weights(spark, root))
-    labels = SE.score_tokenized(toks.drop("lw"), ws, b).select("row_uid", "sentiment")
+    labels = SE.score_tokenized(toks, ws, b).select("row_uid", "sentiment")
     j = chunks.join(labels, "row_uid")
     return A.with_entity(j).groupBy("batch_date", "model", "entity", "sentiment").agg(F.count(F.lit(1)).alias("mentions"))
 
