@@ -15,6 +15,15 @@ def sf001(data_dir) -> str:
     return os.path.join(data_dir, "sf0.01")
 
 
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def table_dir(request, data_dir) -> str:
+    """The sf0.01 tables and, where present, the small copy with nulls and repeats."""
+    path = os.path.join(data_dir, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
+
+
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="carepulse-tests-")

@@ -59,9 +59,9 @@ def test_bio_tags(spark):
     assert tags["@u1"] == [] and tags["@u2"] == ["O"]
 
 
-def test_day_matches_reference(spark, sf001):
-    rows = TB.tweets_of_days(spark, sf001, "2024-04-10")
-    lexicon = TB.ner_lexicon(spark, sf001)
+def test_day_matches_reference(spark, table_dir):
+    rows = TB.tweets_of_days(spark, table_dir, "2024-04-10")
+    lexicon = TB.ner_lexicon(spark, table_dir)
     got = Counter(
         (r.ids, r.model, r.sentence, r.begin, r.end, r.chunk, r.ner_label)
         for r in L.entity_chunks(rows, J.lexicon_models(lexicon)).collect()

@@ -27,16 +27,16 @@ def norm(v):
 
 
 @pytest.fixture(scope="module")
-def con(sf001):
+def con(table_dir):
     c = duckdb.connect()
     for t in TABLES:
-        c.execute(f"CREATE VIEW {t} AS SELECT * FROM '{sf001}/{t}.parquet'")
+        c.execute(f"CREATE VIEW {t} AS SELECT * FROM '{table_dir}/{t}.parquet'")
     return c
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_query_equals_reference(spark, sf001, con, name):
-    df = getattr(Q, name)(spark, sf001)
+def test_query_equals_reference(spark, table_dir, con, name):
+    df = getattr(Q, name)(spark, table_dir)
     got = Counter(tuple(norm(x) for x in r) for r in df.collect())
     rel = con.sql(reference_sql()[name])
     want = Counter(tuple(norm(x) for x in r) for r in rel.fetchall())

@@ -28,8 +28,8 @@ def test_edge_texts(spark):
         assert [(x.sentence, x.begin, x.end, x.result) for x in got[str(i)]["tokens"]] == want
 
 
-def test_day_matches_reference(spark, sf001):
-    rows = TB.tweets_of_days(spark, sf001, "2024-04-10")
+def test_day_matches_reference(spark, table_dir):
+    rows = TB.tweets_of_days(spark, table_dir, "2024-04-10")
     sents = {(r["ids"], r["contents"]): r["sentences"] for r in TX.split_sentences(rows).collect()}
     toks = TX.tokenize(rows).collect()
     assert len(toks) == rows.where(F.col("contents").isNotNull()).count()
