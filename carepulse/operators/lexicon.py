@@ -8,9 +8,9 @@ Matching is leftmost-longest within a sentence and case-insensitive.  The plan:
    text -- a broadcast hash join when the lexicon is small enough (checked),
    else a shuffle join -- so lookups are hashed, never scanned;
 3. group the few matches per row (partial aggregation runs map-side, so only
-   one record per matched row crosses the shuffle), pick leftmost-longest,
-   non-overlapping matches per model with one ``aggregate`` pass, and join the
-   row's text back by its id.
+   one record per matched row, with its text, crosses the shuffle) and pick
+   leftmost-longest, non-overlapping matches per model with one ``aggregate``
+   pass.
 
 The matches of a model are exactly its chunks: every match starts with ``B-``
 and matches never overlap or cross sentences.
@@ -118,10 +118,14 @@ def match_rows(toks: DataFrame, model: DataFrame, keep=(), n_max: int | None = N
     n_max = n_max if n_max is not None else max_term_words(model)
     lex = bounded_broadcast(model.select(F.col("term").alias("key"), "model", "label"), row_bytes=96)
     cands = toks.select(
-        "row_uid", F.explode(candidate_ngrams(F.col("tokens"), F.col("lw"), max(n_max, 1))).alias("c"),
-    ).select("row_uid", "c.*")
+        "row_uid", *keep, "contents",
+        F.explode(candidate_ngrams(F.col("tokens"), F.col("lw"), max(n_max, 1))).alias("c"),
+    ).select("row_uid", *keep, "contents", "c.*")
     hits = cands.join(lex, "key")
+    # collect_list makes this an object-hash aggregation, which also carries the
+    # row's text: only rows with a match ship their text, once, across the shuffle.
     grouped = hits.groupBy("row_uid").agg(
+        *[F.any_value(c).alias(c) for c in (*keep, "contents")],
         F.sort_array(
             F.collect_list(
                 F.struct(
@@ -130,10 +134,7 @@ def match_rows(toks: DataFrame, model: DataFrame, keep=(), n_max: int | None = N
             )
         ).alias("ms"),
     )
-    picked = grouped.withColumn("ms", _pick_leftmost_longest(F.col("ms")))
-    # The row's text is joined back by id (both sides are partitioned by it
-    # when the rows were spread) instead of riding through the aggregation.
-    return toks.select("row_uid", *keep, "contents").join(picked, "row_uid")
+    return grouped.withColumn("ms", _pick_leftmost_longest(F.col("ms")))
 
 
 def entity_chunks(rows: DataFrame, model: DataFrame, keep=("ids",), clean: bool = True) -> DataFrame:

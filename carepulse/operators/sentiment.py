@@ -34,10 +34,10 @@ def label(p) -> F.Column:
 
 
 def score_documents(rows: DataFrame, vectors: DataFrame, weights: DataFrame, model: str = "sentiment",
-                    keep=(), dim: int = V.DIM) -> DataFrame:
-    """``row_uid, keep..., document, p, sentiment`` for rows with non-empty cleaned text."""
+                    keep=(), document: bool = True) -> DataFrame:
+    """``row_uid, keep..., [document], p, sentiment`` for rows with non-empty cleaned text."""
     word_score, b = word_scores(vectors, weights, model)
-    return score_tokenized(V.word_rows(rows, keep=keep), word_score, b, keep)
+    return score_tokenized(V.word_rows(rows, keep=keep), word_score, b, keep, document)
 
 
 def word_scores(vectors: DataFrame, weights: DataFrame, model: str = "sentiment"):
@@ -46,22 +46,26 @@ def word_scores(vectors: DataFrame, weights: DataFrame, model: str = "sentiment"
     return bounded_broadcast(vectors.select("word", V.dot(F.col("vector"), w).alias("ws")), row_bytes=72), b
 
 
-def score_tokenized(toks: DataFrame, word_score: DataFrame, b: float, keep=()) -> DataFrame:
+def score_tokenized(toks: DataFrame, word_score: DataFrame, b: float, keep=(), document: bool = True) -> DataFrame:
     """Scores rows that already carry ``row_uid`` and cleaned ``contents`` (and
     ``words`` or ``lw`` when already tokenized).
 
-    Only numbers are aggregated per row (a hash aggregation over the narrow
-    token rows); the row's text and kept columns are joined back by
-    ``row_uid``, on which both sides are already partitioned.
+    Only numbers are aggregated per row, grouped by ``row_uid`` and the kept
+    columns (a hash aggregation over narrow token rows).  With ``document`` the
+    row's text is joined back by ``row_uid``; reports that do not need the
+    text never move it.
     """
-    ex = V.exploded_words(toks)
-    sums = ex.join(word_score, "word", "left").groupBy("row_uid").agg(
+    ex = V.exploded_words(toks, keep)
+    g = ex.join(word_score, "word", "left").groupBy("row_uid", *keep).agg(
         F.sum("ws").alias("_sum"), F.count("ws").alias("_n")
     )
-    g = toks.select("row_uid", *keep, "contents").join(sums, "row_uid")
+    cols = ["row_uid", *keep]
+    if document:
+        g = toks.select("row_uid", F.col("contents").alias("document")).join(g, "row_uid")
+        cols.append("document")
     z = F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n")).otherwise(F.lit(0.0)) + F.lit(b)
     p = F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
-    return g.select("row_uid", *keep, F.col("contents").alias("document"), p.alias("p")).withColumn("sentiment", label(F.col("p")))
+    return g.select(*cols, p.alias("p")).withColumn("sentiment", label(F.col("p")))
 
 
 def sentiment_job(rows: DataFrame, vectors: DataFrame, weights: DataFrame, keep=()) -> DataFrame:
@@ -73,3 +77,8 @@ def sentiment_job(rows: DataFrame, vectors: DataFrame, weights: DataFrame, keep=
     r = rename_prior_sentiment(rows)
     scored = score_documents(r, vectors, weights, keep=keep)
     return drop_empty_documents(scored.select(*keep, "document", "sentiment"))
+
+
+def sentiment_labels(rows: DataFrame, vectors: DataFrame, weights: DataFrame, keep=()) -> DataFrame:
+    """``keep..., sentiment`` of the daily job's rows, without carrying the text."""
+    return score_documents(rows, vectors, weights, keep=keep, document=False).select(*keep, "sentiment")

@@ -440,13 +440,10 @@ def sentiment_day(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> Dat
     return out
 
 
-def _all_sentiment(spark, root, keep=("batch_date",)) -> DataFrame:
-    return SE.sentiment_job(TB.tweet_rows(spark, root), TB.word_vectors(spark, root), TB.model_weights(spark, root), keep=keep)
-
-
 def sentiment_daily_share(spark: SparkSession, root: str) -> DataFrame:
     """Daily counts and share of positive, neutral and negative tweets."""
-    s = _all_sentiment(spark, root)
+    s = SE.sentiment_labels(TB.tweet_rows(spark, root), TB.word_vectors(spark, root), TB.model_weights(spark, root),
+                            keep=("batch_date",))
     g = s.groupBy("batch_date").agg(
         F.count(F.lit(1)).alias("documents"),
         *[F.count(F.when(F.col("sentiment") == lab, 1)).alias(lab) for lab in ("positive", "neutral", "negative")],
@@ -458,7 +455,8 @@ def sentiment_agreement(spark: SparkSession, root: str) -> DataFrame:
     """Model labels against the prior labels that came with the tweets."""
     rows = TB.tweet_rows(spark, root).withColumn("prior", F.lower(T.trim_ws(F.col("sentiment"))))
     rows = rows.where(F.col("prior").isin("positive", "neutral", "negative"))
-    s = SE.score_documents(rows, TB.word_vectors(spark, root), TB.model_weights(spark, root), keep=("prior",))
+    s = SE.score_documents(rows, TB.word_vectors(spark, root), TB.model_weights(spark, root), keep=("prior",),
+                           document=False)
     g = s.groupBy("prior", F.col("sentiment").alias("predicted")).agg(F.count(F.lit(1)).alias("rows"))
     return g.withColumn("share", F.col("rows") / F.sum("rows").over(Window.partitionBy("prior")))
 
@@ -478,7 +476,7 @@ def entity_sentiment(spark: SparkSession, root: str) -> DataFrame:
         F.substring("contents", F.col("x.begin") + 1, F.col("x.end") - F.col("x.begin") + 1).alias("chunk"),
     )
     ws, b = SE.word_scores(TB.word_vectors(spark, root), TB.model_weights(spark, root))
-    labels = SE.score_tokenized(toks, ws, b).select("row_uid", "sentiment")
+    labels = SE.score_tokenized(toks, ws, b, document=False).select("row_uid", "sentiment")
     j = chunks.join(labels, "row_uid")
     return A.with_entity(j).groupBy("batch_date", "model", "entity", "sentiment").agg(F.count(F.lit(1)).alias("mentions"))
 

@@ -93,3 +93,18 @@ def test_sentiment_job_drops_empty_and_prior(spark, sf001):
     out = SE.sentiment_job(rows, TB.word_vectors(spark, sf001), TB.model_weights(spark, sf001))
     assert out.columns == ["document", "sentiment"]
     assert sorted(r.document for r in out.collect()) == ["  ", "fever today"]
+
+
+def test_daily_share_equals_job_rows(spark, sf001):
+    from collections import defaultdict
+
+    job = SE.sentiment_job(TB.tweet_rows(spark, sf001), TB.word_vectors(spark, sf001), TB.model_weights(spark, sf001),
+                           keep=("batch_date",)).collect()
+    want = defaultdict(Counter)
+    for r in job:
+        want[r.batch_date][r.sentiment] += 1
+    for r in Q.sentiment_daily_share(spark, sf001).collect():
+        c = want.pop(r.batch_date)
+        assert (r.documents, r.positive, r.neutral, r.negative) == (sum(c.values()), c["positive"], c["neutral"], c["negative"])
+        assert abs(r.positive_share - c["positive"] / sum(c.values())) < 1e-12
+    assert not want
