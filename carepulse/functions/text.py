@@ -83,27 +83,25 @@ def sentences(text: Column) -> Column:
 
 
 def _piece_tokens(s: Column) -> Column:
-    init = F.struct(s["start"].alias("pos"), F.array().cast(TOKEN_TYPE).alias("out"))
+    """Tokens of one sentence piece.  Offsets are a running sum over the token
+    lengths (an ``aggregate`` over integers), then zipped with the tokens."""
+    ws = F.regexp_extract_all(s["piece"], F.lit(TOKEN_PATTERN), 0)
+    ends = F.aggregate(
+        ws,
+        F.struct(s["start"].alias("p"), F.array().cast("array<int>").alias("a")),
+        lambda acc, w: F.struct(
+            (acc["p"] + F.length(w)).alias("p"), F.concat(acc["a"], F.array(acc["p"] + F.length(w))).alias("a")
+        ),
+        lambda acc: acc["a"],
+    )
 
-    def step(acc, w):
+    def one(w, e):
         body = ltrim_ws(w)
-        nxt = acc["pos"] + F.length(w)
         return F.struct(
-            nxt.alias("pos"),
-            F.concat(
-                acc["out"],
-                F.array(
-                    F.struct(
-                        s["sentence"].alias("sentence"),
-                        (nxt - F.length(body)).alias("begin"),
-                        (nxt - 1).alias("end"),
-                        body.alias("result"),
-                    )
-                ),
-            ).alias("out"),
+            s["sentence"].alias("sentence"), (e - F.length(body)).alias("begin"), (e - 1).alias("end"), body.alias("result")
         )
 
-    return F.aggregate(F.regexp_extract_all(s["piece"], F.lit(TOKEN_PATTERN), 0), init, step, lambda acc: acc["out"])
+    return F.zip_with(ws, ends, one)
 
 
 def tokens(text: Column) -> Column:
