@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from carepulse.operators import lexicon as L
 from carepulse.plans import jobs as J
 from carepulse.sources import tables as TB
-from tests import reference as R
+from tests import brute_force as R
 
 TEXT = "Take aspirin 2.5 mg daily. Lung cancer hurts!"
 

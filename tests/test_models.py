@@ -9,7 +9,7 @@ from carepulse.operators import vectors as V
 from carepulse.plans import pipeline as PL
 from carepulse.plans import queries as Q
 from carepulse.sources import tables as TB
-from tests import reference as R
+from tests import brute_force as R
 
 
 def test_cross_model_overlaps(spark, sf001):

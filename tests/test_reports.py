@@ -10,7 +10,7 @@ from carepulse.operators import neardup as ND
 from carepulse.plans import jobs as J
 from carepulse.plans import queries as Q
 from carepulse.sources import tables as TB
-from tests import reference as R
+from tests import brute_force as R
 
 
 def test_heavy_hitters_within_bounds(spark, sf001):

@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from carepulse.operators import text as TX
 from carepulse.sources import tables as TB
-from tests import reference as R
+from tests import brute_force as R
 
 EXAMPLE = "Take aspirin 2.5 mg daily. Lung cancer hurts!"
 
@@ -40,3 +40,23 @@ def test_day_matches_reference(spark, table_dir):
             assert text[x.begin:x.end + 1] == x.result
         want = [(b, e, body) for b, e, body, _, _ in R.sentences(text)]
         assert [(x.begin, x.end, x.result) for x in sents[(r["ids"], text)]] == want
+
+
+def test_annotation_helpers(spark):
+    from carepulse.functions import annotations as AN
+    from carepulse.functions import text as T
+
+    df = spark.createDataFrame([(EXAMPLE,), (None,)], "t string")
+    out = df.select(
+        AN.assemble_document(F.col("t")).alias("doc"),
+        AN.with_metadata(T.sentences(F.col("t")), kind="result").alias("s"),
+    ).collect()
+    assert out[0].doc[0].begin == 0 and out[0].doc[0].end == len(EXAMPLE) - 1 and out[0].doc[0].result == EXAMPLE
+    assert out[1].doc == []
+    assert out[0].s[1].metadata == {"kind": "Lung cancer hurts!"}
+    one = spark.createDataFrame([(EXAMPLE,)], "t string")
+    z = one.select(F.explode(AN.zip_annotations(AN.assemble_document(F.col("t")), T.sentences(F.col("t")))).alias("z"))
+    rows = z.select(F.col("z.a.result").alias("a"), F.col("z.b.result").alias("b")).collect()
+    assert [(r.a, r.b) for r in rows] == [(EXAMPLE, "Take aspirin 2.5 mg daily."), (None, "Lung cancer hurts!")]
+    ent = one.select(AN.annotation_field(F.get(AN.with_metadata(T.sentences(F.col("t")), entity="result"), 0), "entity").alias("e"))
+    assert ent.first().e == "Take aspirin 2.5 mg daily."
