@@ -93,15 +93,17 @@ def days_between(first_day, last_day) -> list[_dt.date]:
 class NerBackfill:
     """Entity extraction with all models over a day range, resumable.
 
-    Days are processed in chunks of consecutive days; each chunk is one scan
-    and one write that replaces exactly its (export, day) folders through
+    Days are processed together (or in chunks of consecutive days); each chunk
+    is one scan and one write that replaces exactly its (export, day) folders through
     Spark's dynamic partition overwrite (a job writes to a staging folder and
     moves whole day folders in at commit).  After a chunk commits, its days
     are appended to a progress table; a restart with the same parameters skips
     recorded days and redoes every other day whole.
     """
 
-    def __init__(self, out: str, chunk_days: int = 7):
+    def __init__(self, out: str, chunk_days: int | None = None):
+        """``chunk_days`` None processes all unfinished days in one scan and one
+        write; a number trades that for finer restart points."""
         self.out = out.rstrip("/")
         self.chunk_days = chunk_days
 
@@ -120,10 +122,11 @@ class NerBackfill:
         spark = rows.sparkSession
         todo = [d for d in days_between(first_day, last_day) if d not in self.finished(spark)]
         done = []
-        for n, start in enumerate(range(0, len(todo), self.chunk_days)):
+        step = self.chunk_days or max(1, len(todo))
+        for n, start in enumerate(range(0, len(todo), step)):
             if stop_after_chunks is not None and n >= stop_after_chunks:
                 break
-            chunk = todo[start:start + self.chunk_days]
+            chunk = todo[start:start + step]
             part = rows.where(F.col("batch_date").isin(chunk))
             ent = ner(part, lexicon, keep=("batch_date", "ids"))
             publish_range(ent, self.out)

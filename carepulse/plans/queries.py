@@ -364,7 +364,7 @@ def backfill_ner_range(spark: SparkSession, root: str, first_day: str = "2024-04
 def resume_interrupted_backfill(spark: SparkSession, root: str, first_day: str = "2024-04-01",
                                 last_day: str = "2024-04-30", stop_after_chunks: int = 2) -> DataFrame:
     """A backfill stopped after some chunks and restarted: every day exactly once."""
-    run = J.NerBackfill(S.new_run_dir(spark, "resume_backfill"))
+    run = J.NerBackfill(S.new_run_dir(spark, "resume_backfill"), chunk_days=7)
     rows, lex = TB.tweet_rows(spark, root), TB.ner_lexicon(spark, root)
     run.run(rows, lex, first_day, last_day, stop_after_chunks=stop_after_chunks)
     run.run(rows, lex, first_day, last_day)
