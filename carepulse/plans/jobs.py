@@ -128,12 +128,26 @@ class NerBackfill:
                 break
             chunk = todo[start:start + step]
             part = rows.where(F.col("batch_date").isin(chunk))
-            ent = ner(part, lexicon, keep=("batch_date", "ids"))
-            publish_range(ent, self.out)
+            ent = ner(part, lexicon, keep=("batch_date", "ids")).persist()
+            try:
+                publish_range(ent, self.out)
+                written = {(r[0], r[1]) for r in ent.select("model", "batch_date").distinct().collect()}
+                self._clear_unwritten(ent, chunk, written)
+            finally:
+                ent.unpersist()
             spark.createDataFrame([(d,) for d in chunk], "batch_date date").write.mode("append").parquet(self.progress_path)
             done.extend(chunk)
         return done
 
+    def _clear_unwritten(self, ent: DataFrame, days: list, written: set) -> None:
+        """Overwrite each (export, day) folder of ``days`` that got no rows with an
+        empty result, so output left by an interrupted attempt cannot survive."""
+        empty = ent.limit(0).select("ids", "contents", "chunk", "ner_label")
+        for model, export in L.EXPORT_NAMES.items():
+            for d in days:
+                if (model, d) not in written:
+                    C.write_csv(empty, f"{self.out}/export={export}/batch_date={day_str(d)}", sep="|", header_names=ENTITY_HEADER)
+
     def read(self, spark: SparkSession, first_day, last_day) -> DataFrame:
         """Everything published for the range, with ``batch_date`` and ``model``."""
         names = F.create_map(*[x for m, e in L.EXPORT_NAMES.items() for x in (F.lit(e), F.lit(m))])

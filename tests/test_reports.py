@@ -101,3 +101,23 @@ def test_resume_equals_full_backfill(spark, sf001):
     for r in J.ner(rows, TB.ner_lexicon(spark, sf001), keep=("batch_date", "ids")).collect():
         direct[(r.batch_date, r.ids, r.contents, r.chunk, r.ner_label, r.model)] += 1
     assert full == direct
+
+
+def test_restart_redoes_partly_written_days(spark, sf001, tmp_path):
+    first, last = "2024-04-08", "2024-04-14"
+    rows, lex = TB.tweet_rows(spark, sf001), TB.ner_lexicon(spark, sf001)
+    run = J.NerBackfill(str(tmp_path / "pub"), chunk_days=3)
+    run.run(rows, lex, first, last, stop_after_chunks=1)
+    # Made-up leftovers of an attempt that stopped while writing a later day:
+    # a stray part file in a day folder the restart must replace whole.
+    for export in ("disease_ner_result", "psology_ner_result", "clinical_ner_result"):
+        d = tmp_path / "pub" / f"export={export}" / "batch_date=2024-04-12"
+        d.mkdir(parents=True, exist_ok=True)
+        (d / "part-stale.csv").write_text("IDs|Contents|chunk|ner_label\n@stale|stale text|stale|STALE\n", encoding="utf-8")
+    run.run(rows, lex, first, last)
+    got = Counter(tuple(r) for r in run.read(spark, first, last).collect())
+    want = Counter()
+    for r in J.ner(TB.tweets_of_days(spark, sf001, first, last), lex, keep=("batch_date", "ids")).collect():
+        want[(r.batch_date, r.ids, r.contents, r.chunk, r.ner_label, r.model)] += 1
+    assert got == want
+    assert not any(r[1] == "@stale" for r in got)
