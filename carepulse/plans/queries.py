@@ -8,6 +8,8 @@ DataFrame.  Jobs that publish files write below the session's shared folder
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -307,14 +309,28 @@ def tweets_with_link_titles(spark: SparkSession, root: str, day: str = "2024-04-
     return links.join(titles, links["link"] == titles["url"]).select("ids", "link", "title")
 
 
-def latest_feed_pages(spark: SparkSession, root: str, batches: int = 3) -> DataFrame:
-    """Page store keyed by ``page_cursor`` built by idempotent, order-free merges."""
+def latest_feed_pages(spark: SparkSession, root: str, batch_days: int = 30) -> DataFrame:
+    """Page store keyed by ``page_cursor`` built by idempotent, order-free merges.
+
+    Fetches are merged in batches of ``batch_days`` of fetch time, newest batch
+    first, then the newest batch once more, which must change nothing.
+    """
     from carepulse.plans import page_store as PS
 
     pages = TB.feed_pages(spark, root)
     store = PS.PageStore(S.new_run_dir(spark, "page_store"))
-    for b in reversed(range(batches)):
-        store.merge(pages.where(F.pmod(F.xxhash64("fetch_id"), F.lit(batches)) == b))
+    span = pages.agg(F.min("fetched_at").alias("lo"), F.max("fetched_at").alias("hi")).first()
+    if span["lo"] is None:
+        return store.read(spark)
+    width = dt.timedelta(days=batch_days)
+    bounds = []
+    lo = span["lo"]
+    while lo <= span["hi"]:
+        bounds.append((lo, lo + width))
+        lo += width
+    batches = [pages.where((F.col("fetched_at") >= F.lit(a)) & (F.col("fetched_at") < F.lit(b))) for a, b in bounds]
+    for batch in [*reversed(batches), batches[-1]]:
+        store.merge(batch)
     return store.read(spark)
 
 
