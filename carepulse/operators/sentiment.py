@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carepulse.functions import text as T
 from carepulse.operators import vectors as V
 from carepulse.session import bounded_broadcast
 

@@ -10,7 +10,7 @@ is readable.
 from __future__ import annotations
 
 from pyspark import keyword_only
-from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
@@ -105,4 +105,4 @@ def load_chain(path: str) -> PipelineModel:
     return PipelineModel.load(f"{path}/chain")
 
 
-__all__ = ["QuoteCleaner", "SentimentLabeler", "EntityExtractor", "build_chain", "save_chain", "load_chain", "Pipeline"]
+__all__ = ["QuoteCleaner", "SentimentLabeler", "EntityExtractor", "build_chain", "save_chain", "load_chain"]

@@ -17,7 +17,7 @@ from carepulse.functions import dates as D
 from carepulse.functions import json as JS
 from carepulse.plans import ingest_jobs as IJ
 from carepulse.plans import jobs as J
-from carepulse.plans.page_store import STORE_SCHEMA, PageStore
+from carepulse.plans.page_store import PageStore
 from carepulse.operators import ingest as IN
 from carepulse.operators import pages as P
 from carepulse.operators import sentiment as SE
