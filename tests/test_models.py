@@ -75,3 +75,32 @@ def test_validate_model_tables(spark):
         ("word_vectors", None, "hole", "bad_vector"), ("word_vectors", None, "Upper", "not_lower"),
         ("model_weights", "d", "O", "bad_weights"),
     ])
+
+
+def test_word_vectors_learn_context(spark, sf001):
+    import random
+
+    vecs = TR.train_word_vectors(TB.tweet_rows(spark, sf001)).collect()
+    assert vecs and all(r.occurrences >= 5 and len(r.vector) == 32 and all(np.isfinite(r.vector)) for r in vecs)
+    words = {r.word: np.array(r.vector, dtype=np.float64) for r in vecs}
+    for k in words:
+        words[k] /= np.linalg.norm(words[k]) or 1.0
+    mat = np.array(list(words.values()))
+    top = [r.word for r in sorted(vecs, key=lambda r: -r.occurrences)[:60]]
+    nearest = []
+    for w in top:
+        sims = mat @ words[w]
+        nearest.append(np.sort(sims)[-2])
+    rnd = random.Random(7)
+    keys = list(words)
+    pairs = [float(words[a] @ words[b]) for a, b in (rnd.sample(keys, 2) for _ in range(2000))]
+    assert np.mean(nearest) > np.mean(pairs) + 0.2
+    # Exact occurrence counts of the word tokens.
+    from tests import brute_force as R2
+
+    counts = {}
+    for r in TB.tweet_rows(spark, sf001).where(F.col("contents").isNotNull()).collect():
+        for t in R2.tokens(r.contents.replace('"', "")):
+            if t[3][:1].isalnum():
+                counts[t[3].lower()] = counts.get(t[3].lower(), 0) + 1
+    assert {r.word: r.occurrences for r in vecs} == {w: c for w, c in counts.items() if c >= 5}
