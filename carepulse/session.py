@@ -39,15 +39,22 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/carepulse/{job}/{uuid.uuid4().hex}"
 
 
-def bounded_broadcast(df: DataFrame, row_bytes: int = 128, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when ``rows * row_bytes`` stays within ``max_bytes``.
+# Session setting that overrides the bound above.
+BROADCAST_SETTING = "carepulse.broadcast.maxBytes"
+
+
+def bounded_broadcast(df: DataFrame, row_bytes: int = 128, max_bytes: int | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast when ``rows * row_bytes`` stays within ``max_bytes``
+    (default: the session's ``carepulse.broadcast.maxBytes``, else 256 MB).
 
     ``row_bytes`` is the caller's width estimate of one row.  The count stops
     at the bound (``limit``), so checking a large table costs little.  Larger
     sides are returned unchanged and the optimizer plans a shuffle join (with
     AQE skew handling) instead.
     """
-    limit = max(1, max_bytes // max(1, row_bytes))
+    if max_bytes is None:
+        max_bytes = int(df.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTE_LIMIT)))
+    limit = max(0, max_bytes // max(1, row_bytes))
     n = df.limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df
 

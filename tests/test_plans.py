@@ -59,3 +59,23 @@ def test_reports_scan_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<batch_date:date,ids:string,contents:string>" in p
     p = plan(Q.batch_key_catalog(spark, sf001))
     assert "ReadSchema: struct<batch_date:date>" in p
+
+
+def test_large_model_falls_back_to_shuffle_join(spark, sf001):
+    from collections import Counter
+
+    rows = TB.tweets_of_days(spark, sf001, "2024-04-10")
+    lex = TB.ner_lexicon(spark, sf001)
+    broadcast = Counter(tuple(r) for r in J.ner(rows, lex).collect())
+    spark.conf.set("carepulse.broadcast.maxBytes", "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = J.ner(rows, lex)
+        p = plan(df)
+        assert "BroadcastHashJoin" not in p
+        assert Counter(tuple(r) for r in df.collect()) == broadcast
+    finally:
+        spark.conf.unset("carepulse.broadcast.maxBytes")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
