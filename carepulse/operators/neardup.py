@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.functions import text as T
+from carepulse.session import work_root
 
 
 def shingled_texts(rows: DataFrame, min_tokens: int = 5, n: int = 3) -> DataFrame:
@@ -40,6 +41,7 @@ def minhash_signature(shingles, k: int) -> F.Column:
 
 def near_duplicates(rows: DataFrame, bands: int = 20, rows_per_band: int = 5, min_similarity: float = 0.5) -> DataFrame:
     """``text_a, text_b, similarity`` for near-copy pairs (``text_a < text_b``)."""
+    work_root(rows.sparkSession)
     sh = shingled_texts(rows).withColumn("tid", F.xxhash64("text")).checkpoint()
     sig = sh.select("tid", minhash_signature(F.col("shingles"), bands * rows_per_band).alias("mh"))
     keyed = sig.select(

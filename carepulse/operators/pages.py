@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepulse.functions import json as J
+from carepulse.session import work_root
 
 PAGE_COLUMNS = ["fetch_id", "feed", "batch_date", "page_cursor", "fetched_at", "http_status", "payload"]
 STATUSES = ["usable", "http_error", "invalid_json", "no_feed_array"]
@@ -223,6 +224,7 @@ def feed_schema_drift(records: DataFrame, max_depth: int = 32) -> DataFrame:
     is checkpointed, so deeper levels never recompute the ones above; the walk
     stops at the first empty level.
     """
+    work_root(records.sparkSession)
     level = records.select("feed", "fetch_id", "pos", F.lit("").alias("prefix"), F.col("v").alias("node"))
     found = []
     for _ in range(max_depth):

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse.operators import pages as P
+from carepulse.session import work_root
 
 STORE_COLUMNS = ["page_cursor", "fetch_id", "feed", "batch_date", "fetched_at", "http_status", "payload"]
 STORE_SCHEMA = (
@@ -50,6 +51,7 @@ class PageStore:
     def merge(self, batch: DataFrame) -> list:
         """Upsert ``batch`` (page rows); returns the batch days it touched."""
         spark = batch.sparkSession
+        work_root(spark)
         b = batch.select(*STORE_COLUMNS).withColumn("bucket", self._bucket())
         touched = [r[0] for r in b.select("bucket").distinct().collect()]  # at most `buckets` values
         if not touched:

@@ -627,7 +627,6 @@ def mention_graph_rank(spark: SparkSession, root: str) -> DataFrame:
     """PageRank of accounts in the mention graph of all tweets."""
     from carepulse.operators import graph as G
 
-    S.work_root(spark)
     return G.mention_rank(TB.tweet_rows(spark, root))
 
 
@@ -635,7 +634,6 @@ def near_duplicate_tweets(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of distinct tweet texts that are near copies."""
     from carepulse.operators import neardup as ND
 
-    S.work_root(spark)
     return ND.near_duplicates(TB.tweet_rows(spark, root))
 
 
