@@ -533,16 +533,22 @@ def vector_ner_day(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> Da
 
 
 
-def read_pipe_csv_exports(spark: SparkSession, root: str) -> DataFrame:
-    """Records of every readable landed pipe tweets export."""
-    rows, _ = EX.read_exports(TB.export_files(spark, root), "tweets", "|")
+def _read_exports(spark, root, feed, sep) -> DataFrame:
+    rows, aside = EX.read_exports(TB.export_files(spark, root), feed, sep)
+    aside.write.parquet(f"{S.new_run_dir(spark, 'export_set_aside')}/{feed}")
     return rows
 
 
+def read_pipe_csv_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Records of every readable landed pipe tweets export; set-aside files are
+    written with their reason next to the run."""
+    return _read_exports(spark, root, "tweets", "|")
+
+
 def read_comma_csv_exports(spark: SparkSession, root: str) -> DataFrame:
-    """Records of every readable landed comma strict-influencer export."""
-    rows, _ = EX.read_exports(TB.export_files(spark, root), "influencers_strict", ",")
-    return rows
+    """Records of every readable landed comma strict-influencer export; set-aside
+    files are written with their reason next to the run."""
+    return _read_exports(spark, root, "influencers_strict", ",")
 
 
 def validate_csv_exports(spark: SparkSession, root: str) -> DataFrame:

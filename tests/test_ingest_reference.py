@@ -146,3 +146,112 @@ def test_schema_drift(spark, table_dir, day_pages):
                         want[(feed, p)] += 1
     got = {(r.feed, r.path): r.records for r in Q.feed_schema_drift(spark, table_dir).collect()}
     assert got == dict(want)
+
+
+def _ts_micros(t):
+    import datetime as dt
+    import re
+
+    if t is None:
+        return None
+    utc = dt.timezone.utc
+    try:
+        if re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z", t):
+            d = dt.datetime.strptime(t, "%Y-%m-%dT%H:%M:%SZ").replace(tzinfo=utc)
+        elif re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", t):
+            d = dt.datetime.strptime(t, "%Y-%m-%d %H:%M:%S").replace(tzinfo=utc)
+        elif re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}\+00:00", t):
+            d = dt.datetime.strptime(t[:23], "%Y-%m-%dT%H:%M:%S.%f").replace(tzinfo=utc)
+        elif re.fullmatch(r"[0-9]+", t):
+            return int(t) * 1000 if len(t) < 16 else None
+        else:
+            return None
+    except ValueError:
+        return None
+    return int(d.timestamp()) * 1_000_000 + d.microsecond
+
+
+def test_day_window(spark, table_dir, day_pages):
+    import datetime as dt
+
+    lo = int(dt.datetime(2024, 4, 10, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+    want = Counter()
+    for (feed, _), recs in day_pages.items():
+        if feed != "tweets":
+            continue
+        for rec in recs:
+            user = get(rec, "tweet", "user")
+            bad, cs = cats(user)
+            if bad:
+                continue
+            ts = text(get(rec, "timestamp"))
+            m = _ts_micros(ts)
+            if m is None or not (lo <= m < lo + 86_400_000_000):
+                continue
+            sn = text(get(user, "screen_name"))
+            want[(text(get(user, "display_name")) or "", "@" + sn if sn is not None else "", cs,
+                  text(get(rec, "tweet", "text")) or "", ts)] += 1
+    got = Counter(tuple(r) for r in Q.day_window_filter(spark, table_dir, DAY).collect())
+    assert got == want and sum(want.values()) > 0
+
+
+def test_influencer_ranking(spark, table_dir, day_pages):
+    import re
+
+    def dec(s):
+        return float(s) if re.fullmatch(r"[ \t\n\x0b\f\r]*[+-]?(\d+(\.\d*)?|\.\d+)[ \t\n\x0b\f\r]*", s) else None
+
+    want = Counter()
+    for (feed, day), recs in day_pages.items():
+        if feed != "influencers":
+            continue
+        rows = []
+        for rec in recs:
+            user = get(rec, "user")
+            if not isinstance(user, dict) or cats(user)[0]:
+                continue
+            rank, score = dec(text(get(rec, "rank")) or ""), dec(text(get(user, "influence_score")) or "")
+            if rank is not None:
+                rows.append((text(get(user, "display_name")) or "", rank, score))
+        for name, rank, score in rows:
+            pos = 1 + sum(1 for _, r, _ in rows if r < rank)
+            if pos <= 20:
+                want[(day, pos, name, rank, score)] += 1
+    got = Counter((r.batch_date.isoformat(), r.position, r.influencer_name, r.rank, r.score)
+                  for r in Q.influencer_daily_ranking(spark, table_dir).collect())
+    assert got == want and sum(want.values()) > 0
+
+
+def test_link_titles(spark, table_dir, day_pages):
+    from tests import brute_force as R
+
+    titles = {}
+    for (feed, _), recs in day_pages.items():
+        if feed != "urls":
+            continue
+        for rec in recs:
+            u, t = get(rec, "url"), get(rec, "meta", "title")
+            if isinstance(u, str) and isinstance(t, str):
+                titles.setdefault(u, set()).add(t)
+    day = "2024-04-30"
+    want = Counter()
+    for r in TB.tweets_of_days(spark, table_dir, day).collect():
+        if r.contents is None:
+            continue
+        for tok in R.tokens(r.contents.replace('"', "")):
+            link = tok[3]
+            if link.startswith(("http://", "https://")):
+                for t in titles.get(link, ()):
+                    want[(r.ids, link, t)] += 1
+    got = Counter(tuple(r) for r in Q.tweets_with_link_titles(spark, table_dir, day).collect())
+    assert got == want
+
+
+def test_quarantine(spark, table_dir):
+    rows = {(r.fetch_id, r.pos): (r.feed, r.reason) for r in Q.quarantine_malformed_records(spark, table_dir, DAY).collect()}
+    pages = [r for r in Q.parse_feed_payloads(spark, table_dir).collect()
+             if r.current and r.batch_date.isoformat() == DAY and r.status != "usable"]
+    for p in pages:
+        assert rows.get((p.fetch_id, None)) == (p.feed, p.status)
+    assert all(reason in ("bad_category", "no_user", "no_meta", "http_error", "invalid_json", "no_feed_array")
+               for _, reason in rows.values())
