@@ -1,6 +1,7 @@
 """Run one named query over a folder of tables and write its result.
 
-    spark-submit -m carepulse QUERY --tables DIR --out PATH [--format parquet] [--param day=2024-04-10 ...]
+    spark-submit --py-files carepulse.zip carepulse/__main__.py QUERY --tables DIR --out PATH \
+        [--format parquet] [--param day=2024-04-10 ...]
     python -m carepulse QUERY --tables DIR --out PATH
 
 The session is the one ``spark-submit`` provides (or a local one); published
