@@ -91,3 +91,21 @@ def test_load_lexicon_model(spark):
     lx = lex(spark, [("d", " A  b ", "Y"), ("d", "a b", "X"), ("d", "   ", "Z"), ("d", "a b", "X")])
     got = sorted(tuple(r) for r in L.load_lexicon_model(lx).collect())
     assert got == [("d", "a b", "X")]
+
+
+def test_daily_entity_counts_brute_force(spark, sf001):
+    from carepulse.plans import queries as Q
+
+    models = R.lexicon_models([tuple(r) for r in TB.ner_lexicon(spark, sf001).collect()])
+    mentions, authors = Counter(), {}
+    for r in TB.tweet_rows(spark, sf001).where(F.col("contents").isNotNull()).collect():
+        text = r.contents.replace('"', "")
+        for m, terms in models.items():
+            for _, _, _, chunk, lab in R.chunks(text, terms):
+                key = (r.batch_date, m, lab, " ".join(chunk.lower().split()))
+                mentions[key] += 1
+                if r.ids is not None:
+                    authors.setdefault(key, set()).add(r.ids.lower())
+    got = {(r.batch_date, r.model, r.ner_label, r.entity): (r.mentions, r.authors)
+           for r in Q.daily_entity_counts(spark, sf001).collect()}
+    assert got == {k: (v, len(authors.get(k, ()))) for k, v in mentions.items()}

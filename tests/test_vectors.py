@@ -108,3 +108,23 @@ def test_daily_share_equals_job_rows(spark, sf001):
         assert (r.documents, r.positive, r.neutral, r.negative) == (sum(c.values()), c["positive"], c["neutral"], c["negative"])
         assert abs(r.positive_share - c["positive"] / sum(c.values())) < 1e-12
     assert not want
+
+
+def test_entity_sentiment_brute_force(spark, sf001):
+    vocab = _vocab(spark, sf001)
+    (_, w, b), = _weights(spark, sf001, "sentiment")
+    models = R.lexicon_models([tuple(r) for r in TB.ner_lexicon(spark, sf001).collect()])
+    want = Counter()
+    for r in TB.tweet_rows(spark, sf001).where(F.col("contents").isNotNull()).collect():
+        text = r.contents.replace('"', "")
+        if text == "":
+            continue
+        known = [vocab[t[3].lower()] for t in R.tokens(text) if t[3].lower() in vocab]
+        x = np.mean(known, axis=0) if known else np.zeros(32)
+        p = 1.0 / (1.0 + math.exp(-(float(w @ x) + b)))
+        lab = "positive" if p >= 0.6 else "negative" if p <= 0.4 else "neutral"
+        for m, terms in models.items():
+            for _, _, _, chunk, _ in R.chunks(text, terms):
+                want[(r.batch_date, m, " ".join(chunk.lower().split()), lab)] += 1
+    got = Counter({(r.batch_date, r.model, r.entity, r.sentiment): r.mentions for r in Q.entity_sentiment(spark, sf001).collect()})
+    assert got == want
