@@ -492,7 +492,9 @@ def entity_sentiment(spark: SparkSession, root: str) -> DataFrame:
         F.substring("contents", F.col("x.begin") + 1, F.col("x.end") - F.col("x.begin") + 1).alias("chunk"),
     )
     ws, b = SE.word_scores(TB.word_vectors(spark, root), TB.model_weights(spark, root))
-    labels = SE.score_tokenized(toks, ws, b, document=False).select("row_uid", "sentiment")
+    # Word scores need no offsets: the same rows (same ids) split by the plain tokenizer.
+    words = S.spread(base, "row_uid").withColumn("words", F.transform(T.token_texts(F.col("contents")), F.lower))
+    labels = SE.score_tokenized(words, ws, b, document=False).select("row_uid", "sentiment")
     j = chunks.join(labels, "row_uid")
     return A.with_entity(j).groupBy("batch_date", "model", "entity", "sentiment").agg(F.count(F.lit(1)).alias("mentions"))
 
