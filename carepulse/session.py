@@ -68,7 +68,12 @@ def spread(df: DataFrame, key: str | None = None) -> DataFrame:
     ``key`` the rows are hash-partitioned on it, so a later group by that key
     needs no further shuffle.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's partitions.
+        return df
+    if current >= target:
         return df
     return df.repartition(target, key) if key else df.repartition(target)
