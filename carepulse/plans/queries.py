@@ -351,6 +351,11 @@ def top_entities_per_day(spark: SparkSession, root: str, top: int = 10) -> DataF
     return A.top_entities_per_day(A.daily_entity_counts(_all_mentions(spark, root)), top)
 
 
+def entity_mention_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Day-over-day and 7-day rolling mentions of every entity of each model."""
+    return A.entity_mention_trend(A.daily_entity_counts(_all_mentions(spark, root)))
+
+
 def entity_authors(spark: SparkSession, root: str) -> DataFrame:
     """Who posts about each disease, with first and last day."""
     ent = J.ner(TB.tweet_rows(spark, root), TB.ner_lexicon(spark, root), ["diseases"], keep=("batch_date", "ids"))

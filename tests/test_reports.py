@@ -121,3 +121,18 @@ def test_restart_redoes_partly_written_days(spark, sf001, tmp_path):
         want[(r.batch_date, r.ids, r.contents, r.chunk, r.ner_label, r.model)] += 1
     assert got == want
     assert not any(r[1] == "@stale" for r in got)
+
+
+def test_entity_mention_trend(spark, sf001):
+    counts = A.daily_entity_counts(J.ner(TB.tweet_rows(spark, sf001), TB.ner_lexicon(spark, sf001), keep=("batch_date", "ids")))
+    daily = Counter()
+    for r in counts.collect():
+        daily[(r.model, r.entity, r.batch_date)] += r.mentions
+    got = {(r.model, r.entity, r.batch_date): (r.mentions, r.previous_day, r.rolling_7d)
+           for r in A.entity_mention_trend(counts).collect()}
+    want = {}
+    for (m, e, d), n in daily.items():
+        prev = daily.get((m, e, d - dt.timedelta(days=1)), 0)
+        roll = sum(daily.get((m, e, d - dt.timedelta(days=k)), 0) for k in range(7))
+        want[(m, e, d)] = (n, prev, roll)
+    assert got == want
