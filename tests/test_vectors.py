@@ -128,3 +128,48 @@ def test_entity_sentiment_brute_force(spark, sf001):
                 want[(r.batch_date, m, " ".join(chunk.lower().split()), lab)] += 1
     got = Counter({(r.batch_date, r.model, r.entity, r.sentiment): r.mentions for r in Q.entity_sentiment(spark, sf001).collect()})
     assert got == want
+
+
+def _np_tags(toks, vocab, labels):
+    vec = [vocab.get(t[3].lower(), np.zeros(32)) for t in toks]
+    out = []
+    for i, t in enumerate(toks):
+        prev = vec[i - 1] if i > 0 and toks[i - 1][0] == t[0] else np.zeros(32)
+        nxt = vec[i + 1] if i + 1 < len(toks) and toks[i + 1][0] == t[0] else np.zeros(32)
+        f = np.concatenate([prev, vec[i], nxt])
+        s = [float(w @ f) + b for _, w, b in labels]
+        best = max(s)
+        out.append(next(lab for (lab, _, _), x in zip(labels, s) if x >= best - 1e-9))
+    return out
+
+
+def _np_chunks(toks, tags):
+    chunks, cur = [], None
+    for t, g in zip(toks, tags):
+        prefix, lab = g[:2], g[2:]
+        if prefix == "I-" and cur and cur[0] == lab and cur[1] == t[0]:
+            cur = (cur[0], cur[1], cur[2], t[2])
+            continue
+        if cur:
+            chunks.append(cur)
+        cur = (lab, t[0], t[1], t[2]) if prefix in ("B-", "I-") else None
+    if cur:
+        chunks.append(cur)
+    return chunks
+
+
+def test_vector_ner_day_brute_force(spark, sf001):
+    vocab = _vocab(spark, sf001)
+    want = Counter()
+    rows = [r for r in TB.tweets_of_days(spark, sf001, DAY).collect() if r.contents is not None]
+    for model in ("diseases", "posology", "clinical"):
+        labels = _weights(spark, sf001, model)
+        for r in rows:
+            text = r.contents.replace('"', "")
+            if not text:
+                continue
+            toks = R.tokens(text)
+            for lab, _, b, e in _np_chunks(toks, _np_tags(toks, vocab, labels)):
+                want[(r.ids, text, text[b:e + 1], lab, model)] += 1
+    got = Counter(tuple(r) for r in Q.vector_ner_day(spark, sf001, DAY).collect())
+    assert got == want and sum(want.values()) > 0
