@@ -519,19 +519,15 @@ def vector_bio_tags(spark: SparkSession, root: str, day: str = DEFAULT_DAY, mode
 
 
 def vector_ner_day(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
-    """Entity chunks of a day's tweets from the vector model of each entity type."""
+    """Entity chunks of a day's tweets from the vector model of each entity type,
+    all three models in one pass, published per model."""
     toks = V.tokenized(TB.tweets_of_days(spark, root, day), drop_empty=True)
-    vec, w = TB.word_vectors(spark, root), TB.model_weights(spark, root)
-    out = None
-    for model in L.MODELS:
-        tagged = V.window_tags(toks, vec, w, model, keep=("ids", "contents"))
-        rows = V.tags_per_row(tagged, keep=("ids", "contents"))
-        ch = rows.select("ids", "contents", F.explode(V.chunks_from_tags(F.col("tt"))).alias("c")).select(
-            "ids", "contents",
-            F.substring("contents", F.col("c.begin") + 1, F.col("c.end") - F.col("c.begin") + 1).alias("chunk"),
-            F.col("c.label").alias("ner_label"), F.lit(model).alias("model"),
-        )
-        out = ch if out is None else out.unionByName(ch)
+    ch = V.window_chunks(toks, TB.word_vectors(spark, root), TB.model_weights(spark, root), L.MODELS, keep=("ids", "contents"))
+    out = ch.select(
+        "ids", "contents",
+        F.substring("contents", F.col("begin") + 1, F.col("end") - F.col("begin") + 1).alias("chunk"),
+        F.col("label").alias("ner_label"), "model",
+    )
     J.publish_models(out, S.new_run_dir(spark, "vector_ner_day"), day)
     return out
 
