@@ -142,11 +142,13 @@ class NerBackfill:
     def _clear_unwritten(self, ent: DataFrame, days: list, written: set) -> None:
         """Overwrite each (export, day) folder of ``days`` that got no rows with an
         empty result, so output left by an interrupted attempt cannot survive."""
+        spark = ent.sparkSession
         empty = ent.limit(0).select("ids", "contents", "chunk", "ner_label")
         for model, export in L.EXPORT_NAMES.items():
             for d in days:
-                if (model, d) not in written:
-                    C.write_csv(empty, f"{self.out}/export={export}/batch_date={day_str(d)}", sep="|", header_names=ENTITY_HEADER)
+                path = f"{self.out}/export={export}/batch_date={day_str(d)}"
+                if (model, d) not in written and _exists(spark, path):
+                    C.write_csv(empty, path, sep="|", header_names=ENTITY_HEADER)
 
     def read(self, spark: SparkSession, first_day, last_day) -> DataFrame:
         """Everything published for the range, with ``batch_date`` and ``model``."""
@@ -162,3 +164,12 @@ class NerBackfill:
         return df.where(F.col("batch_date").between(F.lit(day_str(first_day)).cast("date"), F.lit(day_str(last_day)).cast("date"))).select(
             "batch_date", "ids", "contents", "chunk", "ner_label", names[F.col("export")].alias("model")
         )
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists (a file listing, no job)."""
+    try:
+        spark.read.format("text").load(path)
+        return True
+    except Exception:
+        return False
