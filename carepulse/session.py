@@ -16,21 +16,19 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Outputs that must survive executor loss (published days, page stores,
-    streaming checkpoints) live below it.  On a local master with no setting a
-    private temporary folder is created and registered, as tests need; on a
-    cluster the setting is required.
+    streaming checkpoints) live below it.  Without the setting, a folder given
+    to ``SparkContext.setCheckpointDir`` serves; on a local master with neither,
+    a private temporary folder is made, as tests need.  On a cluster one of the
+    two is required.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not (sc.master or "").startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
         root = tempfile.mkdtemp(prefix="carepulse-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
