@@ -1,9 +1,9 @@
 """Near-duplicate documents from bottom-k sketches of one hash function.
 
 Each document keeps the smallest hashes of its word shingles.  The documents
-that retain a value form its inverted list.  Two similar documents share most
-retained values, so each needs to enter only the lists of its rarest ones; a
-passage that a third of all documents carry therefore makes no candidates.  The
+that retain values form inverted lists.  Two similar documents share most retained
+values, so each needs to enter only the lists of its rarest ones; a passage that a
+third of all documents carry therefore makes no candidates.  The
 documents of a list are compared with the list's most typical member, and those
 unlike it with the rest of its group, in blocks.  Links are confirmed on whole
 shingle sets.
@@ -27,6 +27,9 @@ from carepulse.llm.staging import written
 # in it: 51 on average, under 32 less than once in ten million pairs.
 SKETCH = 64
 SHARED = 32
+# Share of a sketch, its rarest values, that finds partners.  Text that fills less than the
+# rest of many documents makes no candidates.
+RARE = 0.6
 # Documents of a group that one task compares with each other at a time.
 BLOCK = 256
 
@@ -101,10 +104,18 @@ def _compare_with_hub(percent: int):
 
 def _compare_block(percent: int):
     def run(rows: pa.Table) -> pa.Table:
-        asks = np.array(rows.column("asks").to_pylist(), bool)
-        ids = np.array(rows.column("doc_id").to_pylist(), np.int64)
+        asks = rows.column("asks").to_numpy()
+        # Members linked with the hub are together already, so the hub stands for them.
+        names = np.where(rows.column("linked").to_numpy(), rows.column("hub").to_numpy(), rows.column("doc_id").to_numpy())
         sets = [np.frombuffer(x, np.uint64) for x in rows.column("shingles").to_pylist()]
         others = np.flatnonzero(~asks)
+        top: dict[int, int] = {}
+
+        def root(x: int) -> int:
+            while top.get(x, x) != x:
+                x = top[x]
+            return x
+
         found: list[tuple[int, int]] = []
         if len(others):
             size = np.array([len(sets[k]) for k in others])
@@ -114,7 +125,11 @@ def _compare_block(percent: int):
                 hit = mine[np.minimum(np.searchsorted(mine, values), len(mine) - 1)] == values
                 common = np.add.reduceat(hit.astype(np.int64), at)
                 near = 100 * common >= percent * (size + len(mine) - common)
-                found += [(int(ids[k]), int(x)) for x in ids[others[near]] if x != ids[k]]
+                for other in np.unique(names[others[near]]).tolist():
+                    x, y = root(int(names[k])), root(other)
+                    if x != y:
+                        top[max(x, y)] = min(x, y)
+                        found.append((int(names[k]), other))
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
     return run
@@ -123,29 +138,39 @@ def _compare_block(percent: int):
 def candidate_groups(sketches: DataFrame, percent: int) -> DataFrame:
     """``hub, doc_id``: documents that may be similar share a hub.
 
-    Counting how many documents retain each value tells the rare ones.  Of its
-    sketch, a document needs as many of the rarest values as leave too few others
-    to make up the overlap of a similar pair.  The hub of a value's list is the
-    member whose values are the most widespread: in a group of edited copies, the
-    text that the others were made from.
+    Counting how many documents retain each value tells the rare ones.  A document
+    with a similar partner shares most of its sketch with others, and of its rarest
+    values some neighbours by size stand side by side in the partner's sketch too;
+    each such pair of values has a list.  Single values would do in a small corpus,
+    but in a large one any two texts share a few.
+
+    The hub of a list is the member whose values are the most widespread: in a group
+    of edited copies, the text that the others were made from.
     """
     kept = F.least("n_shingles", F.lit(SKETCH))
     # Up to this size, a similar document is in its sketch whole, and the overlap is certain.
     certain = F.col("n_shingles") <= SKETCH * percent // 100
     needed = F.when(certain, F.ceil(F.col("n_shingles") * percent / 100)).otherwise(F.lit(SHARED))
-    entries = sketches.select("doc_id", kept.alias("size"), (kept - needed + 1).cast("int").alias("budget"), F.explode("sketch").alias("value"))
+    entries = sketches.select("doc_id", kept.alias("size"), needed.cast("int").alias("needed"), F.explode("sketch").alias("value"))
     counts = entries.groupBy("value").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
     by_doc = (
         entries.join(counts, "value")
-        .groupBy("doc_id", "size", "budget")
+        .groupBy("doc_id", "size", "needed")
         .agg(F.sort_array(F.collect_list(F.struct("holders", "value"))).alias("shared"), F.sum("holders").alias("spread"))
-        # Values that no other document holds are the rarest of all and use up the budget first.
-        .withColumn("take", F.col("budget") - (F.col("size") - F.size("shared")).cast("int"))
-        .where("take > 0")
+        .where(F.size("shared") >= F.col("needed"))
+        # Values that no other document holds are the rarest of all.
+        .withColumn("take", F.greatest(F.lit(2), (F.ceil(F.col("size") * RARE) - F.col("size")).cast("int") + F.size("shared")))
+        .withColumn("rare", F.array_sort(F.transform(F.slice("shared", F.lit(1), F.col("take")), lambda v: v["value"])))
     )
-    lists = written(by_doc.select("doc_id", "spread", F.explode(F.slice("shared", F.lit(1), F.col("take"))).alias("v")).select("doc_id", "spread", F.col("v.value").alias("value")), "near-lists")
-    hubs = lists.groupBy("value").agg(F.max(F.struct("spread", "doc_id")).alias("top"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    return lists.join(hubs.select("value", F.col("top.doc_id").alias("hub")), "value").select("hub", "doc_id").distinct()
+    # The last value is next to the first, so that short sketches have enough pairs.
+    pairs = F.transform("rare", lambda v, k: F.xxhash64(v, F.element_at("rare", (k + 1) % F.size("rare") + 1)))
+    lists = written(by_doc.select("doc_id", "spread", F.explode(F.array_distinct(pairs)).alias("pair")), "near-lists")
+    hubs = lists.groupBy("pair").agg(F.max(F.struct("spread", "doc_id")).alias("top"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    found = written(lists.join(hubs.select("pair", "top"), "pair").select("top", "doc_id").distinct(), "near-hubs")
+    # A hub that belongs to a more typical one hands all its members on to it, so a
+    # document has few hubs.
+    above = found.groupBy("doc_id").agg(F.max("top").alias("above"))
+    return found.join(above.withColumnRenamed("doc_id", "of"), F.col("top.doc_id") == F.col("of")).select(F.col("above.doc_id").alias("hub"), "doc_id").distinct()
 
 
 def similar_pairs(documents: DataFrame, groups: DataFrame, width: int, percent: int) -> DataFrame:
@@ -164,8 +189,8 @@ def similar_pairs(documents: DataFrame, groups: DataFrame, width: int, percent:
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), blocks(n) - 1))
     sizes = spokes.groupBy("hub").agg(F.count(F.lit(1)).alias("all"), F.count_if(~F.col("linked")).alias("apart")).where("apart > 0 and all > 1")
     rows = spokes.join(sizes, "hub").withColumn("h", F.abs(F.xxhash64("doc_id")))
-    asking = rows.where("not linked").select("hub", "doc_id", F.lit(True).alias("asks"), (F.col("h") % blocks("apart")).alias("i"), every("all").alias("j"))
-    asked = rows.select("hub", "doc_id", F.lit(False).alias("asks"), every("apart").alias("i"), (F.col("h") % blocks("all")).alias("j"))
+    asking = rows.where("not linked").select("hub", "doc_id", "linked", F.lit(True).alias("asks"), (F.col("h") % blocks("apart")).alias("i"), every("all").alias("j"))
+    asked = rows.select("hub", "doc_id", "linked", F.lit(False).alias("asks"), every("apart").alias("i"), (F.col("h") % blocks("all")).alias("j"))
     rest = asking.unionByName(asked).join(sets, "doc_id").groupBy("hub", "i", "j").applyInArrow(_compare_block(percent), "a long, b long")
     return spokes.where("linked").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).unionByName(rest)
 
