@@ -91,6 +91,25 @@ def _run_batch(ids: np.ndarray, base: np.ndarray, data: np.ndarray, at: np.ndarr
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (digit, whole, ids[piece], base[piece] + start, windows)], ["digit", "whole", "doc_id", "start", "windows"])
 
 
+def _fragments(length: int, fragment: int):
+    """Hashes of the fragments that ``_cut_texts`` cuts by; a run may give its fragment twice."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in TA.slices(batch):
+                data, at = TA.text_bytes(part.column("text"))
+                for low in range(0, max(0, len(data) - length + 1), SEGMENT):
+                    pieces = _rolling(data[low : low + SEGMENT + length - 1], fragment)
+                    least = _least_at(pieces, length - fragment + 1)
+                    chosen = np.flatnonzero(np.bincount(least))
+                    # Windows across the end of a text choose fragments too; those in one text are enough.
+                    place = low + chosen
+                    whole = np.searchsorted(at, place, "right") == np.searchsorted(at, place + fragment - 1, "right")
+                    yield pa.RecordBatch.from_arrays([pa.array(pieces[chosen[whole]].view(np.int64))], ["digit"])
+
+    return run
+
+
 def _cut_texts(length: int, fragment: int):
     """Runs of whole texts."""
 
@@ -126,31 +145,34 @@ def _cut_runs(length: int, fragment: int):
     return run
 
 
-def sort_pass(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Runs that stand earlier as a whole, and runs that must be cut finer.
+def sort_pass(runs: DataFrame) -> DataFrame:
+    """``doc_id, start, windows, copy``: runs that stand earlier as a whole, and runs to cut finer.
 
     Where all runs of a ``digit`` have the same ``whole`` text, the first one
     stays, its copies go and nothing is left to find.
     """
-    firsts = runs.groupBy("digit", "whole").agg(F.min(F.struct("doc_id", "start", "windows")).alias("first"))
-    several = firsts.groupBy("digit").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    copies = runs.join(firsts, ["digit", "whole"]).where(F.struct("doc_id", "start", "windows") > F.col("first"))
-    return copies.select("doc_id", "start", "windows"), firsts.join(several, "digit", "left_semi").select("first.*")
+    firsts = runs.groupBy("digit", "whole").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
+    several = firsts.groupBy("digit").agg((F.count(F.lit(1)) > 1).alias("open"), F.sum("n").alias("n")).where("n > 1").drop("n")
+    placed = runs.join(firsts.drop("n").join(several, "digit"), ["digit", "whole"]).withColumn("copy", F.struct("doc_id", "start") > F.col("first"))
+    return placed.where("copy or open").select("doc_id", "start", "windows", "copy")
 
 
 def repeated_windows(documents: DataFrame, length: int) -> DataFrame:
     """``doc_id, start, windows``: runs of ``length``-byte windows that also start earlier."""
     fragments = sorted({max(1, length // 3), max(1, length - RUN + 1), length})
-    runs = written(documents.mapInArrow(_cut_texts(length, fragments[0]), _RUNS), "passage-runs")
-    # Most fragments occur once; dropping their runs at once spares all later work.
-    shared = runs.groupBy("digit").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    runs = written(runs.join(shared, "digit", "left_semi"), "passage-runs")
-    found, left = sort_pass(runs)
-    for fragment in fragments[1:]:
-        by_doc = left.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
-        runs = written(documents.join(by_doc, "doc_id").mapInArrow(_cut_runs(length, fragment), _RUNS), "passage-runs")
-        copies, left = sort_pass(runs)
-        found = found.unionByName(copies)
+    digits = documents.mapInArrow(_fragments(length, fragments[0]), "digit long")
+    runs = documents.mapInArrow(_cut_texts(length, fragments[0]), _RUNS)
+    # Most fragments occur once.  Counting them alone first, and cutting the texts once more
+    # for the rest, keeps most runs out of all tables.
+    shared = written(digits.groupBy("digit").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("digit"), "passage-digits")
+    runs, found = written(runs.join(shared, "digit", "left_semi"), "passage-runs"), None
+    for fragment in [*fragments[1:], None]:
+        sorted_ = written(sort_pass(runs), "passage-sorted")
+        copies = sorted_.where("copy").drop("copy")
+        found = copies if found is None else found.unionByName(copies)
+        if fragment:
+            left = sorted_.where("not copy").groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
+            runs = written(documents.join(left, "doc_id").mapInArrow(_cut_runs(length, fragment), _RUNS), "passage-runs")
     return found
 
 
