@@ -116,6 +116,8 @@ class _Index:
         row = np.searchsorted(at, place, "right") - 1
         inside = place + Q <= at[row + 1]
         place, item, row, diagonal = place[inside], item[inside], row[inside], (place - self.place[entry])[inside]
+        if not len(place):
+            return
         # Edits shift a passage by at most its budget: bands are twice as wide and overlap by half.
         half = self.budget[item] + 1
         seen: set[tuple[int, int, int]] = set()
@@ -123,7 +125,7 @@ class _Index:
             band = (diagonal + len(data) + shift * half) // (2 * half)
             order = np.lexsort((band, item, row))
             key = np.stack([row[order], item[order], band[order]])
-            first = np.flatnonzero(np.r_[True, (key[:, 1:] != key[:, :-1]).any(0)]) if len(order) else np.zeros(0, np.int64)
+            first = np.flatnonzero(np.r_[True, (key[:, 1:] != key[:, :-1]).any(0)])
             for a, b in zip(first, np.r_[first[1:], len(order)], strict=True):
                 r, i = int(key[0, a]), int(key[1, a])
                 if b - a < self.needed[i]:
