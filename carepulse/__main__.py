@@ -23,6 +23,19 @@ def names() -> list:
                   and list(inspect.signature(f).parameters)[:2] == ["spark", "root"])
 
 
+def converted(query, text: list) -> dict:
+    """``name=value`` texts as the types that the query's defaults have; lists are separated by commas."""
+    known, out = inspect.signature(query).parameters, {}
+    for name, value in (t.split("=", 1) for t in text):
+        default = known[name].default if name in known else None
+        if isinstance(default, (list, tuple, set, frozenset)):
+            item = type(next(iter(default))) if default else str
+            out[name] = [item(v) for v in value.split(",")]
+        else:
+            out[name] = type(default)(value) if isinstance(default, (int, float)) else value
+    return out
+
+
 def main(argv=None) -> None:
     ap = argparse.ArgumentParser(prog="carepulse", description="Run a named carepulse query.")
     ap.add_argument("query", choices=names())
@@ -32,8 +45,8 @@ def main(argv=None) -> None:
     ap.add_argument("--param", action="append", default=[], help="keyword parameter as name=value")
     a = ap.parse_args(argv)
     spark = SparkSession.builder.appName(f"carepulse-{a.query}").getOrCreate()
-    params = dict(p.split("=", 1) for p in a.param)
-    df = getattr(Q, a.query)(spark, a.tables, **params)
+    query = getattr(Q, a.query)
+    df = query(spark, a.tables, **converted(query, a.param))
     df.write.mode("overwrite").format(a.format).save(a.out)
 
 

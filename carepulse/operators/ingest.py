@@ -90,23 +90,6 @@ def flatten_urls(records: DataFrame, description_prefix: str = DESCRIPTION_PREFI
     )
 
 
-def rejected_records(tweets: DataFrame, influencers: DataFrame, urls: DataFrame) -> DataFrame:
-    """Records the lenient ingest sets aside: ``fetch_id, feed, pos, reason, record``.
-
-    ``tweets`` must already be filtered by language and database: records
-    filtered out there are not rejects.
-    """
-    parts = [
-        tweets.withColumn("reason", _tweet_reject(F.col("v"))),
-        influencers.withColumn("reason", _influencer_reject(F.col("v"))),
-        urls.withColumn("reason", _url_reject(F.col("v"))),
-    ]
-    out = parts[0].select("fetch_id", "feed", "pos", "reason", "record")
-    for p in parts[1:]:
-        out = out.unionByName(p.select("fetch_id", "feed", "pos", "reason", "record"))
-    return out.where(F.col("reason").isNotNull())
-
-
 def strict_violation(feed: str) -> Column:
     """Reason a record fails the strict export of ``feed``, else NULL."""
     v = F.col("v")

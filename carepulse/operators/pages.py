@@ -215,7 +215,7 @@ def _array_objects(kids: DataFrame) -> DataFrame:
     )
 
 
-def feed_schema_drift(records: DataFrame, max_depth: int = 32) -> DataFrame:
+def feed_schema_drift(records: DataFrame) -> DataFrame:
     """Undeclared key paths per feed and the number of records holding each.
 
     ``records`` is the output of :func:`explode_records`.  Objects are walked
@@ -227,7 +227,7 @@ def feed_schema_drift(records: DataFrame, max_depth: int = 32) -> DataFrame:
     work_root(records.sparkSession)
     level = records.select("feed", "fetch_id", "pos", F.lit("").alias("prefix"), F.col("v").alias("node"))
     found = []
-    for _ in range(max_depth):
+    while True:
         kids = _children(level).checkpoint()
         found.append(kids.select("feed", "fetch_id", "pos", "path"))
         level = kids.where(J.is_object(F.col("value"))).select(

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse.operators import pages as P
-from carepulse.session import work_root
+from carepulse.session import existing, work_root
 
 STORE_COLUMNS = ["page_cursor", "fetch_id", "feed", "batch_date", "fetched_at", "http_status", "payload"]
 STORE_SCHEMA = (
@@ -37,10 +37,7 @@ class PageStore:
         return F.pmod(F.xxhash64("page_cursor"), F.lit(self.buckets)).cast("int")
 
     def _stored(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            return spark.read.schema(f"{STORE_SCHEMA}, bucket int").parquet(self.data)
-        except Exception:
-            return None
+        return existing(lambda: spark.read.schema(f"{STORE_SCHEMA}, bucket int").parquet(self.data))
 
     def read(self, spark: SparkSession) -> DataFrame:
         stored = self._stored(spark)

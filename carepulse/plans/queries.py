@@ -154,7 +154,8 @@ def _ingest_day(spark, root, day, feed, **kw) -> DataFrame:
     dr = IJ.day_records(pages, day)
     flat = IJ.flat_feeds(dr, **kw)
     IJ.write_day_files({feed: flat[feed]}, out, day)
-    IJ.write_quarantine(IJ.quarantine(dr), out)
+    filters = {k: kw[k] for k in ("lang", "databases") if k in kw}
+    IJ.write_quarantine(IJ.quarantine(dr, **filters), out)
     return flat[feed].drop("batch_date")
 
 

@@ -21,6 +21,7 @@ from carepulse.plans.page_store import PageStore
 from carepulse.operators import ingest as IN
 from carepulse.operators import pages as P
 from carepulse.operators import sentiment as SE
+from carepulse.session import existing
 from carepulse.sources import tables as TB
 
 TWEET_ROWS_SCHEMA = ", ".join(f"{c} {t}" for c, t in TB.SCHEMAS["tweet_rows"])
@@ -46,7 +47,7 @@ def run(stream: DataFrame, handler, checkpoint: str, name: str) -> None:
 
 # --- latest page versions ---------------------------------------------------
 
-def latest_pages(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int | None = 1) -> DataFrame:
+def latest_pages(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Maintain the latest version of each page; returns the store."""
     store = PageStore(out)
     run(read_landing(spark, landing, PAGES_SCHEMA, files_per_batch), lambda df, _: store.merge(df), checkpoint, "latest_pages")
@@ -55,7 +56,7 @@ def latest_pages(spark: SparkSession, landing: str, out: str, checkpoint: str, f
 
 # --- tweet ingest -----------------------------------------------------------
 
-def tweet_ingest(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int | None = 1,
+def tweet_ingest(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int | None = None,
                  lang: str = "en", databases=IN.DEFAULT_DATABASES) -> DataFrame:
     """Flat tweets per day, re-derived from current page versions whenever a
     day receives pages; rows of superseded versions are withdrawn by replacing
@@ -77,10 +78,8 @@ def tweet_ingest(spark: SparkSession, landing: str, out: str, checkpoint: str, f
              .partitionBy("batch_date").parquet(path))
 
     run(read_landing(spark, landing, PAGES_SCHEMA, files_per_batch), handle, checkpoint, "tweet_ingest")
-    try:
-        return IJ.read_day_store(spark, tweets_path).select("batch_date", *IN.TWEET_COLUMNS)
-    except Exception:
-        return spark.createDataFrame([], "batch_date date, " + ", ".join(f"{c} string" for c in IN.TWEET_COLUMNS))
+    tweets = existing(lambda: IJ.read_day_store(spark, tweets_path).select("batch_date", *IN.TWEET_COLUMNS))
+    return tweets if tweets is not None else spark.createDataFrame([], "batch_date date, " + ", ".join(f"{c} string" for c in IN.TWEET_COLUMNS))
 
 
 # --- entity extraction and sentiment over landing tweet rows ----------------
@@ -93,7 +92,7 @@ def _per_batch_writer(out: str, transform):
 
 
 def ner_all_models(spark: SparkSession, landing: str, lexicon: DataFrame, out: str, checkpoint: str,
-                   files_per_batch: int | None = 1) -> DataFrame:
+                   files_per_batch: int | None = None) -> DataFrame:
     """Entity rows of all three models for every landed tweet row, exactly once."""
     lex = J.lexicon_models(lexicon).persist()
     handler = _per_batch_writer(out, lambda b: J.ner(b, lex, keep=("batch_date", "ids")))
@@ -102,7 +101,7 @@ def ner_all_models(spark: SparkSession, landing: str, lexicon: DataFrame, out: s
 
 
 def sentiment(spark: SparkSession, landing: str, vectors: DataFrame, weights: DataFrame, out: str, checkpoint: str,
-              files_per_batch: int | None = 1) -> DataFrame:
+              files_per_batch: int | None = None) -> DataFrame:
     """Sentiment rows for every landed tweet row, exactly once."""
     handler = _per_batch_writer(out, lambda b: SE.sentiment_job(b, vectors, weights, keep=("batch_date",)))
     run(read_landing(spark, landing, TWEET_ROWS_SCHEMA, files_per_batch), handler, checkpoint, "sentiment")
@@ -111,10 +110,8 @@ def sentiment(spark: SparkSession, landing: str, vectors: DataFrame, weights: Da
 
 def _read_batches(spark: SparkSession, out: str, schema: str) -> DataFrame:
     cols = [c.split()[0] for c in schema.split(", ")]
-    try:
-        return spark.read.option("basePath", out).parquet(f"{out}/batch=*").select(*cols)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    found = existing(lambda: spark.read.option("basePath", out).parquet(f"{out}/batch=*").select(*cols))
+    return found if found is not None else spark.createDataFrame([], schema)
 
 
 # --- daily counts with a lateness allowance ---------------------------------
@@ -123,7 +120,7 @@ MICROS_PER_DAY = 86_400_000_000
 
 
 def daily_counts_late_cutoff(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                             files_per_batch: int | None = 1, allowance_days: int = 3) -> DataFrame:
+                             files_per_batch: int | None = None, allowance_days: int = 3) -> DataFrame:
     """Tweet records per posting day, counting only page versions fetched before
     ``event day + allowance_days`` (00:00), and per page only its latest such
     usable version.
@@ -132,15 +129,26 @@ def daily_counts_late_cutoff(spark: SparkSession, landing: str, out: str, checkp
     its record count, merged by maximum (idempotent, order-free).  Once the
     largest ``fetched_at`` seen passes a day's allowance, the day's count is
     final: it moves to the results table and its state rows are dropped.
+
+    Each batch writes its state, results and clock under its own id and reads only
+    those of earlier batches, so a batch that is run again gives the same.
     """
     state_path, final_path, clock_path = f"{out}/state", f"{out}/final", f"{out}/clock"
     state_schema = "page_cursor bigint, event_date date, fetched_at timestamp_ntz, fetch_id bigint, records bigint"
 
     def read_or_empty(path, schema):
-        try:
-            return spark.read.schema(schema).parquet(path)
-        except Exception:
-            return spark.createDataFrame([], schema)
+        schema = f"{schema}, batch bigint"
+        found = existing(lambda: spark.read.schema(schema).parquet(path))
+        return found if found is not None else spark.createDataFrame([], schema)
+
+    def last_clock(before: int | None = None) -> tuple:
+        """Number and watermark of the last finished batch."""
+        clocks = read_or_empty(clock_path, "watermark timestamp_ntz")
+        last = (clocks if before is None else clocks.where(F.col("batch") < before)).agg(F.max(F.struct("batch", "watermark"))).first()[0]
+        return (last.batch, last.watermark) if last else (-1, None)
+
+    def state_of(batch: int) -> DataFrame:
+        return read_or_empty(state_path, state_schema).where(F.col("batch") == batch).drop("batch")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tweets = batch.where(F.col("feed") == "tweets").dropDuplicates(["fetch_id"])
@@ -154,29 +162,27 @@ def daily_counts_late_cutoff(spark: SparkSession, landing: str, out: str, checkp
         versions = ev.where(F.col("fetched_at") < limit).groupBy("page_cursor", "event_date", "fetched_at", "fetch_id").agg(
             F.count(F.lit(1)).alias("records")
         )
-        clock = read_or_empty(clock_path, "watermark timestamp_ntz").agg(F.max("watermark")).first()[0]
+        last, clock = last_clock(batch_id)
         seen = batch.agg(F.max("fetched_at")).first()[0]
         wm = max([t for t in (clock, seen) if t is not None], default=None)
-        finals = read_or_empty(final_path, "event_date date, records bigint, batch int").select("event_date").distinct()
-        state = read_or_empty(state_path, state_schema)
+        if wm is None:
+            return
+        finals = read_or_empty(final_path, "event_date date, records bigint").where(F.col("batch") < batch_id).select("event_date").distinct()
+        state = state_of(last)
         merged = (
             state.unionByName(versions.join(finals, "event_date", "left_anti"))
             .groupBy("page_cursor", "event_date")
             .agg(F.max(F.struct("fetched_at", "fetch_id", "records")).alias("v"))
             .select("page_cursor", "event_date", "v.fetched_at", "v.fetch_id", "v.records")
         )
-        if wm is not None:
-            done = F.date_add("event_date", allowance_days).cast("timestamp_ntz") <= F.lit(wm)
-        else:
-            done = F.lit(False)
+        done = F.date_add("event_date", allowance_days).cast("timestamp_ntz") <= F.lit(wm)
         merged = merged.withColumn("_done", done).checkpoint()
         (merged.where("_done").groupBy("event_date").agg(F.sum("records").alias("records"))
          .write.mode("overwrite").parquet(f"{final_path}/batch={batch_id}"))
-        merged.where(~F.col("_done")).drop("_done").write.mode("overwrite").parquet(state_path)
-        if wm is not None:
-            spark.createDataFrame([(wm,)], "watermark timestamp_ntz").write.mode("overwrite").parquet(clock_path)
+        merged.where(~F.col("_done")).drop("_done").write.mode("overwrite").parquet(f"{state_path}/batch={batch_id}")
+        spark.createDataFrame([(wm,)], "watermark timestamp_ntz").write.mode("overwrite").parquet(f"{clock_path}/batch={batch_id}")
 
     run(read_landing(spark, landing, PAGES_SCHEMA, files_per_batch), handle, checkpoint, "daily_counts_late_cutoff")
-    final = read_or_empty(final_path, "event_date date, records bigint, batch int").select("event_date", "records")
-    pending = read_or_empty(state_path, state_schema).groupBy("event_date").agg(F.sum("records").alias("records"))
+    final = read_or_empty(final_path, "event_date date, records bigint").select("event_date", "records")
+    pending = state_of(last_clock()[0]).groupBy("event_date").agg(F.sum("records").alias("records"))
     return final.unionByName(pending).groupBy("event_date").agg(F.sum("records").cast("bigint").alias("records"))
