@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from carepulse.llm import text_arrays as TA
 
-Q = 8
+Q = 16
 _BITS = 22
 # Benchmark text that tasks search for at a time; larger benchmarks take further passes.
 PASS_BYTES = 4 << 20
@@ -33,8 +33,11 @@ def _plain(data: np.ndarray) -> np.ndarray:
 
 
 def _grams(data: np.ndarray) -> np.ndarray:
-    """Every 8 consecutive bytes as one number."""
-    return np.ndarray(max(0, len(data) - Q + 1), "<u8", np.ascontiguousarray(data), strides=(1,)) if len(data) >= Q else np.zeros(0, np.uint64)
+    """A 64-bit hash of every ``Q`` consecutive bytes."""
+    if len(data) < Q:
+        return np.zeros(0, np.uint64)
+    eight = np.ndarray(len(data) - 7, "<u8", np.ascontiguousarray(data), strides=(1,))
+    return eight[:-8] * np.uint64(0xD6E8FEB86659FD93) + (eight[8:] ^ (eight[8:] >> np.uint64(29)))
 
 
 def _slot(gram: np.ndarray) -> np.ndarray:
@@ -155,7 +158,7 @@ def _find(items: list[tuple[int, str]], share: float):
     return run
 
 
-def benchmark_passages(documents: DataFrame, benchmark: DataFrame, share: float = 0.1) -> DataFrame:
+def benchmark_passages(documents: DataFrame, benchmark: DataFrame, share: float = 0.05) -> DataFrame:
     """``doc_id, item_id, start, length, edits`` of every benchmark text that a document holds.
 
     A benchmark text counts as held if at most ``share`` of its bytes need an edit;
