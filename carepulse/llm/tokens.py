@@ -11,7 +11,7 @@ import pyarrow as pa
 # Between a space and what surrounds it, byte-level vocabularies always cut; anything
 # longer than one space may belong to either side and stays in one piece.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
-_REMEMBERED = 600_000
+_REMEMBERED = 1_200_000
 
 
 class WordTokenizer:
