@@ -53,7 +53,7 @@ class WordTokenizer:
         if len(self.seen) > _REMEMBERED:
             self._clear()
         cut = [self._pieces(t) if t else [] for t in texts]
-        new = {p for pieces in cut for p in pieces} - self.seen.keys()
+        new = {p for pieces in cut for p in pieces if p not in self.seen}
         if new:
             self._learn(list(new))
         code = np.fromiter((self.seen[p] for pieces in cut for p in pieces), np.int64)

@@ -79,7 +79,7 @@ class _Lengths:
         words = _words(text)
         if len(self.known) > _REMEMBERED:
             self.known.clear()
-        for word in set(words) - self.known.keys():
+        for word in [w for w in set(words) if w not in self.known]:
             window = f" {word} ".encode() + _TAIL
             self.known[word] = len(self.pair[0].compress(window)) - len(self.pair[1].compress(window))
         saved = sorted((s for s in map(self.known.__getitem__, words) if s > 2), reverse=True)
