@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.llm import text_arrays as TA
-from carepulse.llm.tokens import WordTokenizer, id_bytes
+from carepulse.llm.tokens import id_bytes, word_tokenizer
 
 _SCHEMA = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
 # Sequence numbers of one task; the task's number stands above them.
@@ -92,7 +92,7 @@ def _pack(vocabulary: str, length: int, end_id: int):
         return pa.RecordBatch.from_arrays([long(doc), long(start), id_bytes(ids), long(total), long(sequence), long(offset)], [c.split()[0] for c in _SCHEMA.split(", ")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(vocabulary)
+        tokenizer = word_tokenizer(vocabulary)
         packer = LevelPacker(length, TaskContext.get().partitionId() * _NUMBERS)
         for batch in batches:
             for part in TA.slices(batch):

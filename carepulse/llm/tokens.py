@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import functools
 import os
 import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +13,7 @@ import pyarrow as pa
 # Between a space and what surrounds it, byte-level vocabularies always cut; anything
 # longer than one space may belong to either side and stays in one piece.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
+_WIDE = re.compile(r"\s\s")
 _REMEMBERED = 1_200_000
 
 
@@ -33,37 +36,49 @@ class WordTokenizer:
         self.ids, self.start, self.length = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def _learn(self, pieces: list[str]) -> None:
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        size = np.array([len(x) for x in found], np.int64)
+        text = [p[1:] if p[0] == " " else " " + p for p in pieces]
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(text, add_special_tokens=False)]
+        size = np.fromiter(map(len, found), np.int64, len(found))
         self.seen.update(zip(pieces, range(len(self.start), len(self.start) + len(pieces)), strict=True))
         self.start = np.r_[self.start, len(self.ids) + np.cumsum(size) - size]
         self.length = np.r_[self.length, size]
-        self.ids = np.r_[self.ids, np.array([i for x in found for i in x], np.uint32)]
+        self.ids = np.r_[self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(size.sum()))]
 
     @staticmethod
     def _pieces(text: str) -> list[str]:
-        pieces = text.split(" ")
-        # A double space, or one beside other white space, leaves an empty or white edge.
-        if any(not p or p[0].isspace() or p[-1].isspace() for p in set(pieces)):
-            pieces = _CUT.split(text)
-        return [pieces[0], *(" " + p for p in pieces[1:])]
+        """The text cut at its single spaces.
+
+        All pieces but the first follow a space.  To tell it from them, the first is
+        the one that gets a space in front here.
+        """
+        plain = not (text[0].isspace() or text[-1].isspace() or _WIDE.search(text))
+        pieces = text.split(" ") if plain else _CUT.split(text)
+        pieces[0] = " " + pieces[0]
+        return pieces
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text as an array; none for null and empty texts."""
         if len(self.seen) > _REMEMBERED:
             self._clear()
         cut = [self._pieces(t) if t else [] for t in texts]
-        new = {p for pieces in cut for p in pieces if p not in self.seen}
+        new = set(chain.from_iterable(cut)).difference(self.seen)
         if new:
             self._learn(list(new))
-        code = np.fromiter((self.seen[p] for pieces in cut for p in pieces), np.int64)
+        count = np.cumsum([0, *map(len, cut)])
+        code = np.fromiter(map(self.seen.__getitem__, chain.from_iterable(cut)), np.int64, int(count[-1]))
         size = self.length[code]
         before = np.cumsum(size) - size
         ids = self.ids[np.repeat(self.start[code] - before, size) + np.arange(size.sum())]
-        ends = np.r_[0, np.cumsum(size)][np.cumsum([0, *map(len, cut)])]
+        ends = np.r_[0, np.cumsum(size)][count]
         return [ids[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
 
 
+@functools.lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of a vocabulary file, kept with its words for the later tasks of a worker."""
+    return WordTokenizer(path)
+
+
 def id_bytes(pieces: list[np.ndarray]) -> pa.Array:
     """Little-endian unsigned 32-bit ids, one binary value for each piece."""
     return pa.array([p.astype("<u4").tobytes() for p in pieces], pa.binary())
