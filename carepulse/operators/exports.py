@@ -1,11 +1,11 @@
 """Landed CSV export files held as text in a table (one row per file).
 
-Each body is split at line breaks and separators, and pieces that fell inside
-quotes are glued back by counting quotes, so parsing runs on the executors
-next to the data, in time linear in the body.  Rules: the first record is the header; a
-field may be quoted, with ``""`` for a quote; inside quotes separators and line
-breaks are content; outside quotes LF or CRLF ends a record; a leading
-byte-order mark is ignored; spaces are kept; an empty field is NULL.
+Two patterns that never step back cut each body into records and these into fields,
+so parsing runs next to the data, in time linear in the body.  Rules: the first
+record is the header; a field that starts with a quote is quoted, with ``""`` for a
+quote; inside quotes separators and line breaks are content; any other quote is
+content too; outside quotes LF or CRLF ends a record; a leading byte-order mark is
+ignored; spaces are kept; an empty field is NULL.
 """
 
 from __future__ import annotations
@@ -23,86 +23,48 @@ HEADERS = {
 }
 
 
+# A quoted field up to its closing quote, or to the end of the text if it has none.
+_QUOTED = '"[^"]*+(?:""[^"]*+)*+'
 
-def _sep_class(sep: str) -> str:
-    return "\\" + sep if not sep.isalnum() else sep
 
+def _field(sep: str) -> str:
+    return f'(?:{_QUOTED}"?+)?+[^{sep}\\n]*+'
 
-def body_text(body: Column) -> Column:
-    """Body without a leading byte-order mark."""
-    return F.regexp_replace(body, "^\ufeff", "")
 
+def records(text: Column, sep: str) -> Column:
+    """Records as raw text with their line terminator."""
+    found = F.regexp_extract_all(text, F.lit(f"{_field(sep)}(?:[{sep}]{_field(sep)})*+(?:\\n|\\z)"), F.lit(0))
+    # The end of the text always matches once more, as an empty record.
+    return F.slice(found, 1, F.size(found) - 1)
 
-def ends_in_quotes(text: Column) -> Column:
-    """True when the text ends inside a quoted field (odd number of quotes)."""
-    return ((F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))) % 2) == 1
 
+def raw_fields(record: Column, sep: str) -> Column:
+    """Fields of one record as written."""
+    body = F.regexp_replace(record, "\\r?\\n\\z", "")
+    return F.regexp_extract_all(F.concat(F.lit(sep), body), F.lit(f"[{sep}]({_field(sep)})"), F.lit(1))
 
-def ends_with_break(text: Column) -> Column:
-    return text.endswith("\n")
 
-
-def _quotes(x: Column) -> Column:
-    return F.length(x) - F.length(F.replace(x, F.lit('"'), F.lit("")))
-
-
-def _merge_quoted(pieces: Column, joiner: str) -> Column:
-    """Re-joins pieces split at a delimiter that fell inside quotes.
-
-    A delimiter is content while an odd number of quotes precedes it, so pieces
-    are glued (with ``joiner`` restored) until the running quote count is even.
-    One pass of ``aggregate``; no backtracking regular expression is involved.
-    """
-    init = F.struct(
-        F.lit(None).cast("string").alias("cur"), F.lit(False).alias("odd"), F.array().cast("array<string>").alias("out")
-    )
-
-    def step(acc, piece):
-        cur = F.when(acc["cur"].isNull(), piece).otherwise(F.concat(acc["cur"], F.lit(joiner), piece))
-        odd = F.when(acc["cur"].isNull(), F.lit(False)).otherwise(acc["odd"]) != ((_quotes(piece) % 2) == 1)
-        return F.when(
-            odd, F.struct(cur.alias("cur"), odd.alias("odd"), acc["out"].alias("out"))
-        ).otherwise(F.struct(F.lit(None).cast("string").alias("cur"), F.lit(False).alias("odd"), F.concat(acc["out"], F.array(cur)).alias("out")))
-
-    return F.aggregate(
-        pieces, init, step,
-        lambda acc: F.when(acc["cur"].isNotNull(), F.concat(acc["out"], F.array(acc["cur"]))).otherwise(acc["out"]),
-    )
-
-
-def records(text: Column) -> Column:
-    """Records as raw text without their line terminator (LF or CRLF)."""
-    lines = F.split(text, "\n", -1)
-    # A final line break leaves an empty last piece that is not a record.
-    lines = F.when(text.endswith("\n"), F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)
-    recs = _merge_quoted(F.coalesce(lines, F.array().cast("array<string>")), "\n")
-    return F.transform(recs, lambda r: F.when(r.endswith("\r"), F.substring(r, 1, F.length(r) - 1)).otherwise(r))
-
-
-def fields(record: Column, sep: str) -> Column:
-    """Fields of one record, unquoted, empty as NULL."""
-    pieces = _merge_quoted(F.split(record, _sep_class(sep), -1), sep)
-
-    def unquote(f):
-        quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-        v = F.when(quoted, F.replace(F.substring(f, 2, F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f)
-        return F.nullif(v, F.lit(""))
-
-    return F.transform(pieces, unquote)
+def field_value(raw: Column) -> Column:
+    """A field's text without its quotes; empty as NULL."""
+    parts = f'(?s)\\A"({_QUOTED[1:]})"?+(.*+)\\z'
+    inner = F.replace(F.regexp_extract(raw, parts, 1), F.lit('""'), F.lit('"'))
+    return F.nullif(F.when(raw.startswith('"'), F.concat(inner, F.regexp_extract(raw, parts, 2))).otherwise(raw), F.lit(""))
 
 
 def parse_files(files: DataFrame, sep: str) -> DataFrame:
-    """Adds ``text``, ``truncated_quote``, ``ends_break``, ``header`` and ``recs``
-    (record field arrays after the header) to export file rows of one separator."""
-    text = body_text(F.col("body"))
+    """Adds ``truncated_quote`` (the text ends inside a quoted field), ``ends_break``,
+    ``header`` and ``recs`` (record field arrays after the header) to export file rows
+    of one separator."""
     return (
-        files.withColumn("text", text)
-        .withColumn("truncated_quote", ends_in_quotes(F.col("text")))
-        .withColumn("ends_break", ends_with_break(F.col("text")))
-        .withColumn("_recs", F.transform(records(F.col("text")), lambda r: fields(r, sep)))
-        .withColumn("header", F.get(F.col("_recs"), 0))
-        .withColumn("recs", F.slice(F.col("_recs"), 2, 1 << 30))
-        .drop("_recs")
+        files.withColumn("text", F.regexp_replace("body", "^\ufeff", ""))
+        .withColumn("ends_break", F.col("text").endswith("\n"))
+        .withColumn("_raw", F.transform(records(F.col("text"), sep), lambda r: raw_fields(r, sep)))
+        .withColumn("_last", F.get(F.get("_raw", F.size("_raw") - 1), F.size(F.get("_raw", F.size("_raw") - 1)) - 1))
+        .withColumn("truncated_quote", F.coalesce(F.col("_last").rlike(f"\\A{_QUOTED}\\z"), F.lit(False)))
+        .withColumn("_recs", F.transform("_raw", lambda r: F.transform(r, field_value)))
+        .withColumn("header", F.get("_recs", F.lit(0)))
+        .withColumn("recs", F.slice("_recs", 2, 1 << 30))
+        .drop("_raw", "_last", "_recs")
     )
 
 

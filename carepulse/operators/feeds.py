@@ -21,6 +21,7 @@ def posted_in_day(tweets: DataFrame, day) -> DataFrame:
 
 
 def english_tweets_posted_on(pages: DataFrame, day, lang: str = "en") -> DataFrame:
-    """Flat English tweets of every batch posted within ``day`` (no database filter)."""
+    """Flat English tweets of every batch posted within ``day`` (no database filter),
+    with the ``fetch_id`` and ``pos`` that identify each."""
     recs = ingest.filter_language(feed_records(pages, "tweets"), lang)
-    return posted_in_day(ingest.flatten_tweets(recs), day)
+    return posted_in_day(ingest.flatten_tweets(recs, keep=("fetch_id", "pos")), day)

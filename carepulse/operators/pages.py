@@ -57,7 +57,10 @@ def feed_array(v, feed):
 
 def classify(pages: DataFrame) -> DataFrame:
     """Adds ``status`` and ``n_records`` to page rows (payload kept)."""
-    v = F.try_parse_json("payload")
+    # In a list with an end mark, text after the object leaves no list of two.
+    both = F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit(', "end of page"]')))
+    whole = F.coalesce(F.try_variant_get(both, "$[1]", "string") == "end of page", F.lit(False))
+    v = F.when(whole, F.variant_get(both, "$[0]", "variant"))
     arr = feed_array(v, F.col("feed"))
     ok_object = J.is_object(v)
     status = (
@@ -135,8 +138,11 @@ def explode_records(pages: DataFrame) -> DataFrame:
         .when(F.col("feed") == "influencers", parsed["influencers"])
         .when(F.col("feed") == "urls", parsed["urls"])
     )
+    # The reader drops the quotes of elements that are strings; their values tell which are.
+    values = feed_array(F.try_parse_json("payload"), F.col("feed"))
+    elements = F.transform(arr, lambda raw, k: F.when(J.is_string(F.get(values, k)), F.to_json(F.get(values, k))).otherwise(raw))
     return (
-        pages.select("fetch_id", "feed", "batch_date", F.posexplode(arr).alias("pos", "raw"))
+        pages.select("fetch_id", "feed", "batch_date", F.posexplode(elements).alias("pos", "raw"))
         .select(
             "fetch_id", "feed", "batch_date", F.col("pos").cast("int").alias("pos"),
             F.coalesce(F.col("raw"), F.lit("null")).alias("record"),

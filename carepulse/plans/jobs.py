@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse.operators import lexicon as L
+from carepulse.session import existing, work_root
 from carepulse.sources import csv as C
 
 ENTITY_HEADER = ["IDs", "Contents", "chunk", "ner_label"]
@@ -57,17 +58,17 @@ def read_published(spark: SparkSession, root: str, export: str, days) -> DataFra
     return out
 
 
-def publish_models(entities: DataFrame, root: str, day, models=L.MODELS) -> dict:
-    """Publish each model's rows of one day under its export name.
+def publish_models(entities: DataFrame, root: str, day, models=L.MODELS) -> DataFrame:
+    """Publish each model's rows of one day under its export name; returns the rows.
 
-    ``entities`` is computed once and persisted for the writes, so the day's
-    input is scanned once for all models.
+    They are computed once, into the shared checkpoint folder, for all writes and
+    the caller.
     """
-    cached = entities.persist()
-    try:
-        return {m: publish_day(cached.where(F.col("model") == m), root, L.EXPORT_NAMES[m], day) for m in models}
-    finally:
-        cached.unpersist()
+    work_root(entities.sparkSession)
+    rows = entities.checkpoint()
+    for m in models:
+        publish_day(rows.where(F.col("model") == m), root, L.EXPORT_NAMES[m], day)
+    return rows
 
 
 def publish_range(entities: DataFrame, root: str) -> str:
@@ -112,15 +113,16 @@ class NerBackfill:
         return f"{self.out}/_progress"
 
     def finished(self, spark: SparkSession) -> set:
-        try:
-            return {r[0] for r in spark.read.parquet(self.progress_path).select("batch_date").distinct().collect()}
-        except Exception:
-            return set()
+        """The days recorded as published."""
+        done = existing(lambda: spark.read.parquet(self.progress_path))
+        return set() if done is None else {r[0] for r in done.select("batch_date").distinct().collect()}
 
     def run(self, rows: DataFrame, lexicon: DataFrame, first_day, last_day, stop_after_chunks: int | None = None) -> list:
-        """Process the unfinished days; returns the days processed in this call."""
+        """Process the unfinished days, or all of them again if none is left; returns
+        the days processed in this call."""
         spark = rows.sparkSession
-        todo = [d for d in days_between(first_day, last_day) if d not in self.finished(spark)]
+        days, finished = days_between(first_day, last_day), self.finished(spark)
+        todo = [d for d in days if d not in finished] or days
         done = []
         step = self.chunk_days or max(1, len(todo))
         for n, start in enumerate(range(0, len(todo), step)):

@@ -3,7 +3,8 @@
 Each function takes ``(spark, root)`` -- ``root`` is the folder holding the
 Parquet tables -- plus keyword parameters with working defaults, and returns a
 DataFrame.  Jobs that publish files write below the session's shared folder
-(``spark.checkpoint.dir``) in a fresh run folder.
+(``spark.checkpoint.dir``), or in ``out`` where they take it.  The folder is the same in
+every run over the same tables, so a rerun replaces what it published before.
 """
 
 from __future__ import annotations
@@ -68,38 +69,37 @@ def entity_spans(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> Data
     return chunks.select("ids", "model", "sentence", "begin", "end", "chunk", "ner_label")
 
 
-def _ner_model_day(spark, root, day, model) -> DataFrame:
+def _ner_model_day(spark, root, day, model, out) -> DataFrame:
     ent = J.ner(TB.tweets_of_days(spark, root, day), TB.ner_lexicon(spark, root), [model])
-    out = S.new_run_dir(spark, "ner_day")
-    J.publish_models(ent, out, day, [model])
+    ent = J.publish_models(ent, S.job_dir(spark, "ner_day", root, out), day, [model])
     return ent.select("ids", "contents", "chunk", "ner_label")
 
 
-def ner_diseases_day(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
+def ner_diseases_day(spark: SparkSession, root: str, day: str = DEFAULT_DAY, out: str | None = None) -> DataFrame:
     """Disease mentions of a day's tweets, published under the day's folder."""
-    return _ner_model_day(spark, root, day, "diseases")
+    return _ner_model_day(spark, root, day, "diseases", out)
 
 
-def ner_posology_day(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
+def ner_posology_day(spark: SparkSession, root: str, day: str = DEFAULT_DAY, out: str | None = None) -> DataFrame:
     """Drug, dosage, frequency and route mentions of a day's tweets, published."""
-    return _ner_model_day(spark, root, day, "posology")
+    return _ner_model_day(spark, root, day, "posology", out)
 
 
-def ner_clinical_day(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
+def ner_clinical_day(spark: SparkSession, root: str, day: str = DEFAULT_DAY, out: str | None = None) -> DataFrame:
     """Problem, test and treatment mentions of a day's tweets, published."""
-    return _ner_model_day(spark, root, day, "clinical")
+    return _ner_model_day(spark, root, day, "clinical", out)
 
 
-def ner_all_models_day(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
+def ner_all_models_day(spark: SparkSession, root: str, day: str = DEFAULT_DAY, out: str | None = None) -> DataFrame:
     """All three models in one pass over the day's tweets, published per model."""
     ent = J.ner(TB.tweets_of_days(spark, root, day), TB.ner_lexicon(spark, root))
-    J.publish_models(ent, S.new_run_dir(spark, "ner_all_models_day"), day)
-    return ent
+    return J.publish_models(ent, S.job_dir(spark, "ner_all_models_day", root, out), day)
 
 
 def flagship_disease_authors(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Which diseases did English tweets posted on ``day`` mention, and who posted them?"""
     tweets = FD.english_tweets_posted_on(TB.feed_pages(spark, root), day)
+    tweets = tweets.withColumn("row_uid", F.struct("fetch_id", "pos"))
     ent = J.ner(tweets, TB.ner_lexicon(spark, root), ["diseases"])
     return ent.select("ids", "chunk")
 
@@ -148,62 +148,62 @@ def database_filter(spark: SparkSession, root: str, day: str = DEFAULT_DAY, data
     return recs.select("fetch_id", "pos", JS.string_at(F.col("v"), "$.database").alias("database"))
 
 
-def _ingest_day(spark, root, day, feed, **kw) -> DataFrame:
-    pages = TB.feed_pages(spark, root)
-    out = S.new_run_dir(spark, f"ingest_{feed}_day")
-    dr = IJ.day_records(pages, day)
-    flat = IJ.flat_feeds(dr, **kw)
-    IJ.write_day_files({feed: flat[feed]}, out, day)
+def _ingest_day(spark, root, day, feed, out, **kw) -> DataFrame:
+    out = S.job_dir(spark, f"ingest_{feed}_day", root, out)
+    dr = IJ.day_records(TB.feed_pages(spark, root), day)
+    flat = IJ.flat_feeds(dr, **kw)[feed].checkpoint()
+    IJ.write_day_files({feed: flat}, out, day)
     filters = {k: kw[k] for k in ("lang", "databases") if k in kw}
     IJ.write_quarantine(IJ.quarantine(dr, **filters), out)
-    return flat[feed].drop("batch_date")
+    return flat.drop("batch_date")
 
 
 def ingest_tweets_day(spark: SparkSession, root: str, day: str = DEFAULT_DAY, lang: str = "en",
-                      databases=IN.DEFAULT_DATABASES) -> DataFrame:
+                      databases=IN.DEFAULT_DATABASES, out: str | None = None) -> DataFrame:
     """A day's tweet records as the five-column tweets file (written with quarantine)."""
-    return _ingest_day(spark, root, day, "tweets", lang=lang, databases=databases)
+    return _ingest_day(spark, root, day, "tweets", out, lang=lang, databases=databases)
 
 
-def ingest_influencers_day(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
+def ingest_influencers_day(spark: SparkSession, root: str, day: str = DEFAULT_DAY, out: str | None = None) -> DataFrame:
     """A day's influencer records as the six-column influencers file."""
-    return _ingest_day(spark, root, day, "influencers")
+    return _ingest_day(spark, root, day, "influencers", out)
 
 
 def ingest_urls_day(spark: SparkSession, root: str, day: str = DEFAULT_DAY,
-                    description_prefix: str = IN.DESCRIPTION_PREFIX) -> DataFrame:
+                    description_prefix: str = IN.DESCRIPTION_PREFIX, out: str | None = None) -> DataFrame:
     """A day's shared-link records as the five-column urls file."""
-    return _ingest_day(spark, root, day, "urls", description_prefix=description_prefix)
+    return _ingest_day(spark, root, day, "urls", out, description_prefix=description_prefix)
 
 
-def ingest_influencers_strict(spark: SparkSession, root: str, day: str = "2024-03-01") -> DataFrame:
+def ingest_influencers_strict(spark: SparkSession, root: str, day: str = "2024-03-01", out: str | None = None) -> DataFrame:
     """Strict four-column influencer export; fails with no output on a missing key."""
-    return IJ.strict_export(TB.feed_pages(spark, root), day, "influencers", S.new_run_dir(spark, "strict"))
+    return IJ.strict_export(TB.feed_pages(spark, root), day, "influencers", S.job_dir(spark, "strict", root, out))
 
 
-def ingest_urls_strict(spark: SparkSession, root: str, day: str = "2024-04-06") -> DataFrame:
+def ingest_urls_strict(spark: SparkSession, root: str, day: str = "2024-04-06", out: str | None = None) -> DataFrame:
     """Strict five-column url export; fails with no output on a missing key."""
-    return IJ.strict_export(TB.feed_pages(spark, root), day, "urls", S.new_run_dir(spark, "strict"))
+    return IJ.strict_export(TB.feed_pages(spark, root), day, "urls", S.job_dir(spark, "strict", root, out))
 
 
-def quarantine_malformed_records(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
+def quarantine_malformed_records(spark: SparkSession, root: str, day: str = DEFAULT_DAY, out: str | None = None) -> DataFrame:
     """Pages and records the lenient ingest of a day set aside, with reasons."""
     q = IJ.quarantine(IJ.day_records(TB.feed_pages(spark, root), day))
-    IJ.write_quarantine(q, S.new_run_dir(spark, "quarantine"))
+    IJ.write_quarantine(q, S.job_dir(spark, "quarantine", root, out))
     return q.select(*IJ.QUARANTINE_COLUMNS)
 
 
-def daily_feed_ingest(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
+def daily_feed_ingest(spark: SparkSession, root: str, day: str = DEFAULT_DAY, out: str | None = None) -> DataFrame:
     """Whole daily ingest of the three feeds with a per-feed report."""
-    return IJ.daily_ingest(spark, TB.feed_pages(spark, root), day, S.new_run_dir(spark, "daily_feed_ingest"))
+    return IJ.daily_ingest(spark, TB.feed_pages(spark, root), day, S.job_dir(spark, "daily_feed_ingest", root, out))
 
 
 def backfill_ingest_range(spark: SparkSession, root: str, first_day: str = "2024-03-01",
-                          last_day: str = "2024-05-30") -> DataFrame:
+                          last_day: str = "2024-05-30", out: str | None = None) -> DataFrame:
     """Daily tweet ingest over a day range into one store partitioned by day."""
-    out = S.new_run_dir(spark, "backfill_ingest")
+    out = S.job_dir(spark, "backfill_ingest", root, out)
     paths = IJ.backfill_ingest(TB.feed_pages(spark, root), first_day, last_day, out)
-    return IJ.read_day_store(spark, paths["tweets"]).select("batch_date", *IN.TWEET_COLUMNS)
+    days = F.col("batch_date").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
+    return IJ.read_day_store(spark, paths["tweets"]).where(days).select("batch_date", *IN.TWEET_COLUMNS)
 
 
 def replace_day_partitions(spark: SparkSession, root: str, t1: str = "2024-04-20 00:00:00",
@@ -310,7 +310,7 @@ def tweets_with_link_titles(spark: SparkSession, root: str, day: str = "2024-04-
     return links.join(titles, links["link"] == titles["url"]).select("ids", "link", "title")
 
 
-def latest_feed_pages(spark: SparkSession, root: str, batch_days: int = 30) -> DataFrame:
+def latest_feed_pages(spark: SparkSession, root: str, batch_days: int = 30, out: str | None = None) -> DataFrame:
     """Page store keyed by ``page_cursor`` built by idempotent, order-free merges.
 
     Fetches are merged in batches of ``batch_days`` of fetch time, newest batch
@@ -319,7 +319,7 @@ def latest_feed_pages(spark: SparkSession, root: str, batch_days: int = 30) -> D
     from carepulse.plans import page_store as PS
 
     pages = TB.feed_pages(spark, root)
-    store = PS.PageStore(S.new_run_dir(spark, "page_store"))
+    store = PS.PageStore(S.job_dir(spark, "page_store", root, out))
     span = pages.agg(F.min("fetched_at").alias("lo"), F.max("fetched_at").alias("hi")).first()
     if span["lo"] is None:
         return store.read(spark)
@@ -376,9 +376,9 @@ def cross_model_overlaps(spark: SparkSession, root: str, day: str = DEFAULT_DAY)
 
 
 def backfill_ner_range(spark: SparkSession, root: str, first_day: str = "2024-04-01",
-                       last_day: str = "2024-04-30") -> DataFrame:
+                       last_day: str = "2024-04-30", out: str | None = None) -> DataFrame:
     """All three models over a day range, published per export and day."""
-    run = J.NerBackfill(S.new_run_dir(spark, "backfill_ner"))
+    run = J.NerBackfill(S.job_dir(spark, "backfill_ner", root, out))
     run.run(TB.tweet_rows(spark, root), TB.ner_lexicon(spark, root), first_day, last_day)
     return run.read(spark, first_day, last_day)
 
@@ -455,11 +455,12 @@ def sentiment_scores(spark: SparkSession, root: str, day: str = DEFAULT_DAY) ->
     return s.select("document", "p", "sentiment")
 
 
-def sentiment_day(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
+def sentiment_day(spark: SparkSession, root: str, day: str = DEFAULT_DAY, out: str | None = None) -> DataFrame:
     """Daily sentiment job, written as a headerless pipe file for the day."""
-    out = SE.sentiment_job(TB.tweets_of_days(spark, root, day), TB.word_vectors(spark, root), TB.model_weights(spark, root))
-    C.write_csv(out, f"{S.new_run_dir(spark, 'sentiment')}/{day}", sep="|", header=False)
-    return out
+    folder = S.job_dir(spark, "sentiment", root, out)
+    scored = SE.sentiment_job(TB.tweets_of_days(spark, root, day), TB.word_vectors(spark, root), TB.model_weights(spark, root)).checkpoint()
+    C.write_csv(scored, f"{folder}/{day}", sep="|", header=False)
+    return scored
 
 
 def sentiment_daily_share(spark: SparkSession, root: str) -> DataFrame:
@@ -519,18 +520,17 @@ def vector_bio_tags(spark: SparkSession, root: str, day: str = DEFAULT_DAY, mode
     return out.select("ids", "contents", F.transform(F.coalesce("tt", F.array().cast("array<struct<idx:int,sentence:int,begin:int,end:int,tag:string>>")), lambda x: x["tag"]).alias("tags"))
 
 
-def vector_ner_day(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
+def vector_ner_day(spark: SparkSession, root: str, day: str = DEFAULT_DAY, out: str | None = None) -> DataFrame:
     """Entity chunks of a day's tweets from the vector model of each entity type,
     all three models in one pass, published per model."""
     toks = V.tokenized(TB.tweets_of_days(spark, root, day), drop_empty=True)
     ch = V.window_chunks(toks, TB.word_vectors(spark, root), TB.model_weights(spark, root), L.MODELS, keep=("ids", "contents"))
-    out = ch.select(
+    found = ch.select(
         "ids", "contents",
         F.substring("contents", F.col("begin") + 1, F.col("end") - F.col("begin") + 1).alias("chunk"),
         F.col("label").alias("ner_label"), "model",
     )
-    J.publish_models(out, S.new_run_dir(spark, "vector_ner_day"), day)
-    return out
+    return J.publish_models(found, S.job_dir(spark, "vector_ner_day", root, out), day)
 
 
 # --- landed CSV exports -----------------------------------------------------
@@ -576,7 +576,7 @@ class MissingContentsError(RuntimeError):
     """A chosen export file has no ``Contents`` column."""
 
 
-def ner_comma_export_day(spark: SparkSession, root: str, day: str = "2024-03-07") -> DataFrame:
+def ner_comma_export_day(spark: SparkSession, root: str, day: str = "2024-03-07", out: str | None = None) -> DataFrame:
     """Entity extraction over a day's comma tweet exports, quotes kept, all models."""
     files = TB.export_files(spark, root).where(F.col("batch_date") == F.lit(day).cast("date"))
     rows, bad = EX.comma_tweet_rows(files)
@@ -584,8 +584,7 @@ def ner_comma_export_day(spark: SparkSession, root: str, day: str = "2024-03-07"
     if missing:
         raise MissingContentsError(f"export {missing[0]['path']} has no Contents column")
     ent = J.ner(rows, TB.ner_lexicon(spark, root), clean=False)
-    J.publish_models(ent, S.new_run_dir(spark, "ner_comma_export_day"), day)
-    return ent
+    return J.publish_models(ent, S.job_dir(spark, "ner_comma_export_day", root, out), day)
 
 
 def pipe_csv_round_trip(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:

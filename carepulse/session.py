@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -49,6 +50,13 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/carepulse/{job}/{uuid.uuid4().hex}"
 
 
+def job_dir(spark: SparkSession, job: str, source: str, out: str | None = None) -> str:
+    """Where ``job`` publishes: ``out``, else a folder below the shared root that is the
+    same in every run over the tables in ``source``, so that a rerun replaces its output."""
+    shared = work_root(spark)  # jobs also cut lineage there
+    return out or f"{shared}/carepulse/{job}/{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
 # Session setting that overrides the bound above.
 BROADCAST_SETTING = "carepulse.broadcast.maxBytes"
 
@@ -70,20 +78,15 @@ def bounded_broadcast(df: DataFrame, row_bytes: int = 128, max_bytes: int | None
 
 
 def spread(df: DataFrame, key: str | None = None) -> DataFrame:
-    """Spread rows over the cluster's cores when the scan gave fewer partitions.
+    """Spread rows over the cluster's cores when they come from fewer files than that.
 
     Text work is CPU-bound per row, and a small or unsplittable file arrives
-    in one or two partitions.  Large inputs already have more partitions than
-    cores and are left as they are, so no shuffle is added at scale.  With
-    ``key`` the rows are hash-partitioned on it, so a later group by that key
+    in one or two partitions.  Tables of many files are left as they are, so no
+    shuffle is added at scale.  Only the plan's file list is read; nothing runs.
+    With ``key`` the rows are hash-partitioned on it, so a later group by that key
     needs no further shuffle.
     """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan's partitions.
-        return df
-    if current >= target:
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if not 0 < len(df.inputFiles()) < target:
         return df
     return df.repartition(target, key) if key else df.repartition(target)
