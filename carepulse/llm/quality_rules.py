@@ -8,6 +8,8 @@ of its language.
 from __future__ import annotations
 
 import os
+import unicodedata
+from collections import Counter
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -18,8 +20,12 @@ from pyspark.sql import functions as F
 from carepulse.llm import text_arrays as TA
 
 # Characters per token that clean prose keeps to, measured with a 32,000-piece vocabulary;
-# "" is for all other languages.
-BANDS: dict[str, tuple[float, float]] = {"en": (2.2, 3.0), "fr": (2.1, 2.7), "de": (2.2, 2.9), "es": (1.95, 2.65), "": (1.2, 6.0)}
+# "" is for all other languages.  Plain English reaches 5, and rare words bring any text down to half of that.
+BANDS: dict[str, tuple[float, float]] = {"en": (2.2, 6.5), "fr": (2.1, 6.0), "de": (2.2, 6.0), "es": (1.95, 6.0), "": (1.2, 6.5)}
+# The vocabulary spells out most scripts but Latin and Cyrillic letter by letter, and those
+# it lacks byte by byte.  Prose then has the entropy of its alphabet, 4 bits and more.
+SPELLED = (0.3, 2.0)
+SPELLED_ENTROPY = 3.6
 # Largest share of tokens that are single bytes.
 MOST_BYTES = 0.25
 # From this many tokens on, the measures are steady enough to judge by.
@@ -30,7 +36,7 @@ _SYMBOL[list(b"#*$%&|<>")] = True
 # Longer texts are tokenised in parts of about so many characters, cut at spaces.
 _PART = 200_000
 
-_SCHEMA = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_tokens long, chars_per_token double, byte_share double, entropy double"
+_SCHEMA = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_tokens long, chars_per_token double, byte_share double, entropy double, spelled boolean"
 
 
 def _repeated_words(word: np.ndarray, doc: np.ndarray, rows: int, width: int = 5) -> np.ndarray:
@@ -67,6 +73,20 @@ def _parts(text: str) -> Iterator[str]:
     yield text[at:]
 
 
+def _spelled(text: str) -> bool:
+    """Whether at least half of the characters are letters of one script other than Latin."""
+    scripts: Counter[str] = Counter()
+    ink = 0
+    for c, n in Counter(text).items():
+        ink += 0 if c.isspace() else n
+        if c >= "\u0370" and unicodedata.category(c)[0] in "LM":
+            script = unicodedata.name(c, "").split(" ")[0].split("-")[0]
+            # Japanese mixes three scripts.
+            scripts["CJK" if script in ("HIRAGANA", "KATAKANA") else script] += n
+    del scripts["LATIN"], scripts[""]
+    return 2 * max(scripts.values(), default=0) >= max(ink, 1)
+
+
 def _measures(vocabulary: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import sentencepiece
@@ -85,15 +105,17 @@ def _measures(vocabulary: str):
                 per_row = lambda total: np.diff(total[at])
                 texts = [t or "" for t in part.column("text").to_pylist()]
                 tokens, length, bytes_, entropy = (np.zeros(len(part)) for _ in range(4))
+                spelled = np.zeros(len(part), bool)
                 for k, text in enumerate(texts):
                     ids = np.concatenate([np.array(x, np.int64) for x in pieces.encode(list(_parts(text)), num_threads=1)])
                     if len(ids):
                         _, count = np.unique(ids, return_counts=True)
                         share = count / len(ids)
                         tokens[k], length[k], bytes_[k], entropy[k] = len(ids), len(text) / len(ids), single[ids].mean(), -(share * np.log2(share)).sum()
+                        spelled[k] = length[k] <= SPELLED[1] and _spelled(text)
                 columns = [np.diff(before), per_row(points) - per_row(white), per_row(symbols), np.array([_repeated_lines(t) for t in texts]), repeats, tokens.astype(np.int64)]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("lang"), *(pa.array(c, pa.int64()) for c in columns), *(pa.array(c, pa.float64()) for c in (length, bytes_, entropy))],
+                    [part.column("doc_id"), part.column("lang"), *(pa.array(c, pa.int64()) for c in columns), *(pa.array(c, pa.float64()) for c in (length, bytes_, entropy)), pa.array(spelled)],
                     ["doc_id", "lang", *(c.split()[0] for c in _SCHEMA.split(", "))])
 
     return run
@@ -106,7 +128,8 @@ def quality_rules(documents: DataFrame, vocabulary: str | None = None, bands: Ma
     five-word windows that occur twice or more in the text.  Of the rest, texts of
     ``LEAST_TOKENS`` tokens or more are kept if their characters per token lie in the
     band of their language, at most ``MOST_BYTES`` of the tokens are single bytes
-    and the token entropy is high enough for the length.
+    and the token entropy is high enough for the length.  Texts of other languages in
+    a script that the vocabulary spells out have limits of their own.
 
     ``vocabulary`` is a sentencepiece model with byte fallback, by default
     ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names; every
@@ -117,12 +140,14 @@ def quality_rules(documents: DataFrame, vocabulary: str | None = None, bands: Ma
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     lang = F.col("lang").cast("string") if "lang" in documents.columns else F.lit(None).cast("string")
     measured = documents.select(F.col("doc_id").cast("long"), lang.alias("lang"), F.col("text").cast("string")).mapInArrow(_measures(vocabulary), "doc_id long, lang string, " + _SCHEMA)
+    other = ~F.coalesce("lang", F.lit("")).isin([b for b in bands if b])
     band = F.lit(False)
     for name, (low, high) in bands.items():
-        own = F.coalesce("lang", F.lit("")) == name if name else ~F.coalesce("lang", F.lit("")).isin([b for b in bands if b])
+        own = F.coalesce("lang", F.lit("")) == name if name else other
         band = band | (own & F.col("chars_per_token").between(low, high))
     # Clean prose of 100 tokens has an entropy of 5.4 bits and more, from 200 tokens on 5.9.
     varied = F.col("entropy") >= 5.3 + 0.5 * F.least(F.lit(1.0), F.log2(F.greatest("n_tokens", F.lit(1)) / LEAST_TOKENS))
-    fluent = (F.col("n_tokens") < LEAST_TOKENS) | (band & varied & (F.col("byte_share") <= MOST_BYTES))
+    spelled = other & F.col("spelled") & F.col("chars_per_token").between(*SPELLED) & (F.col("entropy") >= SPELLED_ENTROPY)
+    fluent = (F.col("n_tokens") < LEAST_TOKENS) | spelled | (band & varied & (F.col("byte_share") <= MOST_BYTES))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & fluent).drop("lang")
+    return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & fluent).drop("lang", "spelled")
