@@ -28,8 +28,10 @@ SPELLED = (0.3, 2.0)
 SPELLED_ENTROPY = 3.6
 # Largest share of tokens that are single bytes.
 MOST_BYTES = 0.25
-# From this many tokens on, the measures are steady enough to judge by.
-LEAST_TOKENS = 100
+# From this many tokens on, the measures are steady; the limits for shorter texts are wider.
+STEADY_TOKENS = 100
+# Least entropy of shorter texts, as a share of what tokens that all differ would have.
+SHORT_ENTROPY = 0.5
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -125,11 +127,12 @@ def quality_rules(documents: DataFrame, vocabulary: str | None = None, bands: Ma
     """Measures of every document, ``base_failed`` and ``kept``.
 
     ``base_failed``: fewer than 10 words, or over 20 % of the words stand in
-    five-word windows that occur twice or more in the text.  Of the rest, texts of
-    ``LEAST_TOKENS`` tokens or more are kept if their characters per token lie in the
-    band of their language, at most ``MOST_BYTES`` of the tokens are single bytes
-    and the token entropy is high enough for the length.  Texts of other languages in
-    a script that the vocabulary spells out have limits of their own.
+    five-word windows that occur twice or more in the text.  Of the rest, texts are
+    kept if their characters per token lie in the band of their language, at most
+    ``MOST_BYTES`` of the tokens are single bytes and the token entropy is high enough
+    for the length.  Below ``STEADY_TOKENS`` tokens, the limits widen as the text gets
+    shorter.  Texts of other languages in a script that the vocabulary spells out have
+    limits of their own.
 
     ``vocabulary`` is a sentencepiece model with byte fallback, by default
     ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names; every
@@ -141,13 +144,17 @@ def quality_rules(documents: DataFrame, vocabulary: str | None = None, bands: Ma
     lang = F.col("lang").cast("string") if "lang" in documents.columns else F.lit(None).cast("string")
     measured = documents.select(F.col("doc_id").cast("long"), lang.alias("lang"), F.col("text").cast("string")).mapInArrow(_measures(vocabulary), "doc_id long, lang string, " + _SCHEMA)
     other = ~F.coalesce("lang", F.lit("")).isin([b for b in bands if b])
+    tokens = F.greatest("n_tokens", F.lit(1))
+    wider = F.greatest(F.lit(1.0), 1 + 2 * (1 - tokens / STEADY_TOKENS))
+    within = lambda low, high: F.col("chars_per_token").between(low / wider, high * wider)
     band = F.lit(False)
     for name, (low, high) in bands.items():
         own = F.coalesce("lang", F.lit("")) == name if name else other
-        band = band | (own & F.col("chars_per_token").between(low, high))
+        band = band | (own & within(low, high))
     # Clean prose of 100 tokens has an entropy of 5.4 bits and more, from 200 tokens on 5.9.
-    varied = F.col("entropy") >= 5.3 + 0.5 * F.least(F.lit(1.0), F.log2(F.greatest("n_tokens", F.lit(1)) / LEAST_TOKENS))
-    spelled = other & F.col("spelled") & F.col("chars_per_token").between(*SPELLED) & (F.col("entropy") >= SPELLED_ENTROPY)
-    fluent = (F.col("n_tokens") < LEAST_TOKENS) | spelled | (band & varied & (F.col("byte_share") <= MOST_BYTES))
+    short, varied = SHORT_ENTROPY * F.log2(tokens), 5.3 + 0.5 * F.least(F.lit(1.0), F.log2(tokens / STEADY_TOKENS))
+    least = lambda steady: F.when(tokens < STEADY_TOKENS, short).otherwise(steady)
+    spelled = other & F.col("spelled") & within(*SPELLED) & (F.col("entropy") >= least(F.lit(SPELLED_ENTROPY)))
+    fluent = spelled | (band & (F.col("entropy") >= least(varied)) & (F.col("byte_share") <= MOST_BYTES * wider))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & fluent).drop("lang", "spelled")

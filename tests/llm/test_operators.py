@@ -172,6 +172,15 @@ def test_quality_rules_keep_real_prose_of_any_script(spark):
     assert {r.doc_id for r in got if r.kept} == set(range(len(DECLARATION)))
 
 
+def test_quality_rules_judge_short_texts(spark):
+    real = [(k, " ".join(text.split()[:14]), lang) for k, (lang, text) in enumerate(DECLARATION.items())]
+    # Made-up junk of ten words and more: symbols that fall back to bytes, and letters of a script unlike the label's.
+    junk = [(100, " ".join(chr(0x1F300 + 7 * k) for k in range(14)), None), (101, " ".join(chr(0x16A0 + k) for k in range(12)), "en"), (102, " ".join(DECLARATION["ka"].split()[:10]), "en")]
+    got = quality_rules.quality_rules(spark.createDataFrame(real + junk, "doc_id long, text string, lang string")).collect()
+    assert all(r.n_tokens < 100 for r in got if r.doc_id >= 100) and not any(r.base_failed for r in got)
+    assert {r.doc_id for r in got if r.kept} == set(range(len(real)))
+
+
 def _accuracy(scores, truth):
     return np.mean([(r.score >= 0.7) == truth[r.doc_id] for r in scores.collect()])
 
