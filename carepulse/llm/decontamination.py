@@ -1,9 +1,9 @@
-"""Benchmark passages in documents, found by shared character q-grams.
+"""Benchmark passages in documents, found by the rarest pieces of each passage.
 
-An edit changes at most q of a passage's q-grams.  So a document that holds a
-benchmark text with few edits shares many q-grams with it, all on nearly the same
-diagonal (place in the document less place in the passage).  Regions with enough
-of them are aligned with the benchmark text; the rest is never looked at again.
+Of e + 1 separate pieces of a benchmark text, e edits leave at least one whole.  So
+each text is looked up by as many short pieces as it needs, those that are rarest in
+the documents.  Where one stands, the share of common 4-grams around it tells
+whether the rest can be there too; only then are the texts aligned.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from carepulse.llm import text_arrays as TA
 
-Q = 16
+# Bytes of a piece, at most; short texts have shorter ones.
+PIECE = 8
 _BITS = 22
 # Benchmark text that tasks search for at a time; larger benchmarks take further passes.
 PASS_BYTES = 4 << 20
@@ -32,21 +33,32 @@ def _plain(data: np.ndarray) -> np.ndarray:
     return data
 
 
-def _grams(data: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of every ``Q`` consecutive bytes."""
-    if len(data) < Q:
+def _grams(data: np.ndarray, width: int) -> np.ndarray:
+    """The ``width`` bytes from every place on, up to 8, as a number."""
+    if len(data) < width:
         return np.zeros(0, np.uint64)
-    eight = np.ndarray(len(data) - 7, "<u8", np.ascontiguousarray(data), strides=(1,))
-    return eight[:-8] * np.uint64(0xD6E8FEB86659FD93) + (eight[8:] ^ (eight[8:] >> np.uint64(29)))
+    padded = np.r_[data, np.zeros(8, np.uint8)]
+    return np.ndarray(len(data) - width + 1, "<u8", padded, strides=(1,)) & np.uint64((1 << 8 * width) - 1)
 
 
-def _slot(gram: np.ndarray) -> np.ndarray:
-    return (gram * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _BITS)
+def _slot(gram: np.ndarray, bits: int) -> np.ndarray:
+    return (gram * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)
 
 
-def edit_budget(length: int, share: float) -> int:
-    """Edits allowed in a passage: ``share`` of its bytes, and so few that q-grams are left to find it by."""
-    return max(0, min(int(length * share), (length - Q) // Q))
+def rarest_pieces(cost: np.ndarray, width: int, count: int) -> list[int]:
+    """Places of ``count`` pieces that don't overlap and have the least total ``cost``."""
+    best, steps = np.zeros(len(cost) + width), []
+    for _ in range(count):
+        # The least total if the last piece starts at a place, then at that place or before.
+        total = best[: len(cost)] + cost
+        least = np.minimum.accumulate(total)
+        steps.append(np.maximum.accumulate(np.where(total == least, np.arange(len(cost)), 0)))
+        best = np.r_[np.full(width, np.inf), least]
+    places, end = [], len(cost) - 1
+    for step in reversed(steps):
+        places.append(int(step[end]))
+        end = places[-1] - width
+    return places
 
 
 def align(item: np.ndarray, text: np.ndarray, budget: int) -> tuple[int, int, int] | None:
@@ -65,20 +77,24 @@ def align(item: np.ndarray, text: np.ndarray, budget: int) -> tuple[int, int, in
     place = step - budget
     cost = np.where((place >= 0) & (place <= len(text)), 0, far)
     origin = place.copy()
+    skipped, later = np.full(width, far + 1), np.zeros(width, np.int64)
     for i, byte in enumerate(item, 1):
         place = i + step - budget
         valid = (place >= 0) & (place <= len(text))
         prior = np.clip(place - 1, 0, max(0, len(text) - 1))
         straight = cost + ((text[prior] != byte) | (place < 1))
-        skipped = np.r_[cost[1:], far] + 1
+        skipped[:-1], later[:-1] = cost[1:] + 1, origin[1:]
         take = skipped < straight
-        best, begin = np.where(take, skipped, straight), np.where(take, np.r_[origin[1:], 0], origin)
+        best, begin = np.where(take, skipped, straight), np.where(take, later, origin)
         best[~valid] = far
         # Insertions run along the row: the least of cost minus place, so far, plus place.
         lead = np.minimum.accumulate(best - step)
         source = np.maximum.accumulate(np.where(best - step == lead, step, 0))
         cost, origin = lead + step, begin[source]
         cost[~valid] = far
+        # No later row costs less.
+        if cost.min() > budget:
+            return None
     k = int(np.argmin(cost))
     if cost[k] > budget:
         return None
@@ -86,69 +102,92 @@ def align(item: np.ndarray, text: np.ndarray, budget: int) -> tuple[int, int, in
 
 
 class _Index:
-    """The q-grams of benchmark texts, sorted, with a bitmap that rules out most others."""
+    """Benchmark texts by their pieces that are rarest in ``sample``, with a bitmap that rules out most places."""
 
-    def __init__(self, items: list[tuple[int, str]], share: float):
+    def __init__(self, items: list[tuple[int, str]], share: float, sample: np.ndarray):
         self.ids = [i for i, _ in items]
         self.texts = [_plain(np.frombuffer(t.encode(), np.uint8)) for _, t in items]
-        self.budget = np.array([edit_budget(len(t), share) for t in self.texts])
-        size = np.array([len(t) for t in self.texts])
-        self.needed = np.maximum(1, size - Q + 1 - Q * self.budget)
-        gram = np.concatenate([_grams(t) for t in self.texts])
-        order = np.argsort(gram, kind="stable")
-        self.gram = gram[order]
-        self.item = np.repeat(np.arange(len(items)), np.maximum(0, size - Q + 1))[order]
-        self.place = np.concatenate([np.arange(max(0, n - Q + 1)) for n in size])[order]
-        self.any = np.zeros(1 << _BITS, bool)
-        self.any[_slot(self.gram)] = True
-        self.reach = int((size + self.budget).max())
+        self.size = np.array([len(t) for t in self.texts])
+        self.budget = (self.size * share).astype(np.int64)
+        widths = np.minimum(PIECE, self.size // (self.budget + 1))
+        self.pieces = []
+        for width in np.unique(widths).tolist():
+            own = np.flatnonzero(widths == width)
+            known, common = np.unique(_grams(sample, width), return_counts=True)
+            gram, item, place = [], [], []
+            for i in own.tolist():
+                all_ = _grams(self.texts[i], width)
+                k = np.minimum(np.searchsorted(known, all_), max(0, len(known) - 1))
+                cost = np.where(known[k] == all_, common[k], 0) if len(known) else np.zeros(len(all_))
+                at = rarest_pieces(cost, width, int(self.budget[i]) + 1)
+                gram.append(all_[at])
+                item += [i] * len(at)
+                place += at
+            gram = np.concatenate(gram)
+            order = np.argsort(gram, kind="stable")
+            any_ = np.zeros(1 << _BITS, bool)
+            any_[_slot(gram, _BITS)] = True
+            self.pieces.append((width, any_, gram[order], np.array(item)[order], np.array(place)[order]))
+
+    def _places(self, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Item, row and expected start, sorted, wherever a piece stands."""
+        found = []
+        for width, any_, grams, items, places in self.pieces:
+            gram = _grams(data, width)
+            hit = np.flatnonzero(any_[_slot(gram, _BITS)])
+            low, high = (np.searchsorted(grams, gram[hit], side) for side in ("left", "right"))
+            count = high - low
+            entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+            place = np.repeat(hit, count)
+            row = np.searchsorted(at, place, "right") - 1
+            inside = place + width <= at[row + 1]
+            found.append(np.stack([items[entry], row, place - places[entry]])[:, inside])
+        item, row, start = np.concatenate(found, 1)
+        order = np.lexsort((start, item))
+        item, row, start = item[order], row[order], start[order]
+        # A start can lie before its row, so equal starts may belong to two rows.
+        new = np.r_[True, (item[1:] != item[:-1]) | (start[1:] != start[:-1]) | (row[1:] != row[:-1])][: len(item)]
+        return item[new], row[new], start[new]
 
     def search(self, data: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """Row, item, start, length and edits of each passage in the texts of ``data``."""
-        gram = _grams(data)
-        hit = np.flatnonzero(self.any[_slot(gram)])
-        if not len(hit):
-            return
-        # A passage has its least number of q-grams within its own reach; lonely hits are dropped first.
-        near = np.searchsorted(hit, hit + self.reach, "right") - np.searchsorted(hit, hit - self.reach)
-        hit = hit[near >= self.needed.min()]
-        low, high = np.searchsorted(self.gram, gram[hit], "left"), np.searchsorted(self.gram, gram[hit], "right")
-        count = high - low
-        entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-        place, item = np.repeat(hit, count), self.item[entry]
-        row = np.searchsorted(at, place, "right") - 1
-        inside = place + Q <= at[row + 1]
-        place, item, row, diagonal = place[inside], item[inside], row[inside], (place - self.place[entry])[inside]
-        if not len(place):
-            return
-        # Edits shift a passage by at most its budget: bands are twice as wide and overlap by half.
-        half = self.budget[item] + 1
-        seen: set[tuple[int, int, int]] = set()
-        for shift in (0, 1):
-            band = (diagonal + len(data) + shift * half) // (2 * half)
-            order = np.lexsort((band, item, row))
-            key = np.stack([row[order], item[order], band[order]])
-            first = np.flatnonzero(np.r_[True, (key[:, 1:] != key[:, :-1]).any(0)])
-            for a, b in zip(first, np.r_[first[1:], len(order)], strict=True):
-                r, i = int(key[0, a]), int(key[1, a])
-                if b - a < self.needed[i]:
-                    continue
-                budget, text = int(self.budget[i]), self.texts[i]
-                begin = max(int(at[r]), int(diagonal[order[a:b]].min()) - budget)
-                end = min(int(at[r + 1]), int(diagonal[order[a:b]].max()) + len(text) + budget)
+        item, row, start = self._places(data, at)
+        four = _slot(_grams(np.r_[data, np.zeros(3, np.uint8)], 4), 16).astype(np.uint16)
+        edge = np.flatnonzero(np.r_[True, item[1:] != item[:-1], True]) if len(item) else np.zeros(1, np.int64)
+        for a, b in zip(edge[:-1].tolist(), edge[1:].tolist(), strict=True):
+            i = int(item[a])
+            text, budget = self.texts[i], int(self.budget[i])
+            own = np.zeros(1 << 16, bool)
+            own[_slot(_grams(text, 4), 16)] = True
+            # An edit changes four 4-grams at most, and shifts the rest by one byte.
+            needed, reach = len(text) - 3 - 4 * budget, np.arange(-budget, len(text) + budget)
+            likely = np.concatenate([
+                own[four[np.clip(start[k : min(k + 4096, b)][:, None] + reach, 0, len(data) - 1)]].sum(1) >= needed
+                for k in range(a, b, 4096)])
+            seen: set[tuple[int, int]] = set()
+            near = a + np.flatnonzero(likely)
+            # Starts within the budget of each other are one place.
+            cut = np.flatnonzero(np.r_[True, (row[near][1:] != row[near][:-1]) | (start[near][1:] // (budget + 1) != start[near][:-1] // (budget + 1))]) if len(near) else near
+            for group in np.split(near, cut[1:]) if len(near) else ():
+                r = int(row[group[0]])
+                begin = max(int(at[r]), int(start[group[0]]) - budget)
+                end = min(int(at[r + 1]), int(start[group[-1]]) + len(text) + budget)
                 found = align(text, data[begin:end], budget)
-                if found and (r, i, begin + found[0]) not in seen:
-                    seen.add((r, i, begin + found[0]))
+                if found and (r, begin + found[0]) not in seen:
+                    seen.add((r, begin + found[0]))
                     yield r, i, begin + found[0] - int(at[r]), found[1], found[2]
 
 
 def _find(items: list[tuple[int, str]], share: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = _Index(items, share)
+        index = None
         for batch in batches:
             for part in TA.slices(batch):
                 data, at = TA.text_bytes(part.column("text"))
-                found = list(index.search(_plain(data), at))
+                data = _plain(data)
+                # Any choice of pieces finds the same passages, so each task may go by its first texts.
+                index = index or _Index(items, share, data)
+                found = list(index.search(data, at))
                 if found:
                     row, item, *rest = zip(*found, strict=True)
                     yield pa.RecordBatch.from_arrays(
@@ -158,21 +197,23 @@ def _find(items: list[tuple[int, str]], share: float):
     return run
 
 
-def benchmark_passages(documents: DataFrame, benchmark: DataFrame, share: float = 0.05) -> DataFrame:
+def benchmark_passages(documents: DataFrame, benchmark: DataFrame, share: float = 0.1) -> DataFrame:
     """``doc_id, item_id, start, length, edits`` of every benchmark text that a document holds.
 
     A benchmark text counts as held if at most ``share`` of its bytes need an edit;
     letter case and the kind of white space don't matter.  ``start`` and ``length``
     are in bytes.
 
-    Benchmark texts under ``Q`` bytes, empty or null are not searched for, nor are
+    Benchmark texts under ``PIECE`` bytes, empty or null are not searched for, nor are
     rows without an ``item_id``.  Null texts hold nothing.  Repeated benchmark rows
     count once, repeated documents each.  The benchmark is small beside the
     documents; it goes to the tasks in parts of at most ``PASS_BYTES``, with one pass
     over the documents for each part.
     """
+    if not 0 <= share < 0.5:
+        raise ValueError(f"share must be at least 0 and under 0.5, not {share}")
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    items = benchmark.where(F.octet_length(F.col("text").cast("string")) >= Q).where("item_id is not null").select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct()
+    items = benchmark.where(F.octet_length(F.col("text").cast("string")) >= PIECE).where("item_id is not null").select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct()
     found, part, size = None, [], 0
 
     def search(part: list[tuple[int, str]], found: DataFrame | None) -> DataFrame:

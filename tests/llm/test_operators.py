@@ -126,6 +126,24 @@ def test_benchmark_passages(spark, docs, no_docs):
     assert decontamination.benchmark_passages(no_docs, benchmark).count() == 0
 
 
+def test_benchmark_passages_with_a_tenth_of_the_bytes_edited(spark):
+    rng, texts, want = np.random.default_rng(31), [], set()
+    items = [(k, prose(500 + k, 60)[:n]) for k, n in enumerate([24, 39, 57, 80, 100, 233, 233, 350])]
+    for item, text in items:
+        most = len(text) // 10
+        spread = list(text)
+        for k in np.linspace(0, len(text) - 1, most).astype(int):
+            spread[k] = ("", "#", spread[k] + "#")[rng.integers(3)]
+        for copy in (text, "".join(spread), text[most:], text[:-most]):
+            want.add((len(texts), item))
+            texts.append((len(texts), f"{prose(len(texts), 30)} = {copy} = {prose(900 + len(texts), 30)}"))
+        # Twice as many edits are too many.
+        texts.append((len(texts), "".join("#" if k % 5 == 0 else c for k, c in enumerate(text))))
+    got = decontamination.benchmark_passages(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == want
+    assert all(r.edits <= len(items[r.item_id][1]) // 10 for r in got)
+
+
 def test_quality_rules(docs, no_docs):
     got = {r.doc_id: r for r in quality_rules.quality_rules(docs).collect()}
     for doc, text, *_ in rows():
