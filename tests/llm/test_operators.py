@@ -268,6 +268,24 @@ def test_licenses(spark):
         "a/n/m/e.py": ("proprietary", "folder"), "z/f.py": (None, None), "g.py": (None, None), None: (None, None)}
 
 
+def test_licenses_named_within_other_text(spark):
+    notices = {
+        "The parser is small. Released under the MIT License. It needs no setup.": "MIT",
+        "# SPDX-License-Identifier: Apache-2.0\nimport os": "Apache-2.0",
+        "/* SPDX-License-Identifier: MIT */": "MIT",
+        "// SPDX-License-Identifier: GPL-2.0-only": "GPL-2.0",
+        "SPDX-License-Identifier: BSD-2-Clause": "BSD-2-Clause",
+        "# This source code is licensed under the MIT license found in the\n# LICENSE file in the root directory of this source tree.": "MIT",
+        " * Licensed under the Apache\n * License, Version 2.0 (the \"License\");": "Apache-2.0",
+        "Copyright 2020 The Authors. All rights reserved.\nThis file is released under the MIT licence.": "MIT",
+        "Drivers need a license, and the city council gave permission for the new road.": None,
+        "The license of the bar was renewed under the old rules.": None,
+    }
+    files = [(f"{k}/LICENSE", text) for k, text in enumerate(notices)] + [(f"{k}/src/a.py", "x = 1") for k in range(len(notices))]
+    got = {r.path: r.license for r in licenses.scan_licenses(spark.createDataFrame(files, "path string, text string"), licenses.license_templates(spark)).collect()}
+    assert got == {f"{k}/{name}": license for k, license in enumerate(notices.values()) for name in ("LICENSE", "src/a.py")}
+
+
 def test_pipeline_stages(spark, docs, tmp_path):
     spark.createDataFrame([(1, prose(5, 3000)[200:420])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     now = docs
