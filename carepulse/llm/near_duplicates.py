@@ -30,6 +30,8 @@ SHARED = 32
 # Share of a sketch, its rarest values, that finds partners.  Text that fills less than the
 # rest of many documents makes no candidates.
 RARE = 0.6
+# Of so few rare values, every pair has a list; of more, neighbours by size do.
+FEW = 8
 # Documents of a group that one task compares with each other at a time.
 BLOCK = 256
 
@@ -141,7 +143,7 @@ def candidate_groups(sketches: DataFrame, percent: int) -> DataFrame:
     Counting how many documents retain each value tells the rare ones.  A document
     with a similar partner shares most of its sketch with others, and of its rarest
     values some neighbours by size stand side by side in the partner's sketch too;
-    each such pair of values has a list.  Single values would do in a small corpus,
+    each such pair of values has a list.  Short sketches have one for every pair.  Single values would do in a small corpus,
     but in a large one any two texts share a few.
 
     The hub of a list is the member whose values are the most widespread: in a group
@@ -162,8 +164,13 @@ def candidate_groups(sketches: DataFrame, percent: int) -> DataFrame:
         .withColumn("take", F.greatest(F.lit(2), (F.ceil(F.col("size") * RARE) - F.col("size")).cast("int") + F.size("shared")))
         .withColumn("rare", F.array_sort(F.transform(F.slice("shared", F.lit(1), F.col("take")), lambda v: v["value"])))
     )
-    # The last value is next to the first, so that short sketches have enough pairs.
-    pairs = F.transform("rare", lambda v, k: F.xxhash64(v, F.element_at("rare", (k + 1) % F.size("rare") + 1)))
+    # Two values have the same list in whichever order they stand.
+    both = lambda v, w: F.xxhash64(F.least(v, w), F.greatest(v, w))
+    # The last value is next to the first.
+    neighbours = F.transform("rare", lambda v, k: both(v, F.element_at("rare", (k + 1) % F.size("rare") + 1)))
+    # Sets of 4 and 5 shingles may have just two of their rarest values in common, with others between them.
+    every = F.flatten(F.transform("rare", lambda v, k: F.transform(F.slice("rare", k + 2, F.size("rare")), lambda w: both(v, w))))
+    pairs = F.when(F.size("rare").between(2, FEW), every).otherwise(neighbours)
     lists = written(by_doc.select("doc_id", "spread", F.explode(F.array_distinct(pairs)).alias("pair")), "near-lists")
     hubs = lists.groupBy("pair").agg(F.max(F.struct("spread", "doc_id")).alias("top"), F.count(F.lit(1)).alias("n")).where("n > 1")
     found = written(lists.join(hubs.select("pair", "top"), "pair").select("top", "doc_id").distinct(), "near-hubs")

@@ -61,6 +61,16 @@ def test_near_duplicate_groups(docs, no_docs):
     assert near_duplicates.near_duplicate_groups(no_docs).count() == 0
 
 
+def test_short_texts_with_a_word_added(spark):
+    # The pair of words that the longer text ends with also stands in a third text.
+    texts = []
+    for k in range(100):
+        w = [f"w{k}x{j}" for j in range(9)]
+        texts += [" ".join(w[:5]), " ".join(w[:6]), " ".join([*w[6:], w[4], w[5]])]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), width=2)
+    assert {r.doc_id: r.component_id for r in got.collect()} == {k: k - (k % 3 == 1) for k in range(300)}
+
+
 def test_large_group_of_edited_copies(spark):
     rng, base = np.random.default_rng(9), prose(7, 100).split()
     texts = []
