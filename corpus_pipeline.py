@@ -24,8 +24,20 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return docs.join(quality_rules(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 
+def one_row_each(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row per ``doc_id``: of several, the one whose text sorts first."""
+    repeated = written(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return docs
+    # Only repeated rows are shuffled with their texts.
+    first = F.min_by(F.struct(*docs.columns), F.coalesce("text", F.lit(""))).alias("row")
+    again = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(first).select("row.*")
+    return written(docs.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(again), "single-documents")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group that shares 80 % of its five-word shingles."""
+    """The first document of each group that shares 80 % of its five-word shingles, once."""
+    docs = one_row_each(docs)
     return docs.join(near_duplicate_groups(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 

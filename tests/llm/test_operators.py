@@ -296,6 +296,12 @@ def test_licenses_named_within_other_text(spark):
     assert got == {f"{k}/{name}": license for k, license in enumerate(notices.values()) for name in ("LICENSE", "src/a.py")}
 
 
+def test_repeated_documents_stay_once(spark, docs):
+    again = docs.unionByName(docs.where("doc_id in (0, 12, 48)")).unionByName(docs.where("doc_id = 48").withColumn("text", F.lit("zz another text under the same number")))
+    once, twice = (corpus_pipeline.drop_near_duplicates(spark, d, "") for d in (docs, again))
+    assert sorted(map(str, twice.collect())) == sorted(map(str, once.collect()))
+
+
 def test_pipeline_stages(spark, docs, tmp_path):
     spark.createDataFrame([(1, prose(5, 3000)[200:420])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     now = docs
