@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepulse.llm import decontamination, near_duplicates, packing, quality_classifier, quality_rules, repeated_passages, toxicity
+from carepulse.llm import best_fit, decontamination, filter_audit, near_duplicates, packing, quality_classifier, quality_rules, repeated_passages, toxicity
 from carepulse.llm.staging import written
 
 
@@ -72,3 +72,16 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's pieces in training sequences of 2048 tokens."""
     pieces = packing.pack_documents(table(spark, root, "documents"), _vocabulary("byte_bpe_50k.json"))
     return pieces.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def best_fit_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's pieces, uncut where possible, in as few sequences of 2048 tokens as best fit needs."""
+    pieces = best_fit.pack_best_fit(table(spark, root, "documents"), _vocabulary("word_bpe_49k.json"))
+    return pieces.select("doc_id", "piece", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five quality filters remove in each of their 120 orders, per language."""
+    marks = table(spark, root, "labels").groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    failures = filter_audit.text_failures(table(spark, root, "documents")).join(marks, "doc_id", "left")
+    return filter_audit.audit_filters(failures, "ABCDE", ["good", "toxic"])

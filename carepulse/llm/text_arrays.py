@@ -1,6 +1,6 @@
 """Numpy views of Arrow text columns: bytes, words and their hashes.
 
-Tasks work on slices of a few megabytes, so that one batch of long texts never
+Tasks work on slices of a megabyte, so that one batch of long texts never
 needs many times its size in memory.
 """
 
@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 WHITE = np.zeros(256, bool)
 WHITE[[9, 10, 11, 12, 13, 32]] = True
