@@ -39,8 +39,7 @@ def document_quality_rules(spark: SparkSession, root: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score of every document; a third of the labels is held out."""
     documents, labels = table(spark, root, "documents"), table(spark, root, "labels")
-    learn = documents.select("doc_id", "text").join(labels.select("doc_id", "toxic").where(~_held_out(3, 1)), "doc_id")
-    return _predicted(toxicity.score_toxicity(documents, toxicity.fit_toxicity(learn)), 3, 1)
+    return _predicted(toxicity.score_toxicity(documents, toxicity.fit_toxicity(documents, labels.where(~_held_out(3, 1)))), 3, 1)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

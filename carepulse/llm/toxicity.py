@@ -86,17 +86,22 @@ class _Lengths:
         return sum(saved[:2]) + 0.05 * min(20, sum(s - 3 for s in saved[2:]))
 
 
-def fit_toxicity(labelled: DataFrame, sample: int = 3000) -> ToxicityModel:
-    """Learn dictionaries and threshold from ``doc_id, text, toxic`` (0 or 1).
+def fit_toxicity(documents: DataFrame, labels: DataFrame, sample: int = 3000, longest: int = 200_000) -> ToxicityModel:
+    """Learn dictionaries and threshold from texts and ``labels`` (``doc_id, toxic``: 0 or 1).
 
     Fits on at most ``sample`` documents of each class, chosen by a hash of their
-    id.  A word counts once for each word that it follows, so that many copies of
-    one document weigh no more than the document.  Half of the sample gives the
-    dictionaries, all of it the threshold.  Null labels and texts are left out;
-    with no toxic document, no text is found toxic.
+    id among the labels; texts over ``longest`` bytes are not learnt from.  Only the
+    chosen texts leave their tasks.  A word counts once for each word that it follows, so
+    that many copies of one document weigh no more than the document.  Two thirds of the
+    sample give the dictionaries, all of it the threshold.  Null labels and texts are left
+    out, and repeated rows count each; with no toxic document, no text is found toxic.
     """
-    usable = labelled.where("text is not null and toxic is not null").select("doc_id", "text", "toxic").withColumn("h", F.xxhash64("doc_id"))
-    texts = [[r.text for r in usable.where(F.col("toxic") == y).orderBy("h", "doc_id").limit(sample).collect()] for y in (0, 1)]
+    ids = labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic", F.xxhash64("doc_id").alias("h"))
+    chosen = [ids.where(F.col("toxic") == y).orderBy("h", "doc_id").limit(sample) for y in (0, 1)]
+    known = documents.select("doc_id", "text").where(F.octet_length("text") <= longest)
+    rows = known.join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").collect()
+    rows.sort(key=lambda r: (r.h, r.doc_id, r.text))
+    texts = [[r.text for r in rows if r.toxic == y] for y in (0, 1)]
     follows: list[set] = [set(), set()]
     for y in (0, 1):
         for text in texts[y][: max(1, len(texts[y]) * 2 // 3)]:

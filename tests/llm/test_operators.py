@@ -222,11 +222,19 @@ def test_toxicity_on_held_out_texts(spark):
             for _ in range(4):
                 w.insert(int(rng.integers(80)), str(rng.choice(bad)))
         texts.append((k, " ".join(w), int(k % 4 == 0)))
-    model = toxicity.fit_toxicity(spark.createDataFrame(texts[:280], "doc_id long, text string, toxic int"))
+    known = spark.createDataFrame(texts[:280] + [(-3, None, 1)], "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(known, known.drop("text").union(spark.createDataFrame([(-4, None), (None, 1)], "doc_id long, toxic int")))
     held = spark.createDataFrame([t[:2] for t in texts[280:]] + [(-1, None), (-2, "")], "doc_id long, text string")
     assert _accuracy(toxicity.score_toxicity(held, model), {-1: False, -2: False} | {k: bool(y) for k, _, y in texts}) > 0.95
 
 
+def test_toxicity_without_rows(docs, no_docs):
+    labels = no_docs.selectExpr("doc_id", "1 toxic")
+    model = toxicity.fit_toxicity(docs, labels)
+    assert all(r.score < 0.7 for r in toxicity.score_toxicity(docs, model).collect())
+    assert toxicity.score_toxicity(no_docs, toxicity.fit_toxicity(no_docs, labels)).count() == 0
+
+
 def test_quality_classifier_on_held_out_texts(spark):
     texts = [(k, prose(k, 90) if k % 3 else "!! ".join(prose(k, 9).upper().split() * 10), int(k % 3 > 0)) for k in range(300)]
     statistics = quality_classifier.document_statistics(spark.createDataFrame([t[:2] for t in texts] + [(-1, None)], "doc_id long, text string"))
