@@ -5,8 +5,8 @@ that retain values form inverted lists.  Two similar documents share most retain
 values, so each needs to enter only the lists of its rarest ones; a passage that a
 third of all documents carry therefore makes no candidates.  The
 documents of a list are compared with the list's most typical member, and those
-unlike it with the rest of its group, in blocks.  Links are confirmed on whole
-shingle sets.
+unlike it with the rest of its group, in blocks.  The union of two sketches tells
+how similar the documents about are; links are confirmed on whole shingle sets.
 """
 
 from __future__ import annotations
@@ -32,6 +32,11 @@ SHARED = 32
 RARE = 0.6
 # Of so few rare values, every pair has a list; of more, neighbours by size do.
 FEW = 8
+# Least share of common values in the union of two sketches: documents of similarity 0.8
+# fall below it less than once in ten million pairs.
+ESTIMATE = 0.5
+# Tasks that share the copies of one text.
+SPLITS = 64
 # Documents of a group that one task compares with each other at a time.
 BLOCK = 256
 
@@ -88,6 +93,29 @@ def _full_sets(width: int):
     return run
 
 
+class _Sketches:
+    """The smallest values of many sets, to estimate how similar each is to one more."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        sketches = [s[:SKETCH] for s in sets]
+        self.size = np.array([len(s) for s in sketches])
+        self.values, self.at = np.concatenate(sketches), np.r_[0, np.cumsum(self.size)[:-1]]
+        self.known = np.array([self.reach(s) for s in sets], np.uint64)
+
+    @staticmethod
+    def reach(values: np.ndarray) -> np.uint64:
+        """Up to which value the sketch of a set tells all that it holds."""
+        return values[SKETCH - 1] if len(values) > SKETCH else np.uint64(2**64 - 1)
+
+    def similarity(self, values: np.ndarray) -> np.ndarray:
+        """Common share of what each set and this one hold as far as both sketches reach."""
+        mine, reach = values[:SKETCH], np.minimum(self.known, self.reach(values))
+        within = self.values <= np.repeat(reach, self.size)
+        hit = within & (mine[np.minimum(np.searchsorted(mine, self.values), len(mine) - 1)] == self.values)
+        common, own = (np.add.reduceat(x.astype(np.int64), self.at) for x in (hit, within))
+        return common / np.maximum(1, own + np.searchsorted(mine, reach, "right") - common)
+
+
 def _alike(common: int, a: int, b: int, percent: int) -> bool:
     return 100 * common >= percent * (a + b - common)
 
@@ -98,7 +126,8 @@ def _compare_with_hub(percent: int):
             linked = []
             for x, y in zip(batch.column("shingles"), batch.column("hub_shingles"), strict=True):
                 a, b = np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)
-                linked.append(_alike(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b), percent))
+                near = _Sketches([a]).similarity(b)[0] >= ESTIMATE
+                linked.append(near and _alike(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b), percent))
             yield pa.RecordBatch.from_arrays([batch.column("hub"), batch.column("doc_id"), pa.array(linked, pa.bool_())], ["hub", "doc_id", "linked"])
 
     return run
@@ -120,14 +149,11 @@ def _compare_block(percent: int):
 
         found: list[tuple[int, int]] = []
         if len(others):
-            size = np.array([len(sets[k]) for k in others])
-            values, at = np.concatenate([sets[k] for k in others]), np.r_[0, np.cumsum(size)[:-1]]
+            sketches = _Sketches([sets[k] for k in others])
             for k in np.flatnonzero(asks):
-                mine = sets[k]
-                hit = mine[np.minimum(np.searchsorted(mine, values), len(mine) - 1)] == values
-                common = np.add.reduceat(hit.astype(np.int64), at)
-                near = 100 * common >= percent * (size + len(mine) - common)
-                for other in np.unique(names[others[near]]).tolist():
+                near = [x for x in others[sketches.similarity(sets[k]) >= ESTIMATE]
+                        if _alike(len(np.intersect1d(sets[x], sets[k], assume_unique=True)), len(sets[x]), len(sets[k]), percent)]
+                for other in np.unique(names[near]).tolist():
                     x, y = root(int(names[k])), root(other)
                     if x != y:
                         top[max(x, y)] = min(x, y)
@@ -210,18 +236,28 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     ``doc_id`` that links reach, and that document is ``kept``.
 
     Null and blank texts have no shingles and stay alone.  Rows without a
-    ``doc_id`` are left out.  Repeated rows are each returned, in the same group.
+    ``doc_id`` are left out.  Repeated rows are each returned, in the same group; rows
+    with one ``doc_id`` and different texts have the links of each text.
     Only ``doc_id`` and ``text`` are read, so other columns may have any name.
     """
     documents = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     sketches = written(documents.mapInArrow(_sketches(width), "doc_id long, n_shingles long, content binary, sketch array<long>"), "near-sketches")
     # Documents with the same set are one class; its first document stands for all of it.
-    classes = sketches.where("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("first_id"))
-    heads = sketches.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    # A class may hold a third of all documents, so it stays split wherever its rows are joined.
+    split = lambda c: F.pmod(F.xxhash64(c), F.lit(SPLITS)).cast("int").alias("split")
+    parts = sketches.where("n_shingles > 0").groupBy("content", split("doc_id")).agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
+    classes = written(
+        parts.groupBy("content").agg(F.min("first_id").alias("first_id"), F.sum("n").alias("n"), F.collect_list("split").alias("splits"))
+        .where("n > 1").select("content", F.explode("splits").alias("split"), "first_id"), "near-classes")
+    grouped = written(sketches.withColumn("split", split("doc_id")).join(classes, ["content", "split"], "left").drop("content"), "near-classed")
+    repeated = grouped.where("first_id = doc_id").dropDuplicates(["doc_id"])
+    heads = grouped.where("first_id is null and n_shingles > 0").unionByName(repeated)
     links = written(similar_pairs(documents, candidate_groups(heads, percent), width, percent), "near-links")
     roots = connected_components(links).select(F.col("node").alias("first_id"), "root")
-    own = F.coalesce("root", "first_id", "doc_id")
+    places = classes.select("first_id", "split").unionByName(roots.select("first_id", split("first_id"))).distinct()
+    own = F.coalesce("root", "first_id")
     return (
-        sketches.drop("sketch").join(classes, "content", "left").join(roots, "first_id", "left")
+        grouped.select("doc_id", "n_shingles", "split", F.coalesce("first_id", "doc_id").alias("first_id"))
+        .join(roots.join(places, "first_id"), ["first_id", "split"], "left")
         .select("doc_id", "n_shingles", own.alias("component_id"), (F.col("doc_id") == own).alias("kept"))
     )
