@@ -169,27 +169,16 @@ def bio_tags(rows: DataFrame, model: DataFrame, keep=("ids",)) -> DataFrame:
         .withColumn("lw", F.transform("tokens", lambda t: F.lower(t["result"])))
     )
     m = match_rows(toks, model, ()).select("row_uid", "ms")
-    tagmap = F.map_from_entries(
-        F.flatten(
-            F.transform(
-                F.col("ms"),
-                lambda x: F.transform(
-                    F.sequence(F.lit(0), x["k"] - 1),
-                    lambda j: F.struct(
-                        (x["i"] + j).alias("key"),
-                        F.concat(F.when(j == 0, F.lit("B-")).otherwise(F.lit("I-")), x["label"]).alias("value"),
-                    ),
-                ),
-            )
-        )
-    )
-    joined = (
-        toks.join(m, "row_uid", "left")
-        .withColumn("ms", F.coalesce(F.col("ms"), F.array().cast(_MATCH_TYPE)))
-        .withColumn("tagmap", tagmap)
+    # Matches are in text order and don't overlap, so the tags are those of the gaps and
+    # matches between, one after the other.
+    outside = lambda n: F.array_repeat(F.lit("O"), F.greatest(n, F.lit(0)))
+    end = lambda k: F.coalesce(F.get("ms", k)["i"] + F.get("ms", k)["k"], F.lit(0))
+    tagged = lambda x, k: F.concat(
+        outside(x["i"] - end(k - 1)), F.array(F.concat(F.lit("B-"), x["label"])), F.array_repeat(F.concat(F.lit("I-"), x["label"]), x["k"] - 1)
     )
+    joined = toks.join(m, "row_uid", "left").withColumn("ms", F.coalesce(F.col("ms"), F.array().cast(_MATCH_TYPE)))
     return joined.select(
         *keep,
         "contents",
-        F.transform("tokens", lambda t, i: F.coalesce(F.try_element_at(F.col("tagmap"), i), F.lit("O"))).alias("tags"),
+        F.concat(F.flatten(F.transform("ms", tagged)), outside(F.size("tokens") - end(F.size("ms") - 1))).alias("tags"),
     )

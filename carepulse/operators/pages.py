@@ -139,8 +139,9 @@ def explode_records(pages: DataFrame) -> DataFrame:
         .when(F.col("feed") == "urls", parsed["urls"])
     )
     # The reader drops the quotes of elements that are strings; their values tell which are.
-    values = feed_array(F.try_parse_json("payload"), F.col("feed"))
-    elements = F.transform(arr, lambda raw, k: F.when(J.is_string(F.get(values, k)), F.to_json(F.get(values, k))).otherwise(raw))
+    # Both arrays are built once per page, whatever its number of records.
+    values = F.coalesce(feed_array(F.try_parse_json("payload"), F.col("feed")), F.array().cast("array<variant>"))
+    elements = F.zip_with(arr, values, lambda raw, v: F.when(J.is_string(v), F.to_json(v)).otherwise(raw))
     return (
         pages.select("fetch_id", "feed", "batch_date", F.posexplode(elements).alias("pos", "raw"))
         .select(

@@ -102,10 +102,26 @@ def write_day_files(flat: dict, out: str, day) -> dict:
     return paths
 
 
-def write_quarantine(q: DataFrame, out: str) -> str:
+def write_quarantine(q: DataFrame, out: str, day) -> str:
+    """Replace the quarantined rows of ``day``, also by none; returns the day's folder."""
     path = f"{out}/quarantine"
-    q.hint("rebalance", "batch_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_date").parquet(path)
-    return path
+    days = q.sparkSession.range(1).select(F.lit(str(day)).cast("date").alias("batch_date"))
+    (with_day_markers(q, days).hint("rebalance", "batch_date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_date").parquet(path))
+    return f"{path}/batch_date={day}"
+
+
+def ingest_feed(pages: DataFrame, day, feed: str, out: str, **options) -> tuple[DataFrame, str]:
+    """Ingest one feed of one day: its file and the day's quarantine.
+
+    Returns the rows, computed once, and the path of the file.  ``options`` are those
+    of :func:`flat_feeds`.
+    """
+    dr = day_records(pages, day)
+    flat = flat_feeds(dr, **options)[feed].checkpoint()
+    path = write_day_files({feed: flat}, out, day)[feed]
+    write_quarantine(quarantine(dr, **{k: options[k] for k in ("lang", "databases") if k in options}), out, day)
+    return flat.drop("batch_date"), path
 
 
 def daily_ingest(spark: SparkSession, pages: DataFrame, day, out: str, lang="en", databases=I.DEFAULT_DATABASES,
@@ -122,10 +138,9 @@ def daily_ingest(spark: SparkSession, pages: DataFrame, day, out: str, lang="en"
         flat = flat_feeds(dr, lang, databases, description_prefix)
         paths = write_day_files(flat, out, day)
         q = quarantine(dr, lang, databases)
-        write_quarantine(q, out)
+        rejects = read_day_store(spark, write_quarantine(q, out, day))
         written = {feed: C.read_pipe_csv(spark, p, ",".join(f"c{i} string" for i in range(len(flat[feed].columns) - 1))).count() for feed, p in paths.items()}
-        qp = spark.read.parquet(f"{out}/quarantine").where(F.col("batch_date") == F.lit(day).cast("date"))
-        counts = {r["feed"]: (r["rejected"], r["pages"]) for r in qp.groupBy("feed").agg(
+        counts = {r["feed"]: (r["rejected"], r["pages"]) for r in rejects.groupBy("feed").agg(
             F.count(F.col("pos")).alias("rejected"), F.count(F.when(F.col("pos").isNull(), 1)).alias("pages")).collect()}
         names = {feed: p.rsplit("/", 1)[1] for feed, p in paths.items()}
         rows = [

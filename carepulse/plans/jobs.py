@@ -98,8 +98,9 @@ class NerBackfill:
     is one scan and one write that replaces exactly its (export, day) folders through
     Spark's dynamic partition overwrite (a job writes to a staging folder and
     moves whole day folders in at commit).  After a chunk commits, its days
-    are appended to a progress table; a restart with the same parameters skips
-    recorded days and redoes every other day whole.
+    are appended to the progress table of its range; a restart with the same
+    range skips recorded days and redoes every other day whole.  A range that ends
+    clears its progress, so the next run reads all its days anew.
     """
 
     def __init__(self, out: str, chunk_days: int | None = None):
@@ -108,26 +109,26 @@ class NerBackfill:
         self.out = out.rstrip("/")
         self.chunk_days = chunk_days
 
-    @property
-    def progress_path(self) -> str:
-        return f"{self.out}/_progress"
+    def progress_path(self, first_day, last_day) -> str:
+        return f"{self.out}/_progress/{day_str(first_day)}_{day_str(last_day)}"
 
-    def finished(self, spark: SparkSession) -> set:
-        """The days recorded as published."""
-        done = existing(lambda: spark.read.parquet(self.progress_path))
-        return set() if done is None else {r[0] for r in done.select("batch_date").distinct().collect()}
+    def finished(self, spark: SparkSession, first_day, last_day) -> set:
+        """The days that an interrupted run over this range has published."""
+        done = existing(lambda: spark.read.schema("batch_date date").parquet(self.progress_path(first_day, last_day)))
+        return set() if done is None else {r[0] for r in done.distinct().collect()}
 
     def run(self, rows: DataFrame, lexicon: DataFrame, first_day, last_day, stop_after_chunks: int | None = None) -> list:
-        """Process the unfinished days, or all of them again if none is left; returns
-        the days processed in this call."""
-        spark = rows.sparkSession
-        days, finished = days_between(first_day, last_day), self.finished(spark)
+        """Process the days that an interrupted run over the range has left, else all;
+        returns the days processed in this call."""
+        spark, progress = rows.sparkSession, self.progress_path(first_day, last_day)
+        days, finished = days_between(first_day, last_day), self.finished(rows.sparkSession, first_day, last_day)
         todo = [d for d in days if d not in finished] or days
+        record = lambda new, mode: spark.createDataFrame([(d,) for d in new], "batch_date date").write.mode(mode).parquet(progress)
         done = []
         step = self.chunk_days or max(1, len(todo))
         for n, start in enumerate(range(0, len(todo), step)):
             if stop_after_chunks is not None and n >= stop_after_chunks:
-                break
+                return done
             chunk = todo[start:start + step]
             part = rows.where(F.col("batch_date").isin(chunk))
             ent = ner(part, lexicon, keep=("batch_date", "ids")).persist()
@@ -137,8 +138,9 @@ class NerBackfill:
                 self._clear_unwritten(ent, chunk, written)
             finally:
                 ent.unpersist()
-            spark.createDataFrame([(d,) for d in chunk], "batch_date date").write.mode("append").parquet(self.progress_path)
+            record(chunk, "append")
             done.extend(chunk)
+        record([], "overwrite")
         return done
 
     def _clear_unwritten(self, ent: DataFrame, days: list, written: set) -> None:

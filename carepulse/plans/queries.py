@@ -149,13 +149,7 @@ def database_filter(spark: SparkSession, root: str, day: str = DEFAULT_DAY, data
 
 
 def _ingest_day(spark, root, day, feed, out, **kw) -> DataFrame:
-    out = S.job_dir(spark, f"ingest_{feed}_day", root, out)
-    dr = IJ.day_records(TB.feed_pages(spark, root), day)
-    flat = IJ.flat_feeds(dr, **kw)[feed].checkpoint()
-    IJ.write_day_files({feed: flat}, out, day)
-    filters = {k: kw[k] for k in ("lang", "databases") if k in kw}
-    IJ.write_quarantine(IJ.quarantine(dr, **filters), out)
-    return flat.drop("batch_date")
+    return IJ.ingest_feed(TB.feed_pages(spark, root), day, feed, S.job_dir(spark, f"ingest_{feed}_day", root, out), **kw)[0]
 
 
 def ingest_tweets_day(spark: SparkSession, root: str, day: str = DEFAULT_DAY, lang: str = "en",
@@ -188,7 +182,7 @@ def ingest_urls_strict(spark: SparkSession, root: str, day: str = "2024-04-06",
 def quarantine_malformed_records(spark: SparkSession, root: str, day: str = DEFAULT_DAY, out: str | None = None) -> DataFrame:
     """Pages and records the lenient ingest of a day set aside, with reasons."""
     q = IJ.quarantine(IJ.day_records(TB.feed_pages(spark, root), day))
-    IJ.write_quarantine(q, S.job_dir(spark, "quarantine", root, out))
+    IJ.write_quarantine(q, S.job_dir(spark, "quarantine", root, out), day)
     return q.select(*IJ.QUARANTINE_COLUMNS)
 
 
