@@ -52,9 +52,14 @@ def batch_file_name(day, feed: str = "tweets", strict: bool = False) -> Column:
     return F.concat(batch_key(day, feed, strict), F.lit(".csv"))
 
 
-def run_date_label(day, model: str) -> Column:
-    """``yyyyMMdd`` followed by the model name, labelling a result set."""
-    return F.concat(F.date_format(_day(day), "yyyyMMdd"), F.lit(model))
+def run_date_label(day, model) -> Column:
+    """``yyyyMMdd`` followed by the model name (a column or text), labelling a result set."""
+    return F.concat(F.date_format(_day(day), "yyyyMMdd"), model if isinstance(model, Column) else F.lit(model))
+
+
+def day_before(run_date) -> str:
+    """The batch day that a run on ``run_date`` processes, as ``yyyy-MM-dd``."""
+    return (_dt.date.fromisoformat(str(run_date)) - _dt.timedelta(days=1)).isoformat()
 
 
 _ISO_Z = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"

@@ -137,3 +137,19 @@ def comma_tweet_rows(files: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.get(F.col("f"), (F.col("_c") - 1).cast("int")).alias("contents"),
     )
     return rows, bad
+
+
+def reconcile(exported: DataFrame, ingested: DataFrame) -> DataFrame:
+    """Rows of two tables that pair off one to one, per ``batch_date``.
+
+    Both have ``batch_date`` and the same further columns, of text; null and empty text are
+    alike.  Returns ``batch_date, exported_rows, ingested_rows, matched_rows, missing_rows``
+    (ingested only) and ``extra_rows`` (exported only), with repeats.
+    """
+    names = [c for c in ingested.columns if c != "batch_date"]
+    # A digest stands for the row's text, so only a few bytes of each distinct row are shuffled.
+    row = F.unhex(F.sha2(F.to_json(F.array(*(F.coalesce(c, F.lit("")) for c in names))), 256)).alias("row")
+    side = lambda df, e, i: df.select("batch_date", row, F.lit(e).alias("e"), F.lit(i).alias("i"))
+    pairs = side(exported, 1, 0).unionByName(side(ingested, 0, 1)).groupBy("batch_date", "row").agg(F.sum("e").alias("e"), F.sum("i").alias("i"))
+    days = pairs.groupBy("batch_date").agg(F.sum("e").alias("exported_rows"), F.sum("i").alias("ingested_rows"), F.sum(F.least("e", "i")).alias("matched_rows"))
+    return days.select("*", (F.col("ingested_rows") - F.col("matched_rows")).alias("missing_rows"), (F.col("exported_rows") - F.col("matched_rows")).alias("extra_rows"))

@@ -26,6 +26,7 @@ from carepulse.operators import vectors as V
 from carepulse.operators import exports as EX
 from carepulse.operators import feeds as FD
 from carepulse.operators import lexicon as L
+from carepulse.operators import mentions as MN
 from carepulse.operators import models as M
 from carepulse.operators import text as TX
 from carepulse.plans import ingest_jobs as IJ
@@ -191,6 +192,23 @@ def daily_feed_ingest(spark: SparkSession, root: str, day: str = DEFAULT_DAY, ou
     return IJ.daily_ingest(spark, TB.feed_pages(spark, root), day, S.job_dir(spark, "daily_feed_ingest", root, out))
 
 
+def nightly_text_run(spark: SparkSession, root: str, run_date: str = "2024-04-11", lang: str = "en",
+                     databases=IN.DEFAULT_DATABASES, out: str | None = None) -> DataFrame:
+    """The nightly run from a run date alone: yesterday's tweets file, then all models' entities."""
+    from carepulse.plans import nightly as N
+
+    out = S.job_dir(spark, "nightly_text_run", root, out)
+    return N.nightly_run(TB.feed_pages(spark, root), TB.ner_lexicon(spark, root), run_date, out, lang=lang, databases=databases)
+
+
+def daily_ingest_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the landed daily exports against those that ingest derives from the same days' pages."""
+    files = TB.daily_exports(spark, root)
+    records, _ = EX.read_exports(files.select("*", F.lit("tweets").alias("feed"), F.lit("|").alias("sep")), "tweets", "|")
+    exported = records.join(files.select("file_id", "batch_date"), "file_id").select("batch_date", *IN.TWEET_COLUMNS)
+    return EX.reconcile(exported, IJ.flat_feeds(IJ.day_records(TB.feed_pages(spark, root), feed="tweets"))["tweets"])
+
+
 def backfill_ingest_range(spark: SparkSession, root: str, first_day: str = "2024-03-01",
                           last_day: str = "2024-05-30", out: str | None = None) -> DataFrame:
     """Daily tweet ingest over a day range into one store partitioned by day."""
@@ -278,6 +296,11 @@ def influencer_daily_ranking(spark: SparkSession, root: str, top: int = 20) -> D
     )
 
 
+def _host(url):
+    """Host of a web address in lower case; null for anything else."""
+    return F.when(url.startswith("http://") | url.startswith("https://"), F.lower(F.regexp_extract(url, r"^https?://([^/?#:]*)", 1)))
+
+
 def shared_url_counts(spark: SparkSession, root: str) -> DataFrame:
     """Shared links per day and host, with distinct pages."""
     recs = FD.feed_records(TB.feed_pages(spark, root), "urls")
@@ -285,7 +308,7 @@ def shared_url_counts(spark: SparkSession, root: str) -> DataFrame:
     links = recs.select("batch_date", r.alias("r")).where(F.col("r").startswith("http://") | F.col("r").startswith("https://"))
     links = links.select(
         "batch_date",
-        F.lower(F.regexp_extract("r", r"^https?://([^/?#:]*)", 1)).alias("host"),
+        _host(F.col("r")).alias("host"),
         F.regexp_extract("r", r"^([^?#]*)", 1).alias("page"),
     )
     return links.groupBy("batch_date", "host").agg(F.count(F.lit(1)).alias("links"), F.countDistinct("page").alias("pages"))
@@ -400,6 +423,54 @@ def publish_day_partition(spark: SparkSession, root: str, day1: str = "2024-04-1
     )
 
 
+def _lexicon(spark, root) -> DataFrame:
+    return L.load_lexicon_model(TB.ner_lexicon(spark, root))
+
+
+def drug_regimens(spark: SparkSession, root: str) -> DataFrame:
+    """Dosages, frequencies and routes that people state with each drug."""
+    return MN.drug_regimens(TB.tweet_rows(spark, root), _lexicon(spark, root))
+
+
+def drug_safety_signals(spark: SparkSession, root: str) -> DataFrame:
+    """Drugs named with a health problem, and how much more often than other drugs."""
+    return MN.drug_safety_signals(TB.tweet_rows(spark, root), _lexicon(spark, root))
+
+
+def entity_cooccurrence_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Tweets per day that mention two entities of different models together."""
+    return MN.entity_cooccurrence(TB.tweet_rows(spark, root), _lexicon(spark, root))
+
+
+def denied_problems(spark: SparkSession, root: str, cues=MN.DENIALS) -> DataFrame:
+    """How often each health problem is named, and how often denied, as in 'not a fever'."""
+    return MN.denied_problems(TB.tweet_rows(spark, root), _lexicon(spark, root), cues)
+
+
+def disease_opinion_leaders(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
+    """The accounts that most authors point to when they talk about each disease."""
+    return MN.disease_opinion_leaders(TB.tweet_rows(spark, root), _lexicon(spark, root), top)
+
+
+def disease_link_sources(spark: SparkSession, root: str) -> DataFrame:
+    """The sites that people cite when they talk about each disease."""
+    records = FD.feed_records(TB.feed_pages(spark, root), "urls")
+    hosts = records.select(JS.string_at(F.col("v"), "$.url").alias("link"), _host(JS.string_at(F.col("v"), "$.resolved_url")).alias("host")).where("link is not null and host is not null")
+    return MN.disease_link_sources(TB.tweet_rows(spark, root), _lexicon(spark, root), hosts)
+
+
+def database_disease_coverage(spark: SparkSession, root: str, lang: str = "en") -> DataFrame:
+    """Which topic databases supply the tweets about each disease."""
+    records = IN.filter_language(FD.feed_records(TB.feed_pages(spark, root), "tweets"), lang)
+    records = records.withColumn("database", JS.string_at(F.col("v"), "$.database")).where("database is not null")
+    return MN.database_disease_coverage(IN.flatten_tweets(records, keep=("database",)), _lexicon(spark, root))
+
+
+def deidentified_tweets(spark: SparkSession, root: str, key: str = "sample-key") -> DataFrame:
+    """All tweets with stable pseudonyms in place of authors and mentioned accounts."""
+    return MN.deidentified(TB.tweet_rows(spark, root), key)
+
+
 # --- flat tweet reports -----------------------------------------------------
 
 def approx_distinct_authors_day(spark: SparkSession, root: str) -> DataFrame:

@@ -26,6 +26,13 @@ SCHEMAS: dict[str, list[tuple[str, str]]] = {
         ("file_id", "bigint"), ("path", "string"), ("feed", "string"), ("sep", "string"),
         ("batch_date", "date"), ("landed_at", "timestamp_ntz"), ("body", "string"),
     ],
+    "daily_exports": [
+        ("file_id", "bigint"), ("path", "string"), ("batch_date", "date"),
+        ("landed_at", "timestamp_ntz"), ("body", "string"),
+    ],
+    "influencer_ranks": [
+        ("batch_date", "date"), ("influencer_name", "string"), ("ids", "string"), ("influencer_rank", "string"),
+    ],
     "ner_lexicon": [("model", "string"), ("term", "string"), ("label", "string")],
     "word_vectors": [("word", "string"), ("vector", "array<float>")],
     "model_weights": [
@@ -56,6 +63,14 @@ def export_files(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "export_files")
 
 
+def daily_exports(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "daily_exports")
+
+
+def influencer_ranks(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "influencer_ranks")
+
+
 def ner_lexicon(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "ner_lexicon")
 
