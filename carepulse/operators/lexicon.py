@@ -155,12 +155,23 @@ def entity_chunks(rows: DataFrame, model: DataFrame, keep=("ids",), clean: bool
     )
 
 
-def bio_tags(rows: DataFrame, model: DataFrame, keep=("ids",)) -> DataFrame:
-    """One row per non-null-text row with ``tags``: one BIO tag per token.
+def tag_array(matches: Column, n_tokens: Column) -> Column:
+    """One tag per token from the matches of one model, which are in text order and don't
+    overlap: those of the gaps and matches between, one after the other."""
+    outside = lambda n: F.array_repeat(F.lit("O"), F.greatest(n, F.lit(0)))
+    ends = F.concat(F.array(F.lit(0)), F.transform(matches, lambda x: x["i"] + x["k"]))
+    tagged = lambda x, start: F.concat(
+        outside(x["i"] - start), F.array(F.concat(F.lit("B-"), x["label"])), F.array_repeat(F.concat(F.lit("I-"), x["label"]), x["k"] - 1)
+    )
+    return F.concat(
+        F.flatten(F.zip_with(matches, F.slice(ends, F.lit(1), F.size(matches)), tagged)),
+        outside(n_tokens - F.element_at(ends, -1)),
+    )
 
-    Rows with no match get all ``'O'``; matched rows are joined back on their
-    ``row_uid``.
-    """
+
+def matched_tokens(rows: DataFrame, model: DataFrame, keep=()) -> DataFrame:
+    """``row_uid, keep..., contents, tokens, lw, ms`` of every row with non-null text;
+    ``ms`` is empty where nothing matches."""
     keep = tuple(keep)
     c = rows.where(F.col("contents").isNotNull()).withColumn("contents", T.strip_quotes(F.col("contents")))
     toks = (
@@ -169,16 +180,9 @@ def bio_tags(rows: DataFrame, model: DataFrame, keep=("ids",)) -> DataFrame:
         .withColumn("lw", F.transform("tokens", lambda t: F.lower(t["result"])))
     )
     m = match_rows(toks, model, ()).select("row_uid", "ms")
-    # Matches are in text order and don't overlap, so the tags are those of the gaps and
-    # matches between, one after the other.
-    outside = lambda n: F.array_repeat(F.lit("O"), F.greatest(n, F.lit(0)))
-    end = lambda k: F.coalesce(F.get("ms", k)["i"] + F.get("ms", k)["k"], F.lit(0))
-    tagged = lambda x, k: F.concat(
-        outside(x["i"] - end(k - 1)), F.array(F.concat(F.lit("B-"), x["label"])), F.array_repeat(F.concat(F.lit("I-"), x["label"]), x["k"] - 1)
-    )
-    joined = toks.join(m, "row_uid", "left").withColumn("ms", F.coalesce(F.col("ms"), F.array().cast(_MATCH_TYPE)))
-    return joined.select(
-        *keep,
-        "contents",
-        F.concat(F.flatten(F.transform("ms", tagged)), outside(F.size("tokens") - end(F.size("ms") - 1))).alias("tags"),
-    )
+    return toks.join(m, "row_uid", "left").withColumn("ms", F.coalesce(F.col("ms"), F.array().cast(_MATCH_TYPE)))
+
+
+def bio_tags(rows: DataFrame, model: DataFrame, keep=("ids",)) -> DataFrame:
+    """One row per non-null-text row with ``tags``: one BIO tag per token of the one model."""
+    return matched_tokens(rows, model, keep).select(*keep, "contents", tag_array(F.col("ms"), F.size("tokens")).alias("tags"))

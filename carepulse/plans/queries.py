@@ -697,6 +697,15 @@ def train_sentiment_model(spark: SparkSession, root: str) -> DataFrame:
     return m
 
 
+def train_entity_tagger(spark: SparkSession, root: str) -> DataFrame:
+    """Linear entity taggers of all models fitted on lexicon-tagged tweets, written as a weights table."""
+    from carepulse.operators import training as TR
+
+    m = TR.train_taggers(TB.tweet_rows(spark, root), _lexicon(spark, root), TB.word_vectors(spark, root)).checkpoint()
+    m.select("model", "label", "weights", "bias").write.parquet(f"{S.new_run_dir(spark, 'train_entity_tagger')}/model_weights")
+    return m
+
+
 def mention_graph_rank(spark: SparkSession, root: str) -> DataFrame:
     """PageRank of accounts in the mention graph of all tweets."""
     from carepulse.operators import graph as G

@@ -42,7 +42,7 @@ def test_drug_regimens(spark, table_dir, tweets):
         drugs = [c for c in chunks["posology"] if c[4] == "DRUG"]
         for s, b, e, detail, label in chunks["posology"]:
             near = [(max(x[1] - e, b - x[2]), x[1], x[3]) for x in drugs if x[0] == s]
-            if label != "DRUG" and near:
+            if label in ("DOSAGE", "FREQUENCY", "ROUTE") and near:
                 want[min(near)[2], label, detail] += 1
     assert counted(Q.drug_regimens(spark, table_dir), 3) == {k: (n,) for k, n in want.items()} != {}
 
