@@ -10,18 +10,25 @@ from pyspark.sql import functions as F
 
 # Usual notices of common licences.
 TEMPLATES: dict[str, tuple[str, ...]] = {
+    "AGPL-3.0": ("This work is licensed under the GNU Affero General Public License, version 3", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3"),
     "Apache-2.0": ("Licensed under the Apache License, Version 2.0", "you may not use this file except in compliance with the License"),
+    "BSD-2-Clause": ("Released under the BSD 2-Clause License",),
+    # Both BSD licences begin with the first of these.
     "BSD-3-Clause": ("Redistribution and use in source and binary forms, with or without modification, are permitted", "Released under the BSD 3-Clause License"),
     "CC-BY-4.0": ("This work is licensed under a Creative Commons Attribution 4.0 International License", "Licensed under CC BY 4.0"),
     "CC-BY-NC-4.0": ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", "Licensed under CC BY-NC 4.0"),
+    "CC-BY-SA-4.0": ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", "Licensed under CC BY-SA 4.0"),
     "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2"),
     "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3"),
+    "ISC": ("Licensed under the ISC License", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted"),
+    "LGPL-2.1": ("This work is licensed under the GNU Lesser General Public License, version 2.1", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 2.1"),
+    "LGPL-3.0": ("This work is licensed under the GNU Lesser General Public License, version 3", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3"),
     "MIT": ("Released under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
     "proprietary": ("All rights reserved",),
 }
 # Further licences known by identifier only, so that none is taken for its neighbour.
-IDENTIFIERS = ("AGPL-3.0", "BSD-2-Clause", "CC-BY-SA-4.0", "CC0-1.0", "ISC", "LGPL-2.1", "LGPL-3.0", "Unlicense")
+IDENTIFIERS = ("CC0-1.0", "Unlicense")
 # It says nothing about a licence that the same file names.
 _RESERVED = "proprietary"
 # Every notice of a licence has one of these words.
@@ -117,7 +124,7 @@ def scan_licenses(files: DataFrame, templates: DataFrame, least: float = 0.6) ->
     folder has several, the first by name counts.
 
     ``files`` needs ``path`` (parts separated by ``/``) and ``text``; further columns are
-    passed on.  Files without a path, a notice or a licensed folder get null.  Repeated
+    passed on, but for those that the two new ones replace.  Files without a path, a notice or a licensed folder get null.  Repeated
     rows are returned each.
     """
     found = notice_licenses(files.where("path is not null"), templates, least)
@@ -132,5 +139,5 @@ def scan_licenses(files: DataFrame, templates: DataFrame, least: float = 0.6) ->
         files.withColumn("_folder", folder)
         .join(own, F.col("path") == F.col("_path"), "left")
         .join(inherited.select(F.col("folder").alias("_above"), F.col("granted").alias("_granted")), F.col("_folder") == F.col("_above"), "left")
-        .select(*[files[c] for c in files.columns], F.coalesce("_own", "_granted").alias("license"), F.when(F.col("_own").isNotNull(), "notice").when(F.col("_granted").isNotNull(), "folder").alias("license_from"))
+        .select(*[files[c] for c in files.columns if c not in ("license", "license_from")], F.coalesce("_own", "_granted").alias("license"), F.when(F.col("_own").isNotNull(), "notice").when(F.col("_granted").isNotNull(), "folder").alias("license_from"))
     )

@@ -75,13 +75,14 @@ def fit_quality(labelled: DataFrame, shrink: float = 0.1) -> QualityModel:
 
     Spark sums products over all rows, and the driver sees two rows of sums.  Each
     class covariance is drawn by ``shrink`` towards the pooled variances, which
-    keeps it invertible.  A class without rows is taken as the other one.
+    keeps it invertible.  A class without rows is taken as the other one; without any
+    labelled row, both are alike and every document scores 0.5.  Repeated rows count each.
     """
     n = len(FEATURES)
     products = [F.sum(F.col(FEATURES[i]) * F.col(FEATURES[j])).alias(f"p{i}_{j}") for i in range(n) for j in range(i + 1)]
     rows = labelled.where("quality in (0, 1)").groupBy("quality").agg(F.count(F.lit(1)).alias("n"), *[F.sum(f).alias(f) for f in FEATURES], *products).collect()
     if not rows:
-        raise ValueError("no labelled documents")
+        return QualityModel((np.zeros(n),) * 2, (np.eye(n),) * 2, (0.0, 0.0))
     sums = {r.quality: r for r in rows}
     means, covariances, counts = {}, {}, {}
     for y, r in sums.items():

@@ -157,4 +157,6 @@ def quality_rules(documents: DataFrame, vocabulary: str | None = None, bands: Ma
     spelled = other & F.col("spelled") & within(*SPELLED) & (F.col("entropy") >= least(F.lit(SPELLED_ENTROPY)))
     fluent = spelled | (band & (F.col("entropy") >= least(varied)) & (F.col("byte_share") <= MOST_BYTES * wider))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & fluent).drop("lang", "spelled")
+    return measured.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), (~failed & fluent).alias("kept"),
+        "n_tokens", "chars_per_token", "byte_share", "entropy")

@@ -207,10 +207,10 @@ def remove_repeated_passages(documents: DataFrame, length: int = 100) -> DataFra
 
     A null text counts as empty, and texts shorter than ``length`` stay whole.
     Rows without a ``doc_id`` come back whole.  A row that repeats another with the
-    same ``doc_id`` is no earlier copy of it.  Further columns are passed on; the
-    names of the three new ones must be free.
+    same ``doc_id`` is no earlier copy of it.  Further columns are passed on, but for
+    those that the three new ones replace.
     """
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     found = repeated_windows(texts, length).groupBy(F.col("doc_id").alias("_of")).agg(F.collect_set(F.struct("start", "windows")).alias("_runs"))
     joined = documents.join(found, F.col("doc_id") == F.col("_of"), "left").withColumn("_cut", _without(length)(F.col("text").cast("string"), "_runs"))
-    return joined.select(*[documents[c] for c in documents.columns], "_cut.*")
+    return joined.select(*[documents[c] for c in documents.columns if c not in ("kept", "n_removed", "n_spans")], "_cut.*")

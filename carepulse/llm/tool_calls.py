@@ -15,8 +15,8 @@ from carepulse.llm.staging import written
 # What the value of a parameter of each declared type looks like as a VARIANT.
 _TYPES = {
     "string": "^(STRING|UUID|DATE|TIMESTAMP.*)$",
-    "integer": "^BIGINT$",
-    "number": "^(BIGINT|DOUBLE|FLOAT|DECIMAL.*)$",
+    "integer": "^(BIGINT|WHOLE)$",
+    "number": "^(BIGINT|WHOLE|DOUBLE|FLOAT|DECIMAL.*)$",
     "boolean": "^BOOLEAN$",
     "array": "^ARRAY<.*$",
     "object": "^OBJECT<.*$",
@@ -62,7 +62,9 @@ def argument_faults(calls: DataFrame, parameters: DataFrame) -> DataFrame:
     parsed = calls.withColumn("parsed", F.try_parse_json("arguments")).withColumn("given", F.from_json(F.when(F.col("parsed").isNotNull(), F.col("arguments")), "map<string,variant>"))
     joined = parsed.join(tools, "name", "left")
     value = lambda p: F.try_element_at("given", p["parameter"])
-    kind = lambda p: F.schema_of_variant(value(p))
+    # Numbers such as 5.0 and those of 20 digits are integers too.
+    whole = lambda v: F.schema_of_variant(v).rlike("^(DECIMAL|DOUBLE|FLOAT)") & (F.try_variant_get(v, "$", "double") % 1 == 0)
+    kind = lambda p: F.when(whole(value(p)), "WHOLE").otherwise(F.schema_of_variant(value(p)))
     fits = lambda p: F.coalesce(_is_of(p["type"], kind(p)), F.lit(False))
     given = F.map_keys("given")
     fault = (

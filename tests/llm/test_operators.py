@@ -320,3 +320,36 @@ def test_pipeline_stages(spark, docs, tmp_path):
     left = {r.doc_id for r in now.collect()}
     assert 0 in left and 3 not in left and 48 not in left
     assert corpus_pipeline.pack(spark, now, str(tmp_path)).select(F.count_distinct("doc_id")).first()[0] == len(left)
+
+
+def test_licences_are_told_from_their_neighbours(spark):
+    # Standard notices of the licences.
+    gnu = "This library is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    notices = {
+        gnu.format("Lesser General Public License", "2.1"): "LGPL-2.1", gnu.format("Lesser General Public License", "3"): "LGPL-3.0",
+        gnu.format("General Public License", "2"): "GPL-2.0", gnu.format("General Public License", "3"): "GPL-3.0", gnu.format("Affero General Public License", "3"): "AGPL-3.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "CC-BY-4.0",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that": "ISC",
+        "Released under the BSD 2-Clause License": "BSD-2-Clause",
+    }
+    files = spark.createDataFrame([(f"{k}.py", t, "old") for k, t in enumerate(notices)], "path string, text string, license string")
+    got = {r.path: r.license for r in licenses.scan_licenses(files, licenses.license_templates(spark)).collect()}
+    assert got == {f"{k}.py": name for k, name in enumerate(notices.values())}
+
+
+def test_whole_numbers_are_integers(spark):
+    given = {"5": None, "5.0": None, "12345678901234567890": None, "-0": None, "5.5": "argument of the wrong type", '"5"': "argument of the wrong type", "true": "argument of the wrong type"}
+    calls = spark.createDataFrame([("add", f'{{"x": {x}}}') for x in given], "name string, arguments string")
+    faults = tool_calls.argument_faults(calls, spark.createDataFrame([("add", "x", "integer", True)], "name string, parameter string, type string, required boolean"))
+    assert {r.arguments[6:-1]: r.fault for r in faults.collect()} == given
+
+
+def test_columns_of_the_same_names(spark, docs):
+    named = docs.selectExpr("doc_id", "text", "1 kept", "2 n_removed")
+    assert repeated_passages.remove_repeated_passages(named).columns == ["doc_id", "text", "kept", "n_removed", "n_spans"]
+
+
+def test_quality_without_labels(spark, docs, no_docs):
+    model = quality_classifier.fit_quality(quality_classifier.document_statistics(no_docs).selectExpr("*", "1 quality"))
+    assert {r.score for r in quality_classifier.score_quality(quality_classifier.document_statistics(docs), model).collect()} == {0.5}
