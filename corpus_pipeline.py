@@ -46,11 +46,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A character cut in two becomes a replacement character.
     """
-    text = F.make_valid_utf8(F.col("kept").cast("string"))
-    cut = remove_repeated_passages(docs).withColumn("text", F.when(F.col("n_removed") > 0, text).otherwise(F.col("text")))
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    # Apart from the operator's own columns, those of the documents may have any name.
+    cut = remove_repeated_passages(docs.select("doc_id", "text", F.struct(F.lit(True).alias("_row"), *others).alias("others")))
+    text = F.when(F.col("n_removed") > 0, F.make_valid_utf8(F.col("kept").cast("string"))).otherwise(F.col("text"))
+    cut = cut.withColumn("text", text).where("n_removed = 0 or text rlike '\\\\S'").select("doc_id", "text", "others.*")
     if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.where("n_removed = 0 or text rlike '\\\\S'").select(docs.columns)
+        cut = cut.withColumn("n_chars", F.coalesce(F.char_length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
+    return cut.select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
