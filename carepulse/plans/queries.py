@@ -713,6 +713,15 @@ def mention_graph_rank(spark: SparkSession, root: str) -> DataFrame:
     return G.mention_rank(TB.tweet_rows(spark, root))
 
 
+def influencer_rank_vs_mention_rank(spark: SparkSession, root: str) -> DataFrame:
+    """The vendor's influencer rank against the rank in each day's mention graph."""
+    from carepulse.operators import graph as G
+
+    vendor = TB.influencer_ranks(spark, root).select("batch_date", F.lower("ids").alias("handle"), _decimal(F.col("influencer_rank")).alias("influencer_rank"))
+    vendor = vendor.where("handle is not null and influencer_rank is not null").groupBy("batch_date", "handle").agg(F.min("influencer_rank").alias("influencer_rank"))
+    return G.rank_agreement(vendor, G.pagerank_by(G.mention_edges(TB.tweet_rows(spark, root), ["batch_date"]), "batch_date"))
+
+
 def near_duplicate_tweets(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of distinct tweet texts that are near copies."""
     from carepulse.operators import neardup as ND
