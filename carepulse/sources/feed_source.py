@@ -18,7 +18,9 @@ Options: ``feeds`` (comma list), ``first_day`` and ``last_day`` (inclusive),
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import os
+import urllib.error
 import urllib.parse
 import urllib.request
 
@@ -85,6 +87,22 @@ def _file_pages(root: str, feed: str, day: dt.date):
         yield (feed, day, int(name[:-5]) if name[:-5].isdigit() else 0, stamp, 200, body)
 
 
+def ask(url: str, feed: str, params: dict, token: str | None = None, timeout: float = 60,
+        opener=urllib.request.urlopen) -> tuple[int | None, str | None]:
+    """Status and body of one request to the API; a failed connection has neither."""
+    req = urllib.request.Request(f"{url.rstrip('/')}/{feed}?{urllib.parse.urlencode(params)}")
+    if token:
+        req.add_header("Authorization", f"Bearer {token}")
+    try:
+        with opener(req, timeout=timeout) as resp:
+            status, body = resp.status, resp.read()
+    except urllib.error.HTTPError as err:
+        status, body = err.code, err.read()
+    except (OSError, http.client.HTTPException):
+        return None, None
+    return status, None if status == 204 else body.decode("utf-8", "replace")
+
+
 def _http_pages(o: dict, feed: str, day: dt.date):
     params = {
         "start": f"{day.isoformat()}T00:00:00",
@@ -92,15 +110,6 @@ def _http_pages(o: dict, feed: str, day: dt.date):
         "databases": o.get("databases", ""),
         "language": o.get("language", "en"),
     }
-    req = urllib.request.Request(f"{o['url'].rstrip('/')}/{feed}?{urllib.parse.urlencode(params)}")
-    if o.get("token"):
-        req.add_header("Authorization", f"Bearer {o['token']}")
     stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    try:
-        with urllib.request.urlopen(req, timeout=float(o.get("timeout", "60"))) as resp:
-            status, body = resp.status, resp.read().decode("utf-8")
-    except urllib.error.HTTPError as err:
-        status, body = err.code, err.read().decode("utf-8", "replace")
-    if status == 204:
-        body = None
+    status, body = ask(o["url"], feed, params, o.get("token"), float(o.get("timeout", "60")))
     yield (feed, day, 0, stamp, status, body)
