@@ -10,7 +10,9 @@ overwrites.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepulse.functions import dates as D
@@ -21,7 +23,7 @@ from carepulse.plans.page_store import PageStore
 from carepulse.operators import ingest as IN
 from carepulse.operators import pages as P
 from carepulse.operators import sentiment as SE
-from carepulse.session import existing
+from carepulse.session import existing, work_root
 from carepulse.sources import tables as TB
 
 TWEET_ROWS_SCHEMA = ", ".join(f"{c} {t}" for c, t in TB.SCHEMAS["tweet_rows"])
@@ -116,25 +118,47 @@ def _read_batches(spark: SparkSession, out: str, schema: str) -> DataFrame:
 
 # --- daily counts with a lateness allowance ---------------------------------
 
-MICROS_PER_DAY = 86_400_000_000
+VERSION = "page_cursor bigint, fetch_id bigint, fetched_at timestamp_ntz, days array<struct<event_date:date,records:bigint>>"
+
+
+def _page_versions(batch: DataFrame) -> DataFrame:
+    """One row per usable fetch of tweets, with its number of records per posting day."""
+    tweets = batch.where(F.col("feed") == "tweets").dropDuplicates(["fetch_id"])
+    usable = P.classify(tweets).where(F.col("status") == "usable")
+    day = D.micros_to_date(D.event_micros(JS.text_at(F.col("record"), "$.timestamp")))
+    per_day = P.explode_records(usable).groupBy("fetch_id", day.alias("event_date")).agg(F.count(F.lit(1)).alias("records"))
+    days = per_day.where("event_date is not null").groupBy("fetch_id").agg(F.collect_list(F.struct("event_date", "records")).alias("days"))
+    return usable.select("page_cursor", "fetch_id", "fetched_at").join(days, "fetch_id", "left").select(
+        "page_cursor", "fetch_id", "fetched_at", F.coalesce("days", F.array()).alias("days"))
+
+
+def _counted(versions: DataFrame, allowance_days: int) -> DataFrame:
+    """``versions`` with only those days for which each is the latest on-time version of
+    its page: fetched before the day's allowance ends, and the next version is not."""
+    later = Window.partitionBy("page_cursor").orderBy("fetched_at", "fetch_id")
+    end = lambda d: F.date_add(d["event_date"], allowance_days).cast("timestamp_ntz")
+    return versions.withColumn("_next", F.lead("fetched_at").over(later)).withColumn("days", F.filter(
+        "days", lambda d: (F.col("fetched_at") < end(d)) & (F.col("_next").isNull() | (F.col("_next") >= end(d))))).drop("_next")
 
 
 def daily_counts_late_cutoff(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                             files_per_batch: int | None = None, allowance_days: int = 3) -> DataFrame:
+                             files_per_batch: int | None = None, allowance_days: int = 3,
+                             arrival_delay: dt.timedelta = dt.timedelta(0)) -> DataFrame:
     """Tweet records per posting day, counting only page versions fetched before
     ``event day + allowance_days`` (00:00), and per page only its latest such
-    usable version.
+    usable version, even if that one has no record of the day.
 
-    State is a table of (page_cursor, event_date) -> latest on-time version and
-    its record count, merged by maximum (idempotent, order-free).  Once the
-    largest ``fetched_at`` seen passes a day's allowance, the day's count is
-    final: it moves to the results table and its state rows are dropped.
+    Pages may arrive in any order, but none after a page that was fetched more than
+    ``arrival_delay`` later; one that does is ignored.  The clock is therefore the latest
+    ``fetched_at`` seen less that delay.  Once it passes a day's allowance, the day's
+    count is final: it moves to the results table and leaves the state.  State holds page
+    versions that have open days or that an older version may still arrive behind.
 
     Each batch writes its state, results and clock under its own id and reads only
     those of earlier batches, so a batch that is run again gives the same.
     """
     state_path, final_path, clock_path = f"{out}/state", f"{out}/final", f"{out}/clock"
-    state_schema = "page_cursor bigint, event_date date, fetched_at timestamp_ntz, fetch_id bigint, records bigint"
+    counts = "event_date date, records bigint"
 
     def read_or_empty(path, schema):
         schema = f"{schema}, batch bigint"
@@ -142,47 +166,36 @@ def daily_counts_late_cutoff(spark: SparkSession, landing: str, out: str, checkp
         return found if found is not None else spark.createDataFrame([], schema)
 
     def last_clock(before: int | None = None) -> tuple:
-        """Number and watermark of the last finished batch."""
-        clocks = read_or_empty(clock_path, "watermark timestamp_ntz")
-        last = (clocks if before is None else clocks.where(F.col("batch") < before)).agg(F.max(F.struct("batch", "watermark"))).first()[0]
-        return (last.batch, last.watermark) if last else (-1, None)
+        """Number and clock of the last finished batch."""
+        clocks = read_or_empty(clock_path, "clock timestamp_ntz")
+        last = (clocks if before is None else clocks.where(F.col("batch") < before)).agg(F.max(F.struct("batch", "clock"))).first()[0]
+        return (last.batch, last.clock) if last else (-1, None)
 
     def state_of(batch: int) -> DataFrame:
-        return read_or_empty(state_path, state_schema).where(F.col("batch") == batch).drop("batch")
+        return read_or_empty(state_path, VERSION).where(F.col("batch") == batch).drop("batch")
+
+    def per_day(versions: DataFrame) -> DataFrame:
+        return versions.select(F.inline("days")).groupBy("event_date").agg(F.sum("records").alias("records"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tweets = batch.where(F.col("feed") == "tweets").dropDuplicates(["fetch_id"])
-        usable = P.classify(tweets).where(F.col("status") == "usable")
-        recs = P.explode_records(usable).join(usable.select("fetch_id", "page_cursor", "fetched_at"), "fetch_id")
-        ev = recs.select(
-            "page_cursor", "fetch_id", "fetched_at",
-            D.micros_to_date(D.event_micros(JS.text_at(F.col("record"), "$.timestamp"))).alias("event_date"),
-        ).where(F.col("event_date").isNotNull())
-        limit = F.date_add("event_date", allowance_days).cast("timestamp_ntz")
-        versions = ev.where(F.col("fetched_at") < limit).groupBy("page_cursor", "event_date", "fetched_at", "fetch_id").agg(
-            F.count(F.lit(1)).alias("records")
-        )
-        last, clock = last_clock(batch_id)
+        last, before = last_clock(batch_id)
         seen = batch.agg(F.max("fetched_at")).first()[0]
-        wm = max([t for t in (clock, seen) if t is not None], default=None)
-        if wm is None:
+        if seen is None:
             return
-        finals = read_or_empty(final_path, "event_date date, records bigint").where(F.col("batch") < batch_id).select("event_date").distinct()
-        state = state_of(last)
-        merged = (
-            state.unionByName(versions.join(finals, "event_date", "left_anti"))
-            .groupBy("page_cursor", "event_date")
-            .agg(F.max(F.struct("fetched_at", "fetch_id", "records")).alias("v"))
-            .select("page_cursor", "event_date", "v.fetched_at", "v.fetch_id", "v.records")
-        )
-        done = F.date_add("event_date", allowance_days).cast("timestamp_ntz") <= F.lit(wm)
-        merged = merged.withColumn("_done", done).checkpoint()
-        (merged.where("_done").groupBy("event_date").agg(F.sum("records").alias("records"))
-         .write.mode("overwrite").parquet(f"{final_path}/batch={batch_id}"))
-        merged.where(~F.col("_done")).drop("_done").write.mode("overwrite").parquet(f"{state_path}/batch={batch_id}")
-        spark.createDataFrame([(wm,)], "watermark timestamp_ntz").write.mode("overwrite").parquet(f"{clock_path}/batch={batch_id}")
-
+        now = max(t for t in (before, seen - arrival_delay) if t is not None)
+        time = lambda t: F.lit(t.isoformat()).cast("timestamp_ntz")
+        if before is not None:
+            batch = batch.where(F.col("fetched_at") >= time(before))
+        known = state_of(last).unionByName(_page_versions(batch)).dropDuplicates(["page_cursor", "fetched_at", "fetch_id"])
+        versions = _counted(known, allowance_days).checkpoint()
+        final = lambda d: F.date_add(d["event_date"], allowance_days).cast("timestamp_ntz") <= time(now)
+        per_day(versions.withColumn("days", F.filter("days", final))).write.mode("overwrite").parquet(f"{final_path}/batch={batch_id}")
+        (versions.withColumn("days", F.filter("days", lambda d: ~final(d)))
+         .where((F.size("days") > 0) | (F.col("fetched_at") >= time(now)))
+         .write.mode("overwrite").parquet(f"{state_path}/batch={batch_id}"))
+        spark.createDataFrame([(now,)], "clock timestamp_ntz").write.mode("overwrite").parquet(f"{clock_path}/batch={batch_id}")
+
+    work_root(spark)
     run(read_landing(spark, landing, PAGES_SCHEMA, files_per_batch), handle, checkpoint, "daily_counts_late_cutoff")
-    final = read_or_empty(final_path, "event_date date, records bigint").select("event_date", "records")
-    pending = state_of(last_clock()[0]).groupBy("event_date").agg(F.sum("records").alias("records"))
-    return final.unionByName(pending).groupBy("event_date").agg(F.sum("records").cast("bigint").alias("records"))
+    final = read_or_empty(final_path, counts).select("event_date", "records")
+    return final.unionByName(per_day(state_of(last_clock()[0]))).groupBy("event_date").agg(F.sum("records").cast("bigint").alias("records"))
