@@ -70,12 +70,15 @@ def candidate_ngrams(toks: Column, lw: Column, n_max: int) -> Column:
     return F.filter(F.flatten(F.transform(toks, at)), lambda c: c["key"].isNotNull())
 
 
-def _pick_leftmost_longest(ms: Column) -> Column:
-    """Greedy scan over matches sorted by (model, start, longest first)."""
+def pick_leftmost_longest(ms: Column, match_type: str = _MATCH_TYPE) -> Column:
+    """Greedy scan over matches sorted by (model, start, longest first).
+
+    A match of ``match_type`` has at least ``model``, its first token ``i`` and its length ``k``.
+    """
     init = F.struct(
         F.lit(None).cast("string").alias("model"),
         F.lit(0).alias("nf"),
-        F.array().cast(_MATCH_TYPE).alias("out"),
+        F.array().cast(match_type).alias("out"),
     )
 
     def step(acc, x):
@@ -134,7 +137,7 @@ def match_rows(toks: DataFrame, model: DataFrame, keep=(), n_max: int | None = N
             )
         ).alias("ms"),
     )
-    return grouped.withColumn("ms", _pick_leftmost_longest(F.col("ms")))
+    return grouped.withColumn("ms", pick_leftmost_longest(F.col("ms")))
 
 
 def entity_chunks(rows: DataFrame, model: DataFrame, keep=("ids",), clean: bool = True) -> DataFrame:

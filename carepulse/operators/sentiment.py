@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carepulse.operators import lexicon as L
 from carepulse.operators import vectors as V
 from carepulse.session import bounded_broadcast
 
@@ -32,6 +33,12 @@ def label(p) -> F.Column:
     return F.when(p >= POSITIVE_AT, "positive").when(p <= NEGATIVE_AT, "negative").otherwise("neutral")
 
 
+def probability(total, known, b: float) -> F.Column:
+    """Of a positive document, from the sum and number of its known words' scores."""
+    z = F.when(known > 0, total / known).otherwise(F.lit(0.0)) + F.lit(b)
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
+
+
 def score_documents(rows: DataFrame, vectors: DataFrame, weights: DataFrame, model: str = "sentiment",
                     keep=(), document: bool = True) -> DataFrame:
     """``row_uid, keep..., [document], p, sentiment`` for rows with non-empty cleaned text."""
@@ -62,9 +69,7 @@ def score_tokenized(toks: DataFrame, word_score: DataFrame, b: float, keep=(), d
     if document:
         g = toks.select("row_uid", F.col("contents").alias("document")).join(g, "row_uid")
         cols.append("document")
-    z = F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n")).otherwise(F.lit(0.0)) + F.lit(b)
-    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
-    return g.select(*cols, p.alias("p")).withColumn("sentiment", label(F.col("p")))
+    return g.select(*cols, probability(F.col("_sum"), F.col("_n"), b).alias("p")).withColumn("sentiment", label(F.col("p")))
 
 
 def sentiment_job(rows: DataFrame, vectors: DataFrame, weights: DataFrame, keep=()) -> DataFrame:
@@ -81,3 +86,27 @@ def sentiment_job(rows: DataFrame, vectors: DataFrame, weights: DataFrame, keep=
 def sentiment_labels(rows: DataFrame, vectors: DataFrame, weights: DataFrame, keep=()) -> DataFrame:
     """``keep..., sentiment`` of the daily job's rows, without carrying the text."""
     return score_documents(rows, vectors, weights, keep=keep, document=False).select(*keep, "sentiment")
+
+
+def mention_sentiment(rows: DataFrame, lexicon: DataFrame, vectors: DataFrame, weights: DataFrame, keep=()) -> DataFrame:
+    """``keep..., model, chunk, sentiment``: each entity mention with the label of its text.
+
+    ``lexicon`` is a clean lookup.  Terms and word scores are one table, so every text is
+    tokenized and looked up once, and only its matches and two numbers are grouped, not the text.
+    """
+    scores, b = word_scores(vectors, weights)
+    terms = lexicon.groupBy(F.col("term").alias("key")).agg(F.collect_list("model").alias("models"))
+    known = bounded_broadcast(terms.join(scores.withColumnRenamed("word", "key"), "key", "full"), row_bytes=128)
+    toks = L.tokenized_rows(rows, keep)
+    spans = L.candidate_ngrams(F.col("tokens"), F.col("lw"), max(L.max_term_words(lexicon), 1))
+    hits = toks.select("row_uid", *keep, "contents", F.explode(spans).alias("c")).select("row_uid", *keep, "contents", "c.*").join(known, "key")
+    chunk = F.substring("contents", F.col("begin") + 1, F.col("end") - F.col("begin") + 1)
+    matches = F.transform("models", lambda m: F.struct(
+        m.alias("model"), F.col("i"), (-F.col("k")).alias("nk"), F.col("k"), chunk.alias("chunk")))
+    score = F.when(F.col("k") == 1, F.col("ws"))
+    found = hits.groupBy("row_uid", *keep).agg(
+        F.sort_array(F.flatten(F.collect_list(matches))).alias("ms"), F.sum(score).alias("total"), F.count(score).alias("known"))
+    chosen = L.pick_leftmost_longest(F.col("ms"), "array<struct<model:string,i:int,nk:int,k:int,chunk:string>>")
+    return found.where(F.size("ms") > 0).select(
+        *keep, label(probability(F.col("total"), F.col("known"), b)).alias("sentiment"), F.explode(chosen).alias("m")
+    ).select(*keep, "m.model", "m.chunk", "sentiment")

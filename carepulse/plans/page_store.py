@@ -57,10 +57,10 @@ class PageStore:
         stored = self._stored(spark)
         both = b if stored is None else stored.where(F.col("bucket").isin(touched)).unionByName(b)
         merged = P.latest_pages(both.drop("bucket")).withColumn("bucket", self._bucket()).checkpoint()
-        # Sorted by day inside each bucket, so Parquet row-group statistics let
-        # day lookups (the streaming ingest's re-reads) skip other days.
+        # Large buckets are split among tasks.  Rows are sorted by day, so Parquet row-group
+        # statistics let day lookups (the streaming ingest's re-reads) skip other days.
         (
-            merged.repartition("bucket").sortWithinPartitions("batch_date", "page_cursor")
+            merged.hint("rebalance", "bucket").sortWithinPartitions("bucket", "batch_date", "page_cursor")
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket").parquet(self.data)
         )

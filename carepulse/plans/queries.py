@@ -551,24 +551,9 @@ def sentiment_agreement(spark: SparkSession, root: str) -> DataFrame:
 
 def entity_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Mentions per day, model, entity and the sentiment of the carrying tweet."""
-    base = (
-        TB.tweet_rows(spark, root)
-        .withColumn("contents", T.strip_quotes(F.col("contents")))
-        .where(F.col("contents") != "")
-        .select("batch_date", "contents", F.monotonically_increasing_id().alias("row_uid"))
-    )
-    toks = L.tokenized_rows(base, keep=("batch_date",))
-    m = L.match_rows(toks, J.lexicon_models(TB.ner_lexicon(spark, root)), keep=("batch_date",))
-    chunks = m.select("row_uid", "batch_date", "contents", F.explode("ms").alias("x")).select(
-        "row_uid", "batch_date", F.col("x.model").alias("model"),
-        F.substring("contents", F.col("x.begin") + 1, F.col("x.end") - F.col("x.begin") + 1).alias("chunk"),
-    )
-    ws, b = SE.word_scores(TB.word_vectors(spark, root), TB.model_weights(spark, root))
-    # Word scores need no offsets: the same rows (same ids) split by the plain tokenizer.
-    words = S.spread(base, "row_uid").withColumn("words", F.transform(T.token_texts(F.col("contents")), F.lower))
-    labels = SE.score_tokenized(words, ws, b, document=False).select("row_uid", "sentiment")
-    j = chunks.join(labels, "row_uid")
-    return A.with_entity(j).groupBy("batch_date", "model", "entity", "sentiment").agg(F.count(F.lit(1)).alias("mentions"))
+    mentions = SE.mention_sentiment(TB.tweet_rows(spark, root), J.lexicon_models(TB.ner_lexicon(spark, root)),
+                                    TB.word_vectors(spark, root), TB.model_weights(spark, root), keep=("batch_date",))
+    return A.with_entity(mentions).groupBy("batch_date", "model", "entity", "sentiment").agg(F.count(F.lit(1)).alias("mentions"))
 
 
 def unknown_word_rate(spark: SparkSession, root: str) -> DataFrame:
