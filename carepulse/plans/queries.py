@@ -28,6 +28,7 @@ from carepulse.operators import feeds as FD
 from carepulse.operators import lexicon as L
 from carepulse.operators import mentions as MN
 from carepulse.operators import models as M
+from carepulse.operators import similar as SI
 from carepulse.operators import text as TX
 from carepulse.plans import ingest_jobs as IJ
 from carepulse.plans import jobs as J
@@ -556,6 +557,13 @@ def entity_sentiment(spark: SparkSession, root: str) -> DataFrame:
     return A.with_entity(mentions).groupBy("batch_date", "model", "entity", "sentiment").agg(F.count(F.lit(1)).alias("mentions"))
 
 
+def similar_earlier_tweets(spark: SparkSession, root: str, day: str = DEFAULT_DAY, load_encoder=None) -> DataFrame:
+    """The five earlier texts closest in meaning to each of a day's; by default texts are
+    encoded as the mean vector of their words."""
+    load_encoder = load_encoder or SI.mean_vector_encoder(TB.word_vectors(spark, root))
+    return SI.similar_earlier(TB.tweet_rows(spark, root), day, load_encoder)
+
+
 def unknown_word_rate(spark: SparkSession, root: str) -> DataFrame:
     """Tokens without a word vector per batch day."""
     return V.unknown_word_rate(TB.tweet_rows(spark, root), TB.word_vectors(spark, root))
