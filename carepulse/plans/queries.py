@@ -32,6 +32,7 @@ from carepulse.operators import similar as SI
 from carepulse.operators import text as TX
 from carepulse.plans import ingest_jobs as IJ
 from carepulse.plans import jobs as J
+from carepulse.plans import restatements as RS
 from carepulse.sources import csv as C
 from carepulse.sources import tables as TB
 
@@ -557,6 +558,11 @@ def entity_sentiment(spark: SparkSession, root: str) -> DataFrame:
     return A.with_entity(mentions).groupBy("batch_date", "model", "entity", "sentiment").agg(F.count(F.lit(1)).alias("mentions"))
 
 
+def entity_count_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's entity counts as first reported and after late and re-fetched pages."""
+    return RS.entity_count_restatements(TB.feed_pages(spark, root), TB.ner_lexicon(spark, root))
+
+
 def similar_earlier_tweets(spark: SparkSession, root: str, day: str = DEFAULT_DAY, load_encoder=None) -> DataFrame:
     """The five earlier texts closest in meaning to each of a day's; by default texts are
     encoded as the mean vector of their words."""
