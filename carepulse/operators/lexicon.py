@@ -7,10 +7,9 @@ Matching is leftmost-longest within a sentence and case-insensitive.  The plan:
 2. explode the candidates and equi-join them to the lexicon on the n-gram
    text -- a broadcast hash join when the lexicon is small enough (checked),
    else a shuffle join -- so lookups are hashed, never scanned;
-3. group the few matches per row (partial aggregation runs map-side, so only
-   one record per matched row, with its text, crosses the shuffle) and pick
-   leftmost-longest, non-overlapping matches per model with one ``aggregate``
-   pass.
+3. group the few matches per row and pick leftmost-longest, non-overlapping
+   matches per model with one ``aggregate`` pass.  A row's text travels with
+   its first candidate only, so a long text is not copied for each of its tokens.
 
 The matches of a model are exactly its chunks: every match starts with ``B-``
 and matches never overlap or cross sentences.
@@ -112,6 +111,14 @@ def tokenized_rows(rows: DataFrame, keep=(), clean: bool = True) -> DataFrame:
     )
 
 
+def candidate_rows(toks: DataFrame, n_max: int, keep=()) -> DataFrame:
+    """``row_uid, row, i, k, key, sentence, begin, end`` per candidate span; ``row`` holds
+    ``keep..., contents`` at a row's first candidate and is null at the others."""
+    spans = candidate_ngrams(F.col("tokens"), F.col("lw"), max(n_max, 1))
+    exploded = toks.select("row_uid", *keep, "contents", F.posexplode(spans).alias("_pos", "c"))
+    return exploded.select("row_uid", F.when(F.col("_pos") == 0, F.struct(*keep, "contents")).alias("row"), "c.*")
+
+
 def match_rows(toks: DataFrame, model: DataFrame, keep=(), n_max: int | None = None) -> DataFrame:
     """Selected matches per row: ``row_uid, keep..., contents, ms`` where ``ms``
     is the array of chosen spans (``model, i, k, label, sentence, begin, end``).
@@ -120,23 +127,12 @@ def match_rows(toks: DataFrame, model: DataFrame, keep=(), n_max: int | None = N
     """
     n_max = n_max if n_max is not None else max_term_words(model)
     lex = bounded_broadcast(model.select(F.col("term").alias("key"), "model", "label"), row_bytes=96)
-    cands = toks.select(
-        "row_uid", *keep, "contents",
-        F.explode(candidate_ngrams(F.col("tokens"), F.col("lw"), max(n_max, 1))).alias("c"),
-    ).select("row_uid", *keep, "contents", "c.*")
-    hits = cands.join(lex, "key")
-    # collect_list makes this an object-hash aggregation, which also carries the
-    # row's text: only rows with a match ship their text, once, across the shuffle.
+    hits = candidate_rows(toks, n_max, keep).join(lex, "key", "left").where("model is not null or row is not null")
+    match = F.struct("model", "i", (-F.col("k")).alias("nk"), "k", "label", "sentence", "begin", "end")
     grouped = hits.groupBy("row_uid").agg(
-        *[F.any_value(c).alias(c) for c in (*keep, "contents")],
-        F.sort_array(
-            F.collect_list(
-                F.struct(
-                    "model", "i", (-F.col("k")).alias("nk"), "k", "label", "sentence", "begin", "end",
-                )
-            )
-        ).alias("ms"),
-    )
+        F.any_value("row", F.lit(True)).alias("row"),
+        F.sort_array(F.collect_list(F.when(F.col("model").isNotNull(), match))).alias("ms"),
+    ).where(F.size("ms") > 0).select("row_uid", "row.*", "ms")
     return grouped.withColumn("ms", pick_leftmost_longest(F.col("ms")))
 
 

@@ -92,21 +92,21 @@ def mention_sentiment(rows: DataFrame, lexicon: DataFrame, vectors: DataFrame, w
     """``keep..., model, chunk, sentiment``: each entity mention with the label of its text.
 
     ``lexicon`` is a clean lookup.  Terms and word scores are one table, so every text is
-    tokenized and looked up once, and only its matches and two numbers are grouped, not the text.
+    tokenized and looked up once.  Its matches and two numbers are grouped; the text comes along once.
     """
     scores, b = word_scores(vectors, weights)
     terms = lexicon.groupBy(F.col("term").alias("key")).agg(F.collect_list("model").alias("models"))
     known = bounded_broadcast(terms.join(scores.withColumnRenamed("word", "key"), "key", "full"), row_bytes=128)
     toks = L.tokenized_rows(rows, keep)
-    spans = L.candidate_ngrams(F.col("tokens"), F.col("lw"), max(L.max_term_words(lexicon), 1))
-    hits = toks.select("row_uid", *keep, "contents", F.explode(spans).alias("c")).select("row_uid", *keep, "contents", "c.*").join(known, "key")
-    chunk = F.substring("contents", F.col("begin") + 1, F.col("end") - F.col("begin") + 1)
+    hits = L.candidate_rows(toks, L.max_term_words(lexicon), keep).join(known, "key", "left").where("models is not null or ws is not null or row is not null")
     matches = F.transform("models", lambda m: F.struct(
-        m.alias("model"), F.col("i"), (-F.col("k")).alias("nk"), F.col("k"), chunk.alias("chunk")))
+        m.alias("model"), F.col("i"), (-F.col("k")).alias("nk"), F.col("k"), F.col("begin"), F.col("end")))
     score = F.when(F.col("k") == 1, F.col("ws"))
-    found = hits.groupBy("row_uid", *keep).agg(
-        F.sort_array(F.flatten(F.collect_list(matches))).alias("ms"), F.sum(score).alias("total"), F.count(score).alias("known"))
-    chosen = L.pick_leftmost_longest(F.col("ms"), "array<struct<model:string,i:int,nk:int,k:int,chunk:string>>")
+    found = hits.groupBy("row_uid").agg(
+        F.any_value("row", F.lit(True)).alias("row"), F.sort_array(F.flatten(F.collect_list(matches))).alias("ms"),
+        F.sum(score).alias("total"), F.count(score).alias("known"))
+    chosen = L.pick_leftmost_longest(F.col("ms"), "array<struct<model:string,i:int,nk:int,k:int,begin:int,end:int>>")
+    chunk = F.substring("contents", F.col("m.begin") + 1, F.col("m.end") - F.col("m.begin") + 1)
     return found.where(F.size("ms") > 0).select(
-        *keep, label(probability(F.col("total"), F.col("known"), b)).alias("sentiment"), F.explode(chosen).alias("m")
-    ).select(*keep, "m.model", "m.chunk", "sentiment")
+        "row.*", label(probability(F.col("total"), F.col("known"), b)).alias("sentiment"), F.explode(chosen).alias("m")
+    ).select(*keep, "m.model", chunk.alias("chunk"), "sentiment")

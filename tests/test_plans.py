@@ -79,3 +79,12 @@ def test_large_model_falls_back_to_shuffle_join(spark, sf001):
         spark.conf.unset("carepulse.broadcast.maxBytes")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_a_text_travels_with_one_of_its_candidate_spans(spark):
+    from carepulse.operators import lexicon as L
+
+    rows = spark.createDataFrame([("@a", "a b c " * 50), ("@b", "a fever")], "ids string, contents string")
+    spans = L.candidate_rows(L.tokenized_rows(rows, ("ids",)), 2, ("ids",))
+    assert spans.count() > 290
+    assert sorted(r.row.ids for r in spans.where("row is not null").collect()) == ["@a", "@b"]
