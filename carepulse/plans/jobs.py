@@ -3,7 +3,8 @@
 Entity extraction tokenizes once and tags with every model in the same pass
 (the lexicon table holds all models), so a day's input is scanned once however
 many models run.  Results are published per export name and day as pipe CSV;
-a day is replaced whole, so reruns never add copies.
+a day is replaced whole, so reruns never add copies.  The files repeat a text for each of
+its chunks, so they are compressed (gzip, which CSV readers open by the file name).
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse.operators import lexicon as L
-from carepulse.session import existing, work_root
+from carepulse.session import existing, new_run_dir
 from carepulse.sources import csv as C
 
 ENTITY_HEADER = ["IDs", "Contents", "chunk", "ner_label"]
@@ -43,7 +44,7 @@ def day_str(day) -> str:
 def publish_day(df: DataFrame, root: str, export: str, day) -> str:
     """Replace ``<root>/<export>/<day>/`` with ``df`` as pipe CSV with header."""
     path = f"{root}/{export}/{day_str(day)}"
-    C.write_csv(df.select("ids", "contents", "chunk", "ner_label"), path, sep="|", header_names=ENTITY_HEADER)
+    C.write_csv(df.select("ids", "contents", "chunk", "ner_label"), path, sep="|", header_names=ENTITY_HEADER, compression="gzip")
     return path
 
 
@@ -61,11 +62,13 @@ def read_published(spark: SparkSession, root: str, export: str, days) -> DataFra
 def publish_models(entities: DataFrame, root: str, day, models=L.MODELS) -> DataFrame:
     """Publish each model's rows of one day under its export name; returns the rows.
 
-    They are computed once, into the shared checkpoint folder, for all writes and
-    the caller.
+    They are computed once, into a compressed table in the shared folder, for all writes
+    and the caller.
     """
-    work_root(entities.sparkSession)
-    rows = entities.checkpoint()
+    spark = entities.sparkSession
+    path = new_run_dir(spark, "published_entities")
+    entities.write.option("compression", "zstd").parquet(path)
+    rows = spark.read.schema(entities.schema).parquet(path)
     for m in models:
         publish_day(rows.where(F.col("model") == m), root, L.EXPORT_NAMES[m], day)
     return rows
@@ -80,7 +83,7 @@ def publish_range(entities: DataFrame, root: str) -> str:
     )
     # write_csv adds a REBALANCE on the partition columns: adaptive execution
     # groups each day's rows into few files and splits a hot day over tasks.
-    C.write_csv(out, root, sep="|", header_names=ENTITY_HEADER, partition_by=("export", "batch_date"), dynamic=True)
+    C.write_csv(out, root, sep="|", header_names=ENTITY_HEADER, partition_by=("export", "batch_date"), dynamic=True, compression="gzip")
     return root
 
 

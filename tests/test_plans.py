@@ -88,3 +88,14 @@ def test_a_text_travels_with_one_of_its_candidate_spans(spark):
     spans = L.candidate_rows(L.tokenized_rows(rows, ("ids",)), 2, ("ids",))
     assert spans.count() > 290
     assert sorted(r.row.ids for r in spans.where("row is not null").collect()) == ["@a", "@b"]
+
+
+def test_published_chunks_of_a_long_text_take_little_space(spark, tmp_path):
+    text = " ".join(f"word{i}" for i in range(2000))
+    chunks = spark.range(2000).selectExpr("'@a' ids", f"'{text}' contents", "concat('word', id) chunk", "'DISEASE' ner_label", "'diseases' model")
+    rows = J.publish_models(chunks, str(tmp_path), "2024-04-10", ["diseases"])
+    files = [f for f in tmp_path.rglob("part-*") if f.is_file()]
+    assert sum(f.stat().st_size for f in files) < 100 * len(text)
+    stored = J.read_published(spark, str(tmp_path), "disease_ner_result", ["2024-04-10"])
+    assert sorted(r.chunk for r in stored.collect()) == sorted(r.chunk for r in rows.collect())
+    assert {r.contents for r in stored.select("contents").distinct().collect()} == {text}
