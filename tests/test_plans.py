@@ -99,3 +99,8 @@ def test_published_chunks_of_a_long_text_take_little_space(spark, tmp_path):
     stored = J.read_published(spark, str(tmp_path), "disease_ner_result", ["2024-04-10"])
     assert sorted(r.chunk for r in stored.collect()) == sorted(r.chunk for r in rows.collect())
     assert {r.contents for r in stored.select("contents").distinct().collect()} == {text}
+
+
+def test_token_vectors_are_grouped_without_the_text(spark, sf001):
+    p = plan(Q.token_embeddings(spark, sf001))
+    assert "collect_list" in p and "any_value(contents" not in p
