@@ -10,6 +10,7 @@ Matching is leftmost-longest within a sentence and case-insensitive.  The plan:
 3. group the few matches per row and pick leftmost-longest, non-overlapping
    matches per model with one ``aggregate`` pass.  A row's text travels with
    its first candidate only, so a long text is not copied for each of its tokens.
+   Where only names are asked for, the text stays behind and just the matches move.
 
 The matches of a model are exactly its chunks: every match starts with ``B-``
 and matches never overlap or cross sentences.
@@ -136,6 +137,27 @@ def match_rows(toks: DataFrame, model: DataFrame, keep=(), n_max: int | None = N
     return grouped.withColumn("ms", pick_leftmost_longest(F.col("ms")))
 
 
+def match_names(toks: DataFrame, model: DataFrame, keep=()) -> DataFrame:
+    """As :func:`match_rows` without ``contents``; each match has its ``chunk`` of the text.
+
+    Only matches are grouped, so neither texts nor rows without a match are shuffled.
+    ``keep`` should be small.
+    """
+    spans = candidate_ngrams(F.col("tokens"), F.col("lw"), max(max_term_words(model), 1))
+    lex = bounded_broadcast(model.select(F.col("term").alias("key"), "model", "label"), row_bytes=96)
+    chunk = F.substring(F.col("contents"), F.col("c.begin") + 1, F.col("c.end") - F.col("c.begin") + 1)
+    hits = toks.select("row_uid", *keep, "contents", F.explode(spans).alias("c")).select("row_uid", *keep, "c.*", chunk.alias("chunk")).join(lex, "key")
+    match = F.struct("model", "i", (-F.col("k")).alias("nk"), "k", "label", "sentence", "begin", "end", "chunk")
+    grouped = hits.groupBy("row_uid").agg(*[F.any_value(c).alias(c) for c in keep], F.sort_array(F.collect_list(match)).alias("ms"))
+    return grouped.withColumn("ms", pick_leftmost_longest(F.col("ms"), _MATCH_TYPE[:-2] + ",chunk:string>>"))
+
+
+def entity_names(rows: DataFrame, model: DataFrame, keep=("ids",)) -> DataFrame:
+    """``keep..., model, chunk, ner_label`` per chunk, as :func:`entity_chunks` finds them."""
+    m = match_names(tokenized_rows(rows, keep), model, keep).select(*keep, F.explode("ms").alias("m"))
+    return m.select(*keep, "m.model", "m.chunk", F.col("m.label").alias("ner_label"))
+
+
 def entity_chunks(rows: DataFrame, model: DataFrame, keep=("ids",), clean: bool = True) -> DataFrame:
     """One row per chunk per model: ``keep..., contents, model, sentence, begin,
     end, chunk, ner_label``; repeated rows repeat chunks."""
@@ -178,8 +200,8 @@ def matched_tokens(rows: DataFrame, model: DataFrame, keep=()) -> DataFrame:
         .withColumn("tokens", T.tokens(F.col("contents")))
         .withColumn("lw", F.transform("tokens", lambda t: F.lower(t["result"])))
     )
-    m = match_rows(toks, model, ()).select("row_uid", "ms")
-    return toks.join(m, "row_uid", "left").withColumn("ms", F.coalesce(F.col("ms"), F.array().cast(_MATCH_TYPE)))
+    m = match_names(toks, model).select("row_uid", "ms")
+    return toks.join(m, "row_uid", "left").withColumn("ms", F.coalesce(F.col("ms"), F.array()))
 
 
 def bio_tags(rows: DataFrame, model: DataFrame, keep=("ids",)) -> DataFrame:

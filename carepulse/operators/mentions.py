@@ -31,11 +31,10 @@ def mentioned_rows(rows: DataFrame, model: DataFrame, keep=(), extra: dict[str,
     for name, column in extra.items():
         toks = toks.withColumn(name, column)
     names = (*keep, *extra)
-    chunk = lambda m: F.substring(F.col("contents"), m["begin"] + 1, m["end"] - m["begin"] + 1)
     found = F.transform("ms", lambda m: F.struct(
-        m["model"].alias("model"), m["label"].alias("label"), T.normalize_entity(chunk(m)).alias("entity"),
+        m["model"].alias("model"), m["label"].alias("label"), T.normalize_entity(m["chunk"]).alias("entity"),
         m["sentence"].alias("sentence"), m["begin"].alias("begin"), m["end"].alias("end"), m["i"].alias("i")))
-    return L.match_rows(toks, model, names).select("row_uid", *names, found.alias("found"))
+    return L.match_names(toks, model, names).select("row_uid", *names, found.alias("found"))
 
 
 def entities(model: str, label: str | None = None) -> Column:

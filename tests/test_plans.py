@@ -81,6 +81,11 @@ def test_large_model_falls_back_to_shuffle_join(spark, sf001):
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
 
 
+def test_entities_are_counted_without_moving_texts(spark, sf001):
+    for query in (Q.daily_entity_counts, Q.top_entities_per_day, Q.entity_mention_trend, Q.approx_entity_heavy_hitters, Q.entity_cooccurrence_daily):
+        assert "contents, contents#" not in plan(query(spark, sf001))
+
+
 def test_a_text_travels_with_one_of_its_candidate_spans(spark):
     from carepulse.operators import lexicon as L
 
