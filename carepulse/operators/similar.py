@@ -1,10 +1,11 @@
 """Texts closest in meaning, by a text encoder that the user supplies.
 
-Every known text belongs to the nearest of a bounded number of pivots, which are vectors of
-known texts.  A text that is asked about is first compared with the texts of its nearest
-pivots.  The matches found there bound how far a better one can be, and by the triangle
-inequality of angles only pivots whose texts reach within that bound are looked at next.  So
-the result equals comparing with every text.  Pivots with many texts are compared in blocks.
+Vectors of asked and known texts are dealt into parts, and every part of one side meets every
+part of the other in one task, so a vector is sent once for each part of the other side.
+There, each known text belongs to the nearest of a bounded number of pivots, which are vectors
+of known texts.  The matches found so far bound how far a better one can be, and by the
+triangle inequality of angles only pivots whose texts reach within that bound are compared.
+So the result equals comparing with every text.
 """
 
 from __future__ import annotations
@@ -25,9 +26,9 @@ from carepulse.session import spread, work_root
 Encoder = Callable[[Sequence[str]], np.ndarray]
 
 PIVOTS = 256
-# Texts of either side that are compared in one task, and how many of them at once.
-BLOCK = 8192
-ROWS_AT_ONCE = 256
+# Numbers in the vectors of either side that are compared in one task, and texts compared at once.
+BLOCK_NUMBERS = 1 << 22
+ROWS_AT_ONCE = 1024
 # Added to bounds on angles, so that rounding loses no match.
 ROUNDING = 1e-6
 
@@ -82,78 +83,80 @@ def _angles(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def most_similar(texts: DataFrame, load_encoder: Callable[[], Encoder], n: int = 5, batch_size: int = 256,
-                 pivots: int = PIVOTS, block: int = BLOCK) -> DataFrame:
+                 pivots: int = PIVOTS, block: int | None = None) -> DataFrame:
     """``text, match, similarity``: the ``n`` known texts closest to each asked one, by cosine.
 
     ``texts`` has distinct values of ``text`` and says in ``asked`` which are asked about; the
-    others are known.  Texts whose vector is all zeros are left out.
+    others are known.  Texts whose vector is all zeros are left out.  ``block`` bounds the
+    texts of either side in one task; by default it follows from the length of the vectors.
     """
-    work_root(texts.sparkSession)
-    vectors = encoded(spread(texts), load_encoder, batch_size).checkpoint().where(F.exists("vector", lambda x: x != 0))
+    spark = texts.sparkSession
+    work_root(spark)
+    vectors = encoded(spread(texts), load_encoder, batch_size).withColumn("id", F.monotonically_increasing_id())
+    vectors = vectors.checkpoint().where(F.exists("vector", lambda x: x != 0))
     asked, known = vectors.where("asked").drop("asked"), vectors.where("not asked").drop("asked")
     chosen = known.orderBy(F.xxhash64("text"), "text").limit(pivots).select("vector").collect()
     if not chosen:
         return asked.select("text", F.lit("").alias("match"), F.lit(0.0).alias("similarity")).limit(0)
     centres = _units(r.vector for r in chosen)
-
-    def place(batches):
-        for b in batches:
-            if len(b):
-                angles = _angles(_units(b.vector), centres)
-                yield b.assign(pivot=angles.argmin(axis=1), angle=angles.min(axis=1))
-
-    placed = known.mapInPandas(place, "text string, vector array<double>, pivot int, angle double").checkpoint()
-    held, reach = np.zeros(len(centres), dtype=np.int64), np.full(len(centres), -np.inf)
-    for r in placed.groupBy("pivot").agg(F.count(F.lit(1)).alias("texts"), F.max("angle").alias("angle")).collect():
-        held[r.pivot], reach[r.pivot] = r.texts, r.angle
-
-    def probes(batches):
-        """Pivots to look at: without a ``bound`` the nearest that hold ``n`` texts, else all others within it."""
-        for b in batches:
-            if not len(b):
-                continue
-            angles = _angles(_units(b.vector), centres)
-            order = angles.argsort(axis=1, kind="stable")
-            before = held[order].cumsum(axis=1) - held[order]
-            near = np.zeros(angles.shape, dtype=bool)
-            np.put_along_axis(near, order, before < n, axis=1)
-            bound = b.bound.to_numpy(dtype=float, na_value=np.nan)[:, None]
-            look = np.where(np.isnan(bound), near, ~near & (angles - reach <= bound + ROUNDING)) & (held > 0)
-            row, pivot = look.nonzero()
-            yield pd.DataFrame({"text": b.text.to_numpy()[row], "vector": b.vector.to_numpy()[row], "pivot": pivot})
-
-    def search(questions: DataFrame) -> DataFrame:
-        found = questions.mapInPandas(probes, "text string, vector array<double>, pivot int").checkpoint()
-        asking = found.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("asking"))
-        parts = placed.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("known")).join(asking, "pivot")
-        # Each part of one side meets each part of the other side of its pivot once.
-        part = lambda count: F.pmod(F.xxhash64("text"), F.col(count)).cast("int")
-        others = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-        parts = F.broadcast(parts)  # one row per pivot
-        a = found.join(parts, "pivot").select("text", "vector", "pivot", part("asking").alias("a"), others("known").alias("k"))
-        k = placed.join(parts, "pivot").select("text", "vector", "pivot", others("asking").alias("a"), part("known").alias("k"))
-        return a.groupBy("pivot", "a", "k").cogroup(k.groupBy("pivot", "a", "k")).applyInPandas(
-            lambda a, k: _closest(a, k, n), "text string, match string, similarity double")
-
-    best = Window.partitionBy("text").orderBy(F.desc("similarity"), "match")
-    top = lambda found: found.withColumn("_place", F.row_number().over(best)).where(F.col("_place") <= n).drop("_place")
-    first = top(search(asked.withColumn("bound", F.lit(None).cast("double")))).checkpoint()
-    bounds = first.groupBy("text").agg(F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.min("similarity")))).alias("bound"))
-    return top(first.unionByName(search(asked.join(bounds, "text"))))
-
-
-def _closest(asked: pd.DataFrame, known: pd.DataFrame, n: int) -> pd.DataFrame:
+    block = block or max(1, BLOCK_NUMBERS // centres.shape[1])
+    parts = lambda side: max(1, -(-side.count() // block))
+    asking, knowing = parts(asked), max(parts(known), spark.sparkContext.defaultParallelism)
+    part = lambda count: F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
+    each = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    a = asked.select("id", "vector", part(asking).alias("a"), each(knowing).alias("k"))
+    k = known.select("id", "vector", each(asking).alias("a"), part(knowing).alias("k"))
+    found = a.groupBy("a", "k").cogroup(k.groupBy("a", "k")).applyInPandas(
+        lambda a, k: _closest(a, k, centres, n), "id long, match_id long, similarity double")
+    best = Window.partitionBy("id").orderBy(F.desc("similarity"), "match_id")
+    top = found.withColumn("_place", F.row_number().over(best)).where(F.col("_place") <= n)
+    matches = known.select(F.col("id").alias("match_id"), F.col("text").alias("match"))
+    return top.join(asked.select("id", "text"), "id").join(matches, "match_id").select("text", "match", "similarity")
+
+
+def _closest(asked: pd.DataFrame, known: pd.DataFrame, centres: np.ndarray, n: int) -> pd.DataFrame:
     """The ``n`` texts of ``known`` closest to each of ``asked``."""
-    found = []
-    if len(asked) and len(known):
-        a, k, names, n = _units(asked.vector), _units(known.vector), known.text.to_numpy(), min(n, len(known))
-        for start in range(0, len(a), ROWS_AT_ONCE):
-            cosines = a[start:start + ROWS_AT_ONCE] @ k.T
-            best = np.argpartition(-cosines, n - 1, axis=1)[:, :n]
-            found.append(pd.DataFrame({
-                "text": asked.text.to_numpy()[start:start + ROWS_AT_ONCE].repeat(n), "match": names[best.ravel()],
-                "similarity": np.take_along_axis(cosines, best, axis=1).ravel()}))
-    return pd.concat(found) if found else pd.DataFrame({"text": [], "match": [], "similarity": []})
+    found = [pd.DataFrame({"id": [], "match_id": [], "similarity": []})]
+    if not len(asked) or not len(known):
+        return found[0]
+    near = lambda v: np.concatenate([(v[i:i + ROWS_AT_ONCE] @ centres.T).argmax(axis=1) for i in range(0, len(v), ROWS_AT_ONCE)])
+    x, y = _units(asked.vector), _units(known.vector)
+    pivot, order = near(y), near(x).argsort(kind="stable")
+    x, ids = x[order], asked.id.to_numpy()[order]
+    order = pivot.argsort(kind="stable")
+    y, names, pivot = y[order], known.id.to_numpy()[order], pivot[order]
+    starts = np.searchsorted(pivot, np.arange(len(centres) + 1))
+    reach = np.full(len(centres), -np.inf)
+    np.maximum.at(reach, pivot, np.arccos(np.clip((y * centres[pivot]).sum(axis=1), -1, 1)))
+    # Single precision finds the candidates; ``slack`` covers its error, and exact values decide.
+    x32, y32, slack = x.astype(np.float32), y.astype(np.float32), 2.5e-7 * (x.shape[1] + 4)
+    for start in range(0, len(x), ROWS_AT_ONCE):
+        own, own32 = x[start:start + ROWS_AT_ONCE], x32[start:start + ROWS_AT_ONCE]
+        cosines, matches = np.full((len(own), n), -np.inf), np.zeros((len(own), n), dtype=np.int64)
+        angles = _angles(own, centres)
+        for p in angles.mean(axis=0).argsort():
+            for first in range(starts[p], starts[p + 1], 4 * ROWS_AT_ONCE):
+                last = min(first + 4 * ROWS_AT_ONCE, starts[p + 1])
+                least = cosines[:, -1]
+                rows = (angles[:, p] - reach[p] <= np.arccos(np.clip(least, -1, 1)) + ROUNDING).nonzero()[0]
+                rough, least = own32[rows] @ y32[first:last].T, least[rows]
+                if last - first > n and np.isinf(least).any():
+                    least = np.maximum(least, np.partition(rough, -n, axis=1)[:, -n])
+                row, column = (rough >= least[:, None] - slack).nonzero()
+                if not len(row):
+                    continue
+                row, column = rows[row], column + first
+                better = np.unique(row)
+                row = np.concatenate([better.repeat(n), row])
+                value = np.concatenate([cosines[better].ravel(), np.einsum("ij,ij->i", own[row[len(better) * n:]], y[column])])
+                match = np.concatenate([matches[better].ravel(), names[column]])
+                order = np.lexsort((-value, row))
+                place = np.arange(len(row)) - np.searchsorted(row[order], row[order])
+                order, place = order[place < n], place[place < n]
+                cosines[row[order], place], matches[row[order], place] = value[order], match[order]
+        row, place = np.isfinite(cosines).nonzero()
+        found.append(pd.DataFrame({"id": ids[start + row], "match_id": matches[row, place], "similarity": cosines[row, place]}))
+    return pd.concat(found[1:])
 
 
 def similar_earlier(rows: DataFrame, day, load_encoder: Callable[[], Encoder], n: int = 5, **options) -> DataFrame:

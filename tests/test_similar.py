@@ -49,3 +49,11 @@ def test_tweets_of_a_day(spark, table_dir):
     asked = {r.document: np.array(r.embedding) for r in found if r.asked}
     known = {r.document: np.array(r.embedding) for r in found if r.document not in asked}
     check(Q.similar_earlier_tweets(spark, table_dir).collect(), asked, known, 5)
+
+
+def test_vectors_are_not_sent_once_for_each_pivot(spark):
+    load = lambda: lambda texts: np.array([[1.0, float(t)] for t in texts])
+    texts = spark.createDataFrame([(str(i), i >= 40) for i in range(60)], "text string, asked boolean")
+    found = SI.most_similar(texts, load, 5, pivots=40)
+    assert "pivot" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 20 * 5
