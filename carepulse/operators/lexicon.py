@@ -10,7 +10,10 @@ Matching is leftmost-longest within a sentence and case-insensitive.  The plan:
 3. group the few matches per row and pick leftmost-longest, non-overlapping
    matches per model with one ``aggregate`` pass.  A row's text travels with
    its first candidate only, so a long text is not copied for each of its tokens.
-   Where only names are asked for, the text stays behind and just the matches move.
+
+A lexicon of up to ``TERMS_IN_ROW`` terms is part of the plan itself: candidates that are no
+term are dropped inside the row, before step 2.  Where the text need not travel, the
+labels are found there too, and nothing is joined, grouped or shuffled.
 
 The matches of a model are exactly its chunks: every match starts with ``B-``
 and matches never overlap or cross sentences.
@@ -28,6 +31,10 @@ MODELS = ("diseases", "posology", "clinical")
 # Export folder of each lexicon model's daily result (names as published).
 EXPORT_NAMES = {"diseases": "disease_ner_result", "posology": "psology_ner_result", "clinical": "clinical_ner_result"}
 
+# Most terms, and most labels of all models, that are looked up inside a row.
+TERMS_IN_ROW = 10_000
+LABELS_IN_ROW = 64
+
 _MATCH_TYPE = "array<struct<model:string,i:int,nk:int,k:int,label:string,sentence:int,begin:int,end:int>>"
 
 
@@ -47,9 +54,23 @@ def max_term_words(model: DataFrame) -> int:
     return int(row["n"] or 0)
 
 
-def candidate_ngrams(toks: Column, lw: Column, n_max: int) -> Column:
+def small_lexicon(model: DataFrame) -> list | None:
+    """The ``model, term, label`` rows of a clean lookup, or None if there are too many for a plan."""
+    rows = model.select("model", "term", "label").limit(TERMS_IN_ROW + 1).collect()
+    return rows if len(rows) <= TERMS_IN_ROW and len({(r.model, r.label) for r in rows}) <= LABELS_IN_ROW else None
+
+
+def longest_term(model: DataFrame, known: list | None) -> int:
+    """Word count of the longest term, at least 1; ``known`` is the model's :func:`small_lexicon`."""
+    return max(max_term_words(model) if known is None else max((len(r.term.split(" ")) for r in known), default=0), 1)
+
+
+def candidate_ngrams(toks: Column, lw: Column, n_max: int, known: list | None = None) -> Column:
     """Candidate spans ``struct<i,k,key,sentence,begin,end>`` of 1..n_max tokens
-    inside one sentence; ``key`` is the lower-cased tokens joined by spaces."""
+    inside one sentence; ``key`` is the lower-cased tokens joined by spaces.  With the rows
+    of a small lexicon as ``known``, only its terms."""
+    terms = None if known is None else sorted({r.term for r in known})
+    starts = None if known is None else sorted({t.split(" ")[0] for t in terms})
 
     def at(t, i):
         parts = []
@@ -65,9 +86,32 @@ def candidate_ngrams(toks: Column, lw: Column, n_max: int) -> Column:
                     t["sentence"].alias("sentence"), t["begin"].alias("begin"), last["end"].alias("end"),
                 )
             )
-        return F.array(*parts)
+        return F.array(*parts) if known is None else F.when(F.get(lw, i).isin(starts), F.array(*parts))
+
+    if known is None:
+        return F.filter(F.flatten(F.transform(toks, at)), lambda c: c["key"].isNotNull())
+    begun = F.filter(F.transform(toks, at), lambda c: c.isNotNull())
+    return F.filter(F.flatten(begun), lambda c: c["key"].isNotNull() & c["key"].isin(terms))
+
+
+def matches_in_row(known: list, n_max: int) -> Column:
+    """The chosen matches of a row with ``contents``, ``tokens`` and ``lw``, each with its ``chunk``."""
+    match_type = _MATCH_TYPE[:-2] + ",chunk:string>>"
+    if not known:
+        return F.array().cast(match_type)
+    terms: dict[tuple, list] = {}
+    for r in known:
+        terms.setdefault((r.model, r.label), []).append(r.term)
+
+    def labelled(c):
+        chunk = F.substring(F.col("contents"), c["begin"] + 1, c["end"] - c["begin"] + 1)
+        return F.filter(F.array(*[F.when(c["key"].isin(own), F.struct(
+            F.lit(model).alias("model"), c["i"].alias("i"), (-c["k"]).alias("nk"), c["k"].alias("k"), F.lit(label).alias("label"),
+            c["sentence"].alias("sentence"), c["begin"].alias("begin"), c["end"].alias("end"), chunk.alias("chunk"),
+        )) for (model, label), own in terms.items()]), lambda m: m.isNotNull())
 
-    return F.filter(F.flatten(F.transform(toks, at)), lambda c: c["key"].isNotNull())
+    spans = candidate_ngrams(F.col("tokens"), F.col("lw"), n_max, known)
+    return pick_leftmost_longest(F.sort_array(F.flatten(F.transform(spans, labelled))), match_type)
 
 
 def pick_leftmost_longest(ms: Column, match_type: str = _MATCH_TYPE) -> Column:
@@ -112,10 +156,10 @@ def tokenized_rows(rows: DataFrame, keep=(), clean: bool = True) -> DataFrame:
     )
 
 
-def candidate_rows(toks: DataFrame, n_max: int, keep=()) -> DataFrame:
+def candidate_rows(toks: DataFrame, n_max: int, keep=(), known: list | None = None) -> DataFrame:
     """``row_uid, row, i, k, key, sentence, begin, end`` per candidate span; ``row`` holds
     ``keep..., contents`` at a row's first candidate and is null at the others."""
-    spans = candidate_ngrams(F.col("tokens"), F.col("lw"), max(n_max, 1))
+    spans = candidate_ngrams(F.col("tokens"), F.col("lw"), max(n_max, 1), known)
     exploded = toks.select("row_uid", *keep, "contents", F.posexplode(spans).alias("_pos", "c"))
     return exploded.select("row_uid", F.when(F.col("_pos") == 0, F.struct(*keep, "contents")).alias("row"), "c.*")
 
@@ -126,9 +170,10 @@ def match_rows(toks: DataFrame, model: DataFrame, keep=(), n_max: int | None = N
 
     Only rows with at least one match appear.
     """
-    n_max = n_max if n_max is not None else max_term_words(model)
+    known = small_lexicon(model)
+    n_max = n_max if n_max is not None else longest_term(model, known)
     lex = bounded_broadcast(model.select(F.col("term").alias("key"), "model", "label"), row_bytes=96)
-    hits = candidate_rows(toks, n_max, keep).join(lex, "key", "left").where("model is not null or row is not null")
+    hits = candidate_rows(toks, n_max, keep, known).join(lex, "key", "left").where("model is not null or row is not null")
     match = F.struct("model", "i", (-F.col("k")).alias("nk"), "k", "label", "sentence", "begin", "end")
     grouped = hits.groupBy("row_uid").agg(
         F.any_value("row", F.lit(True)).alias("row"),
@@ -140,10 +185,17 @@ def match_rows(toks: DataFrame, model: DataFrame, keep=(), n_max: int | None = N
 def match_names(toks: DataFrame, model: DataFrame, keep=()) -> DataFrame:
     """As :func:`match_rows` without ``contents``; each match has its ``chunk`` of the text.
 
-    Only matches are grouped, so neither texts nor rows without a match are shuffled.
+    A small lexicon is looked up inside the row, without a shuffle.  For a larger one only
+    matches are grouped, so neither texts nor rows without a match are shuffled.
     ``keep`` should be small.
     """
-    spans = candidate_ngrams(F.col("tokens"), F.col("lw"), max(max_term_words(model), 1))
+    known = small_lexicon(model)
+    n_max = longest_term(model, known)
+    if known is not None:
+        # Rows without a match give nothing to explode.
+        some = F.filter(F.array(matches_in_row(known, n_max)), lambda ms: F.size(ms) > 0)
+        return toks.select("row_uid", *keep, F.explode(some).alias("ms"))
+    spans = candidate_ngrams(F.col("tokens"), F.col("lw"), n_max)
     lex = bounded_broadcast(model.select(F.col("term").alias("key"), "model", "label"), row_bytes=96)
     chunk = F.substring(F.col("contents"), F.col("c.begin") + 1, F.col("c.end") - F.col("c.begin") + 1)
     hits = toks.select("row_uid", *keep, "contents", F.explode(spans).alias("c")).select("row_uid", *keep, "c.*", chunk.alias("chunk")).join(lex, "key")
@@ -200,6 +252,9 @@ def matched_tokens(rows: DataFrame, model: DataFrame, keep=()) -> DataFrame:
         .withColumn("tokens", T.tokens(F.col("contents")))
         .withColumn("lw", F.transform("tokens", lambda t: F.lower(t["result"])))
     )
+    known = small_lexicon(model)
+    if known is not None:
+        return toks.withColumn("ms", matches_in_row(known, longest_term(model, known)))
     m = match_names(toks, model).select("row_uid", "ms")
     return toks.join(m, "row_uid", "left").withColumn("ms", F.coalesce(F.col("ms"), F.array()))
 

@@ -109,3 +109,17 @@ def test_daily_entity_counts_brute_force(spark, sf001):
     got = {(r.batch_date, r.model, r.ner_label, r.entity): (r.mentions, r.authors)
            for r in Q.daily_entity_counts(spark, sf001).collect()}
     assert got == {k: (v, len(authors.get(k, ()))) for k, v in mentions.items()}
+
+
+def test_only_terms_of_a_small_lexicon_leave_the_row(spark):
+    lx = J.lexicon_models(lex(spark, [("diseases", "lung cancer", "DISEASE"), ("diseases", "flu", "DISEASE")]))
+    toks = L.tokenized_rows(rows_df(spark, [TEXT, "no flu, lung or cancer"]), ("ids",))
+    spans = L.candidate_rows(toks, 2, ("ids",), L.small_lexicon(lx)).collect()
+    assert sorted((r.row.ids, r.key) for r in spans) == [("@u0", "lung cancer"), ("@u1", "flu")]
+
+
+def test_large_lexicon_gives_the_same_names(spark, sf001, monkeypatch):
+    rows, lexicon = TB.tweets_of_days(spark, sf001, "2024-04-11"), J.lexicon_models(TB.ner_lexicon(spark, sf001))
+    small = Counter(tuple(r) for r in L.entity_names(rows, lexicon).collect())
+    monkeypatch.setattr(L, "TERMS_IN_ROW", 10)
+    assert small and Counter(tuple(r) for r in L.entity_names(rows, lexicon).collect()) == small

@@ -109,3 +109,13 @@ def test_published_chunks_of_a_long_text_take_little_space(spark, tmp_path):
 def test_token_vectors_are_grouped_without_the_text(spark, sf001):
     p = plan(Q.token_embeddings(spark, sf001))
     assert "collect_list" in p and "any_value(contents" not in p
+
+
+def test_small_lexicon_is_looked_up_without_a_shuffle(spark, sf001):
+    from carepulse.operators import lexicon as L
+    from carepulse.sources import tables
+
+    lexicon = J.lexicon_models(tables.ner_lexicon(spark, sf001))
+    rows = spark.range(0, 10, 1, 2).selectExpr("'@a' ids", "concat('a fever ', id) contents")
+    found = L.match_names(L.tokenized_rows(rows, ("ids",)), lexicon, ("ids",))
+    assert "Exchange" not in plan(found) and "Join" not in plan(found)
