@@ -119,3 +119,11 @@ def test_small_lexicon_is_looked_up_without_a_shuffle(spark, sf001):
     rows = spark.range(0, 10, 1, 2).selectExpr("'@a' ids", "concat('a fever ', id) contents")
     found = L.match_names(L.tokenized_rows(rows, ("ids",)), lexicon, ("ids",))
     assert "Exchange" not in plan(found) and "Join" not in plan(found)
+
+
+def test_token_vectors_stay_in_the_task_of_their_text(spark, sf001):
+    toks = V.tokenized(spark.range(0, 100, 1, 2).selectExpr("'@a' ids", "concat('a fever ', id) contents"), rows_per_task=10)
+    assert toks.rdd.getNumPartitions() == 11
+    p = plan(V.token_embeddings(toks, TB.word_vectors(spark, sf001)))
+    exchanges = [line for line in p.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and all("REPARTITION_BY_NUM" in line for line in exchanges)
