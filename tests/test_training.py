@@ -43,3 +43,9 @@ def test_windows_stay_in_their_sentence(spark):
     rows = spark.createDataFrame([("Flu now. Bad flu",), ("Flu now. Bad flu",), ("",), (None,)], "contents string")
     got = {tuple(r) for r in TR.tagged_windows(rows, lexicon, ["diseases"]).collect()}
     assert got == {(None, "flu", "now", "B-DISEASE", 2), ("flu", "now", ".", "O", 2), ("now", ".", None, "O", 2), (None, "bad", "flu", "O", 2), ("bad", "flu", None, "B-DISEASE", 2)}
+
+
+def test_a_larger_corpus_is_learnt_from_in_more_parts(spark):
+    corpus = spark.createDataFrame([(["a"] * 20,)] * 6, "words array<string>")
+    assert TR.corpus_partitions(corpus, words=10) == 12
+    assert TR.corpus_partitions(corpus) == TR.corpus_partitions(corpus.limit(0)) == 4
