@@ -45,6 +45,28 @@ def test_windows_stay_in_their_sentence(spark):
     assert got == {(None, "flu", "now", "B-DISEASE", 2), ("flu", "now", ".", "O", 2), ("now", ".", None, "O", 2), (None, "bad", "flu", "O", 2), ("bad", "flu", None, "B-DISEASE", 2)}
 
 
+def test_windows_are_stored_without_the_vectors_of_their_words(spark):
+    windows = spark.range(20_000).selectExpr(
+        "nullif(concat('w', id % 20), 'w7') prev_word", "concat('w', id div 20 % 20) word", "concat('w', id div 400) next_word", "if(id % 3 = 0, 'B-X', 'O') m", "id n")
+    vectors = spark.range(40).selectExpr("concat('w', id) word", "array_repeat(float(id), 32) vector")
+    blocks = TR.packed_windows(windows, vectors, {"m": ["B-X", "O"]}).collect()
+    assert sum(len(column) for block in blocks for column in block) < 32 * 20_000 + len(blocks) * 41 * 128
+    found = []
+    for b in blocks:
+        value = np.frombuffer(b.vectors, np.float32).reshape(-1, 32)[:, 5]
+        found += zip(*value[np.frombuffer(b.words, np.int32).reshape(3, -1)], np.frombuffer(b.tags, np.int16), np.frombuffer(b.n))
+    # Words without a vector, and no word, count as zeros.
+    number = lambda w: w if w < 40 else 0
+    assert sorted(found, key=lambda f: f[-1]) == [(i % 20 if i % 20 != 7 else 0, i // 20 % 20, number(i // 400), int(i % 3 > 0), i) for i in range(20_000)]
+
+
+def test_least_loss_is_found():
+    rng = np.random.default_rng(1)
+    x, y = rng.normal(size=(300, 4)) * [1, 10, 0.1, 1], rng.random(300) < 0.4
+    loss = lambda w: (np.mean(np.logaddexp(0, x @ w) - y * (x @ w)), x.T @ (1 / (1 + np.exp(-x @ w)) - y) / 300)
+    assert np.abs(loss(TR.minimized(loss, np.zeros(4), 100, tol=0))[1]).max() < 1e-5
+
+
 def test_a_larger_corpus_is_learnt_from_in_more_parts(spark):
     corpus = spark.createDataFrame([(["a"] * 20,)] * 6, "words array<string>")
     assert TR.corpus_partitions(corpus, words=10) == 12
